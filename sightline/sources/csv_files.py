@@ -37,14 +37,17 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, declared: Mapping[str, str] | None = None) -> DataFrame:
     """Read typed rows. Columns that ``declared`` doesn't name get an inferred type."""
     cells = read_cells(spark, path)
-    types = dict(declared or {})
-    undeclared = [quoted(name) for name in cells.columns if name not in types]
-    if undeclared:
-        inferred = infer_column_types(cells.select(*undeclared)).collect()
-        types.update({column.column_name: SPARK_TYPES[column.inferred_type] for column in inferred})
+    types = column_types(cells, declared or {})
     return cells.selectExpr(*(f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in cells.columns))
 
 
+def column_types(cells: DataFrame, declared: Mapping[str, str]) -> dict[str, str]:
+    """The Spark type for each column of text cells: the declared one, or else the inferred one."""
+    undeclared = [quoted(name) for name in cells.columns if name not in declared]
+    inferred = infer_column_types(cells.select(*undeclared)).collect() if undeclared else []
+    return {**declared, **{column.column_name: SPARK_TYPES[column.inferred_type] for column in inferred}}
+
+
 def markers_to_nulls(table: DataFrame) -> DataFrame:
     """What a CSV round trip does to a table: text that is a missing-value marker becomes null."""
     return table.withColumns({name: marker_to_null(name) for name in text_columns(table)})

@@ -4,8 +4,8 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sightline.functions.columns import quoted
 from sightline.session import concurrently
 from sightline.sources.schemas import INPUTS, LOOKUPS, OPTIONAL_COLUMNS, ddl
 
@@ -32,11 +32,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def conform(table: DataFrame, name: str) -> DataFrame:
-    """Check that a table has the declared columns of the input ``name`` and cast any that differ."""
-    declared = INPUTS[name]
+    """Check for the declared columns of the input ``name``, and put them first, with their declared types."""
+    declared, found = INPUTS[name], dict(table.dtypes)
     require_columns(table, name, (column for column in declared if column not in OPTIONAL_COLUMNS))
-    drifted = [column for column, found in table.dtypes if declared.get(column, found) != found]
-    return table.withColumns({column: F.col(column).cast(declared[column]) for column in drifted}) if drifted else table
+    wanted = {column: declared.get(column, found[column]) for column in {**declared, **found} if column in found}
+    if list(wanted.items()) == list(found.items()):
+        return table
+    return table.selectExpr(*(f"CAST({quoted(column)} AS {kind}) AS {quoted(column)}" for column, kind in wanted.items()))
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = ("visits", *LOOKUPS)) -> dict[str, DataFrame]:

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sightline.functions.columns import quoted
 from sightline.functions.text import parse_decimal, parse_integer
 from sightline.operators.joins import join_lookup, spread
+from sightline.sources.csv_files import column_types, markers_to_nulls
 from sightline.sources.schemas import INPUTS, ddl
 from sightline.sources.xlsx import Sheet, read_first_sheet
 from sightline.workspace import stage
@@ -72,13 +74,13 @@ def sheet_cells(uploads: DataFrame) -> DataFrame:
     return _unpack(uploads.select("file_name", "content"), cells, columns)
 
 
-def decode(uploads: DataFrame, headers: Mapping[str, str] = TRANSACTION_HEADERS) -> DataFrame:
+def decode(uploads: DataFrame) -> DataFrame:
     """Open each file once, for both ``sheet_rows`` and ``file_outcomes`` to read from.
 
-    A file gives one row of cell text for each sheet row with any value under the wanted headers,
+    A file gives one row of cell text for each sheet row with any value under the seven headers,
     and one row with its ``status``. A file that is damaged or lacks a header gives only the latter.
     """
-    wanted = list(headers)
+    wanted = list(TRANSACTION_HEADERS)
     no_cells = (None,) * (1 + len(wanted))
 
     def rows(sheet: Sheet | None) -> Iterator[tuple]:
@@ -97,19 +99,31 @@ def decode(uploads: DataFrame, headers: Mapping[str, str] = TRANSACTION_HEADERS)
                 yield None, None, None, row_no, *texts
         yield "ok", None, found, *no_cells
 
-    text = ddl(dict.fromkeys(headers.values(), "string"))
+    text = ddl(dict.fromkeys(TRANSACTION_HEADERS.values(), "string"))
     return _unpack(uploads, rows, f"status string, missing_columns string, data_rows bigint, sheet_row int, {text}")
 
 
-def sheet_rows(decoded: DataFrame, types: Mapping[str, str] = INPUTS["visits"]) -> DataFrame:
-    """The decoded rows with their numbers typed. A cell that doesn't fit its type becomes null."""
+def sheet_rows(decoded: DataFrame) -> DataFrame:
+    """The decoded transactions with their numbers typed. The rating stays text, for cleaning to judge."""
     rows = decoded.where(F.isnull("status")).drop("status", "missing_columns", "data_rows")
-    integers = [name for name in rows.columns if types.get(name) in ("int", "bigint")]
-    doubles = [name for name in rows.columns if types.get(name) == "double"]
-    return rows.withColumns(
-        {name: parse_integer(F.col(name), types[name]) for name in integers}
-        | {name: parse_decimal(F.col(name)) for name in doubles}
-    )
+    return _with_numbers(rows, INPUTS["visits"])
+
+
+def sheet_table(uploads: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """Workbooks of one kind, such as the sheets of a lookup, as one table with ``file_name`` and ``sheet_row``.
+
+    Every header becomes a column in snake case, so 'AttractionCityId' is ``attraction_city_id``, and
+    'City' is ``city_name`` if that is declared. Undeclared columns get an inferred type. As in CSV
+    files, missing-value markers are null.
+    """
+    words = F.lower(F.regexp_replace(F.trim("header"), r"(?<=[a-z0-9])(?=[A-Z])|\s+", "_"))
+    as_name = F.concat(words, F.lit("_name"))
+    named = sheet_cells(uploads).withColumn("header", F.when(as_name.isin(*declared), as_name).otherwise(words))
+    cells = stage(named.where("header <> ''"), "cells")
+    rows = cells.groupBy("file_name", "sheet_row").pivot("header").agg(F.min_by("cell_text", "column_no"))
+    columns = sorted(rows.columns[2:], key=lambda name: [*declared, name].index(name))
+    table = stage(markers_to_nulls(rows).select("file_name", "sheet_row", *map(quoted, columns)), "sheets")
+    return _with_numbers(table, column_types(table.drop("file_name", "sheet_row"), declared))
 
 
 def file_outcomes(decoded: DataFrame, *carried: str) -> DataFrame:
@@ -135,6 +149,16 @@ def audit(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _with_numbers(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Read the text of the numeric columns. A cell that is no number or doesn't fit its type becomes null."""
+    integers = [name for name in rows.columns if types.get(name) in ("int", "bigint")]
+    doubles = [name for name in rows.columns if types.get(name) == "double"]
+    return rows.withColumns(
+        {name: parse_integer(F.col(quoted(name)), types[name]) for name in integers}
+        | {name: parse_decimal(F.col(quoted(name))) for name in doubles}
+    )
+
+
 def _as_uploads(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         F.substring_index("path", "/", -1).alias("file_name"), F.col("modificationTime").alias("uploaded_at"), "content"

@@ -86,10 +86,14 @@ def _cell_value(cell: ElementTree.Element, stored: str | None, shared_strings: l
         case "e":
             return "error", None
         case _:
-            return "text", stored
+            return "text", stored and _unescaped(stored)
 
 
 def _joined_runs(item: ElementTree.Element) -> str:
     """A string's text without its formatting and phonetic hints."""
-    text = "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    return _unescaped("".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t")))
+
+
+def _unescaped(text: str) -> str:
+    """Restore the control characters that a workbook stores as '_x000D_' and the like."""
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)

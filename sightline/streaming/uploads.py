@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from sightline.sources import workbooks
 from sightline.sources.store import StoredTable
@@ -41,7 +40,3 @@ class UploadFolderIngest(WorkbookIngest):
 
     def changes(self, batch: DataFrame) -> Mapping[StoredTable, DataFrame]:
         return super().changes(batch.unionByName(workbooks.empty_uploads(self.store.spark, self._upload_folder)))
-
-    def watch(self, every: str | None = None) -> StreamingQuery:
-        """Follow the upload folder at an interval, or else until its present files are loaded."""
-        return self.follow(workbooks.stream_upload_folder(self.store.spark, self._upload_folder), every)
