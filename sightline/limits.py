@@ -6,6 +6,9 @@ A limit changes the plan and never which rows come out. Each one is a session se
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
+
+from sightline.functions.columns import quoted
 
 
 @dataclass(frozen=True)
@@ -19,12 +22,15 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-BROADCAST_BYTES = Limit("spark.sightline.broadcastBytes", 32 << 20)
+BROADCAST_BYTES = Limit("spark.sightline.broadcastBytes", 64 << 20)
 MODEL_BYTES = Limit("spark.sightline.modelBytes", 256 << 20)
 SINGLE_TASK_BYTES = Limit("spark.sightline.singleTaskBytes", 1 << 20)
 HOT_KEY_ROWS = Limit("spark.sightline.hotKeyRows", 500_000)
 BLOCK_ROWS = Limit("spark.sightline.blockRows", 200_000)
 
+# A stored table that would fit the broadcast limit at this many times its size isn't worth measuring.
+_DECODING_MARGIN = 100
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Catalyst's size estimate: the file size for a stored table, an overestimate after a join."""
@@ -34,3 +40,31 @@ def estimated_bytes(table: DataFrame) -> int:
 def fits(table: DataFrame, limit: Limit) -> bool:
     """Whether the table's size is within a limit given in bytes."""
     return estimated_bytes(table) <= limit.of(table.sparkSession)
+
+
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether the table's rows, once decoded, are within the broadcast limit.
+
+    Parquet can be many times smaller than its rows, so a table that comes close is measured.
+    """
+    limit, stored = BROADCAST_BYTES.of(table.sparkSession), estimated_bytes(table)
+    return stored * _DECODING_MARGIN <= limit or (stored <= limit and decoded_bytes(table) <= limit)
+
+
+def decoded_bytes(table: DataFrame) -> int:
+    """The memory that the table's rows take, from one pass over them."""
+    cells = (_cell_bytes(quoted(field.name), field.dataType) for field in table.schema)
+    return table.selectExpr(f"sum(8L + {' + '.join(cells)})").first()[0] or 0
+
+
+def _cell_bytes(column: str, data_type: DataType) -> str:
+    match data_type:
+        case StringType() | BinaryType():
+            content = f"octet_length({column})"
+        case ArrayType(elementType=NumericType()):
+            content = f"8L * array_size({column})"
+        case ArrayType() | MapType() | StructType():
+            content = f"octet_length(string({column}))"
+        case _:
+            content = "0"
+    return f"8 + coalesce({content}, 0)"

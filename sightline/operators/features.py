@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.numbers import exact_mean
-from sightline.operators.joins import join_lookup
+from sightline.operators.joins import broadcast_if_small, join_lookup
 from sightline.operators.ordering import number_rows
 from sightline.operators.splits import FOLDS
 from sightline.session import concurrently
@@ -132,4 +132,4 @@ def first_row_per_attraction(training: DataFrame) -> DataFrame:
     The ids are found first, so the wide rows are neither sorted nor shuffled.
     """
     chosen = first_appearances(training, "attraction").select("transaction_id")
-    return join_lookup(training, chosen, "transaction_id", "left_semi")
+    return training.join(broadcast_if_small(chosen), "transaction_id", "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.columns import quoted
 from sightline.functions.hashing import SEED, bucket
-from sightline.limits import BROADCAST_BYTES, HOT_KEY_ROWS, fits
+from sightline.limits import BROADCAST_BYTES, HOT_KEY_ROWS, can_broadcast, fits
 from sightline.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -25,13 +25,14 @@ class Link:
     """One join of a snowflake: ``key`` in the rows so far finds a row of ``table``.
 
     ``lookup_key`` is the key's name in that table if it differs, and ``keep_lookup_key`` says
-    whether it then appears in the result.
+    whether it then appears in the result. With ``null_safe``, a null key finds a row with a null key.
     """
 
     table: str
     key: str
     lookup_key: str | None = None
     keep_lookup_key: bool = False
+    null_safe: bool = False
 
 
 def join_lookup(
@@ -40,6 +41,7 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "left",
     keys_like: DataFrame | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``lookup`` so that no task receives all the rows of a hot key.
 
@@ -49,14 +51,15 @@ def join_lookup(
     The sample steers the partitioning only. Stage a derived lookup first, so that its size is known.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``keys_like`` is a table with about the
-    same keys as ``rows`` that is cheaper to sample.
+    same keys as ``rows`` that is cheaper to sample. With ``null_safe``, a null key matches a null key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits(lookup, BROADCAST_BYTES):
-        return _join(rows, F.broadcast(lookup), keys, how)
+    equals = "<=>" if null_safe else "="
+    if can_broadcast(lookup):
+        return _join(rows, F.broadcast(lookup), keys, how, equals)
     hot_keys = _hot_keys(rows if keys_like is None else keys_like, keys)
     if hot_keys.isEmpty():
-        return _join(rows, lookup, keys, how)
+        return _join(rows, lookup.hint("merge"), keys, how, equals)
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:
         return _join(table, F.broadcast(hot_keys), keys, "left", "<=>").withColumn("_salt", salt).drop("_salts")
@@ -65,7 +68,7 @@ def join_lookup(
     row_id = next((name for name in rows.columns if name not in keys), keys[0])
     dealt = salted(rows, bucket(quoted(row_id), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+    return _join(dealt, repeated.hint("merge"), [*keys, "_salt"], how, equals).drop("_salt")
 
 
 def snowflake_join(
@@ -93,13 +96,13 @@ def snowflake_join(
             *(f"{quoted(name)} AS {quoted(new_name)}" for name, new_name in new_names.items()),
         )
         sampled = keys_like if keys_like is not None and link.key in keys_like.columns else None
-        rows = join_lookup(rows, lookup, link.key, keys_like=sampled)
+        rows = join_lookup(rows, lookup, link.key, keys_like=sampled, null_safe=link.null_safe)
     return rows, skipped
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """For joins without hot keys: hint a broadcast within the limit, and leave a shuffle join beyond it."""
-    return F.broadcast(table) if fits(table, BROADCAST_BYTES) else table
+    """For joins without hot keys: hint a broadcast within the limit, and a sort-merge join beyond it."""
+    return F.broadcast(table) if can_broadcast(table) else table.hint("merge")
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -76,6 +76,11 @@ def catalog(tables: Tables) -> DataFrame:
     )
 
 
+def attraction_names(attractions: DataFrame) -> DataFrame:
+    """Each attraction's name as the master has it."""
+    return standardize_text(attractions.select("attraction_id", "attraction_name"))
+
+
 def standardized_names(tables: Tables) -> DataFrame:
     """Every lookup row's standardised name, and whether standardising changed it."""
 

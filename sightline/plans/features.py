@@ -103,7 +103,7 @@ def representative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics, chosen = concurrently(
         spark, lambda: RatingStatistics.fit(training), lambda: features.first_row_per_attraction(training)
     )
-    return statistics.attach(chosen).drop("rating", "user_known", "attraction_known")
+    return statistics.attach(chosen).select("attraction_id", "transaction_id", *described, *RATING_FEATURE_COLUMNS)
 
 
 def _fit_features(split: DataFrame) -> tuple[RatingStatistics, FeatureSpace]:

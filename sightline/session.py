@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,11 +25,11 @@ def build_session(name: str = "sightline", settings: Mapping[str, str] | None =
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Submit independent steps together, so that one's last tasks don't leave the cluster idle.
 
-    The steps inherit the caller's job group and scheduler pool. Results come in the steps' order.
+    The steps inherit the caller's job group, scheduler pool and scratch scope. Results come in the steps' order.
     """
     pool = ThreadPoolExecutor(at_once or max(len(steps), 1))
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -2,12 +2,29 @@
 
 import json
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``. It lasts for a ``with`` block, or else for the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/sightline-{uuid.uuid4().hex}"
+        self._file_system, self._own_folder = _locate(spark, self.path)
+        self._file_system.mkdirs(self._own_folder)
+        self._file_system.deleteOnExit(self._own_folder)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._file_system.delete(self._own_folder, True)
+        self._file_system.cancelDeleteOnExit(self._own_folder)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -26,15 +43,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder inside ``parent`` that lasts until the application ends."""
-    path = f"{parent}/sightline-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
-
-
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, location = _locate(spark, path)
@@ -73,7 +81,8 @@ def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and times of the data files under the paths. Reads no content."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    present = [path for path in paths if exists(spark, path)]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
     count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count}-{(digest or 0) % 2**64:016x}"
 

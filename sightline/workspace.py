@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,7 @@ from sightline.sources import files
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def run_folder(spark: SparkSession) -> str:
@@ -18,13 +22,24 @@ def run_folder(spark: SparkSession) -> str:
         shared = _shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
         if key not in _run_folders:
-            _run_folders[key] = files.make_temporary_folder(spark, shared)
+            _run_folders[key] = files.TemporaryFolder(spark, shared).path
         return _run_folders[key]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path inside the application's folder."""
-    return f"{run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scoped_folder.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Tables staged inside the block last only as long as the block, so a long stream doesn't pile them up."""
+    with files.TemporaryFolder(spark, run_folder(spark)) as folder:
+        token = _scoped_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
 
 
 def stage(table: DataFrame, label: str) -> DataFrame:

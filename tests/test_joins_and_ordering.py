@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sightline.limits import BROADCAST_BYTES, fits
 from sightline.operators.joins import Link, join_lookup, snowflake_join
 from sightline.operators.ordering import first_per_key, number_rows
 from sightline.operators.quantiles import QUARTILES, exact_quantiles, value_counts
 from sightline.workspace import stage
-from tests.helpers import assert_same_table, physical_plan, rows_of
+from tests.helpers import assert_same_table, physical_plan, rows_of, session_settings
 
 
 @pytest.fixture
@@ -35,6 +36,19 @@ def test_small_lookup_is_broadcast_and_rows_are_not_shuffled(skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark, skewed):
+    lookup = stage(spark.range(2000).selectExpr("id AS key", "array_repeat(0.5D, 100) AS factors"), "lookup")
+    with session_settings(spark, {BROADCAST_BYTES.setting: 500_000}):
+        assert fits(lookup, BROADCAST_BYTES)
+        assert "Broadcast" not in physical_plan(join_lookup(skewed[0], lookup, "key"))
+
+
+def test_null_keys_match_only_on_request(spark, skewed, both_paths):
+    lookup = spark.createDataFrame([(None, 1)], "key long, value int")
+    assert join_lookup(skewed[0], stage(lookup, "lookup"), "key", "inner").isEmpty()
+    assert join_lookup(skewed[0], stage(lookup, "lookup"), "key", "inner", null_safe=True).count() == 1000
+
+
 def test_hot_and_null_keys_are_spread_over_tasks(skewed, small_limits):
     placed = Counter(rows_of(join_lookup(*skewed, "key").select("key", F.spark_partition_id())))
     assert max(placed.values()) < 600

@@ -169,7 +169,7 @@ def test_hit_rates_match_a_count_by_hand(spark, factors):
         rates = len(hits) / (5 * len(users)), len(hits) / len(targets), len(set(hits)) / len(users)
         expected.append((method, len(users), len(targets), len(hits), *rates))
     even_content = table(spark, attraction_id=ATTRACTIONS, content_score=[3.0] * len(ATTRACTIONS))
-    training = pairs(spark, HISTORY).selectExpr("*", "'' AS attraction_name")
+    training = pairs(spark, HISTORY)
     assert rows_of(compare_lists(training, pairs(spark, held_out), factors, even_content)) == expected
     without_targets = compare_lists(training, training, factors, even_content)
     assert rows_of(without_targets) == [(method, 0, 0, 0, None, None, None) for method in lists]
