@@ -1,6 +1,6 @@
 """Picking and naming columns."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def select_as(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The named columns, in the given order and cast to the given types."""
+    return table.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()))
+
+
 def columns_of_type(table: DataFrame, *types: type[DataType], exclude: Collection[str] = ()) -> list[str]:
     """The names of the columns with one of the given types, in table order."""
     return [field.name for field in table.schema if isinstance(field.dataType, types) and field.name not in exclude]

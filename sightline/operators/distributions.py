@@ -60,7 +60,8 @@ def density(counts: DataFrame, points: int = DENSITY_POINTS, bins: int = RATING_
         .groupBy("point")
         .agg(F.when(estimate >= NEGLIGIBLE_DENSITY, estimate).otherwise(0.0).alias("density"))
     )
-    return curve.select("point", x.alias("x"), "density", (F.col("density") * sample.visits * span / bins).alias("height"))
+    height = F.col("density") * sample.visits * span / bins
+    return curve.select("point", x.alias("x"), "density", height.alias("height"))
 
 
 def box_statistics(rows: DataFrame, group: str, column: str) -> DataFrame:

@@ -114,5 +114,12 @@ class FeatureSpace:
         added = [*(f"{name}_position" for name in self.indicators), "features"]
         return assembled.selectExpr(*map(quoted, [*present, *added]))
 
+    def nonzero_entries(self, encoded: DataFrame, key: str) -> DataFrame:
+        """One row per encoded row and feature that isn't 0, with its ``position``, name and ``value``."""
+        vectors = encoded.select(key, F.unwrap_udt("features").alias("vector"))
+        stored = vectors.select(key, "vector.indices", F.posexplode("vector.values").alias("place", "value"))
+        entries = stored.where("value <> 0").selectExpr(key, "coalesce(indices[place], place) AS position", "value")
+        return join_lookup(entries, self.features(), "position").select(key, "position", "feature", "value")
+
     def _levels_of(self, name: str) -> DataFrame:
         return self.levels.where(F.col("column_name") == name)

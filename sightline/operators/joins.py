@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import quoted
 from sightline.functions.hashing import SEED, bucket
 from sightline.limits import BROADCAST_BYTES, HOT_KEY_ROWS, can_broadcast, fits
-from sightline.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +57,7 @@ def join_lookup(
     if can_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, equals)
     hot_keys = _hot_keys(rows if keys_like is None else keys_like, keys)
-    if hot_keys.isEmpty():
+    if hot_keys is None:
         return _join(rows, lookup.hint("merge"), keys, how, equals)
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:
@@ -112,14 +111,16 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more rows than one task should get, and the number of salts for each."""
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys with more rows than one task should get, if any, and the number of salts for each."""
     rows_per_salt = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
     counts = rows.select(*keys).sample(fraction, SEED).groupBy(*keys).count()
     salts = F.ceil(F.col("count") / (fraction * rows_per_salt)).cast("int")
     frequent = counts.select(*keys, salts.alias("_salts")).where("_salts > 1")
-    return stage(frequent.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS), "hot_keys")
+    # Collecting fixes the list, so that both sides of the join and all retried tasks salt alike.
+    hottest = frequent.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS).toArrow()
+    return rows.sparkSession.createDataFrame(hottest, frequent.schema) if hottest.num_rows else None
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, equals: str = "=") -> DataFrame:

@@ -17,12 +17,12 @@ def regression_errors(rows: DataFrame, predictors: Mapping[str, Column], actual:
     If the actual values are all equal, r2 is 1 for an exact predictor and 0 otherwise. A predictor
     without any prediction has no row.
     """
-    variance = F.var_pop(actual)
+    variance, varies = F.var_pop(actual), F.min(actual) < F.max(actual)
     results = []
     for name, predicted in predictors.items():
         error = predicted - F.col(actual)
         mse = F.avg(error * error)
-        r2 = F.when(variance > 0, 1 - mse / variance).when(mse == 0, 1.0).otherwise(0.0)
+        r2 = F.when(varies, 1 - mse / variance).when(mse == 0, 1.0).otherwise(0.0)
         results.append(F.struct(F.lit(name), F.count(error), r2, mse, F.avg(F.abs(error))))
     measured = rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
     return measured.toDF("predictor", "test_rows", "r2", "mse", "mae").where("test_rows > 0")
@@ -99,7 +99,8 @@ def with_usual_mode(rows: DataFrame, training: DataFrame) -> DataFrame:
         lambda: stage(per_user, "usual_modes"),
         lambda: training.groupBy("visit_mode").count().agg(commonest).first()[0],
     )
-    return join_lookup(rows, usual, "user_id").withColumn("predicted_mode", F.coalesce("predicted_mode", F.lit(overall)))
+    predicted = join_lookup(rows, usual, "user_id")
+    return predicted.withColumn("predicted_mode", F.coalesce("predicted_mode", F.lit(overall)))
 
 
 def cold_start_groups(featured: DataFrame, training_mean: float | None) -> DataFrame:

@@ -52,9 +52,8 @@ def describe_column(rows: DataFrame, column: str) -> DataFrame:
     counts = value_counts(rows, column)
     statistics = [figure.alias(name) for name, figure in sample_statistics(counts).items()]
     described = exact_quantiles(counts, QUARTILES, aggregates=statistics)
-    return described.select(
-        "visits", "mean", "stddev", F.col("low").alias(f"min_{column}"), *QUARTILES, F.col("high").alias(f"max_{column}")
-    )
+    low, high = F.col("low").alias(f"min_{column}"), F.col("high").alias(f"max_{column}")
+    return described.select("visits", "mean", "stddev", low, *QUARTILES, high)
 
 
 def sample_statistics(counts: DataFrame) -> dict[str, Column]:

@@ -45,7 +45,7 @@ class Factors:
 
 
 def repaired_entries(vectors: DataFrame) -> DataFrame:
-    """Repair a table of ``factors``, and list entry ``j`` of each with its ``value`` and whether it was ``repaired``."""
+    """Repair a table of ``factors``, and list each entry ``j`` with its ``value`` and if it was ``repaired``."""
     keys = vectors.drop("factors").columns
     both = F.arrays_zip(F.col("factors").alias("before"), sanitize(F.col("factors")).alias("value"))
     entries = vectors.select(*keys, F.posexplode(both).alias("j", "entry"))

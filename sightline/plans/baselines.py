@@ -27,7 +27,8 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted mode on held-out visits, predicting each user's usual mode."""
-    return metrics.confusion_cells(_usual_mode_outcomes(spark, data_dir)).toDF("actual_mode", "predicted_mode", "visits")
+    cells = metrics.confusion_cells(_usual_mode_outcomes(spark, data_dir))
+    return cells.toDF("actual_mode", "predicted_mode", "visits")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

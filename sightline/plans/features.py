@@ -1,6 +1,5 @@
 """Queries that split the master and turn it into model input."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +8,6 @@ from sightline.operators import features, splits
 from sightline.operators.cleaning import drop_incomplete, drop_missing_keys
 from sightline.operators.encoding import FeatureSpace
 from sightline.operators.features import RATING_FEATURE_COLUMNS, RatingStatistics
-from sightline.operators.joins import join_lookup
 from sightline.plans import inputs
 from sightline.session import concurrently
 from sightline.workspace import stage
@@ -67,9 +65,7 @@ def align_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = stage(splits.with_split(drop_missing_keys(inputs.reloaded_master(spark, data_dir))), "split")
     statistics, space = _fit_features(tagged.where(F.isnotnull("split")))
     encoded = space.encode(statistics.attach(tagged.where(F.isnull("split"))))
-    entries = encoded.select("transaction_id", F.posexplode(vector_to_array(F.col("features"))).alias("position", "value"))
-    named = join_lookup(entries.where("value <> 0"), space.features(), "position")
-    return named.select("transaction_id", "position", "feature", "value")
+    return space.nonzero_entries(encoded, "transaction_id")
 
 
 def id_index_maps(spark: SparkSession, data_dir: str) -> DataFrame:

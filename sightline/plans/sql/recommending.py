@@ -10,6 +10,14 @@ FROM training GROUP BY attraction_id, attraction_name
 QUALIFY rank <= 5
 """
 
+SELECTABLE_USERS = f"""
+WITH {SPLIT_TABLES}
+SELECT user_id, count(DISTINCT attraction_id) AS rated_attractions,
+    row_number() OVER (ORDER BY user_id) - 1 AS position,
+    (SELECT count(DISTINCT attraction_id) FROM training) - count(DISTINCT attraction_id) AS candidates
+FROM training GROUP BY user_id
+"""
+
 REQUESTED_USER_HISTORY = f"""
 WITH {SPLIT_TABLES}
 SELECT transaction_id, user_id, attraction_id, attraction_name, visit_date, rating

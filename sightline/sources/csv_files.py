@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.columns import quoted, text_columns
+from sightline.functions.columns import quoted, select_as, text_columns
 from sightline.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, marker_to_null
 from sightline.sources import files
 
@@ -38,7 +38,7 @@ def read_csv(spark: SparkSession, path: str, declared: Mapping[str, str] | None
     """Read typed rows. Columns that ``declared`` doesn't name get an inferred type."""
     cells = read_cells(spark, path)
     types = column_types(cells, declared or {})
-    return cells.selectExpr(*(f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in cells.columns))
+    return select_as(cells, {name: types[name] for name in cells.columns})
 
 
 def column_types(cells: DataFrame, declared: Mapping[str, str]) -> dict[str, str]:

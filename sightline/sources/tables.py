@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.functions.columns import quoted
+from sightline.functions.columns import select_as
 from sightline.session import concurrently
 from sightline.sources.schemas import INPUTS, LOOKUPS, OPTIONAL_COLUMNS, ddl
 
@@ -36,9 +36,7 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     declared, found = INPUTS[name], dict(table.dtypes)
     require_columns(table, name, (column for column in declared if column not in OPTIONAL_COLUMNS))
     wanted = {column: declared.get(column, found[column]) for column in {**declared, **found} if column in found}
-    if list(wanted.items()) == list(found.items()):
-        return table
-    return table.selectExpr(*(f"CAST({quoted(column)} AS {kind}) AS {quoted(column)}" for column, kind in wanted.items()))
+    return table if list(wanted.items()) == list(found.items()) else select_as(table, wanted)
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = ("visits", *LOOKUPS)) -> dict[str, DataFrame]:

@@ -63,7 +63,5 @@ def both_paths(request):
 
 @pytest.fixture(params=["medium_data", "odd_data", "empty_data"])
 def any_data(request):
-    """Each kind of data folder. The odd one is processed under the small limits."""
-    if request.param == "odd_data":
-        request.getfixturevalue("small_limits")
+    """Each kind of data folder."""
     return request.getfixturevalue(request.param)

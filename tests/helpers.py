@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from sightline import limits
@@ -54,11 +55,17 @@ def rows_of(table):
     return sorted(rows, key=lambda row: [(row[place] is not None, row[place]) for place in exact_first])
 
 
+def vectors(table):
+    """A table of factors as a mapping from its first column to its last."""
+    return {row[0]: np.array(row[-1]) for row in rows_of(table)}
+
+
 def assert_same_table(actual, expected):
     """Same column names, types and rows, in any row order; doubles may differ by rounding."""
     actual, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
-    assert actual.num_rows == expected.num_rows
+    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(rows_of(actual), rows_of(expected)):
         assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
 

@@ -22,11 +22,11 @@ def check(spark, expression, data_type, cases):
 def test_standardize_strips_unicode_space_and_keeps_the_inside(spark):
     cases = [
         ("\t PARIS\n", "paris"),
-        (" 　A  B \u0085", "a  b"),
-        ("CAFÉ ŁÓDŹ", "café łódź"),
+        ("\u00a0\u3000A  B\u2003\u0085", "a  b"),
+        ("CAFE\u0301 ŁÓDŹ", "cafe\u0301 łódź"),
         ("A\nB\r\n", "a\nb"),
-        ("​A", "​a"),
-        ("  ", ""),
+        ("\u200bA", "\u200ba"),
+        (" \u00a0", ""),
         ("a" + " " * 200_000 + "B ", "a" + " " * 200_000 + "b"),
         (None, None),
     ]
@@ -36,7 +36,7 @@ def test_standardize_strips_unicode_space_and_keeps_the_inside(spark):
 
 def test_parse_decimal_takes_only_ascii_decimals(spark):
     valid = [("4", 4.0), (" 4.5\t", 4.5), ("+4", 4.0), ("04", 4.0), ("4e0", 4.0), (".5E1", 5.0), ("4.\n", 4.0)]
-    invalid = ["", " ", ".", "4d", "3f", "4,5", "0x4", "NaN", "inf", "４", "4 4", "4e", " 4", None]
+    invalid = ["", " ", ".", "4d", "3f", "4,5", "0x4", "NaN", "inf", "４", "4 4", "4e", "\u00a04", None]
     check(spark, text.parse_decimal, "string", valid + [(given, None) for given in invalid])
 
 
@@ -54,7 +54,8 @@ def test_parse_integer_is_exact_and_cuts_fractions(spark):
         ("TRUE", None),
     ]
     check(spark, lambda x: text.parse_integer(x, "bigint"), "string", cases)
-    check(spark, lambda x: text.parse_integer(x, "int"), "string", [("2018.0", 2018), ("3e9", None), ("3000000000", None)])
+    narrow = [("2018.0", 2018), ("3e9", None), ("3000000000", None)]
+    check(spark, lambda x: text.parse_integer(x, "int"), "string", narrow)
 
 
 def test_two_decimals_rounds_near_halves_to_even(spark):

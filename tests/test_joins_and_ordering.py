@@ -90,7 +90,8 @@ def test_a_large_table_is_not_numbered_in_one_task(spark, small_limits):
 def test_quantiles_match_numpy(spark, both_paths):
     pick = random.Random(1)
     groups = {0: [4.2], 1: [1.0, 2.0, 3.0, 4.0], 2: [pick.choice([3.0, pick.random()]) for _ in range(501)]}
-    rows = spark.createDataFrame([(key, x) for key, values in groups.items() for x in [*values, None]], "g int, x double")
+    with_nulls = [(key, x) for key, values in groups.items() for x in [*values, None]]
+    rows = spark.createDataFrame(with_nulls, "g int, x double")
     found = rows_of(exact_quantiles(value_counts(rows, "x", ["g"]), QUARTILES, ["g"]))
     assert found[1] == (1, 1.75, 2.5, 3.25)
     assert found == [pytest.approx((key, *np.quantile(values, [0.25, 0.5, 0.75]))) for key, values in groups.items()]

@@ -2,8 +2,18 @@
 
 import pytest
 
-from sightline.plans import baselines, cleaning, exploration, features, incremental, preprocessing, profiling, recommending
-from sightline.plans import workbooks
+from sightline.plans import (
+    baselines,
+    cleaning,
+    exploration,
+    features,
+    incremental,
+    inputs,
+    preprocessing,
+    profiling,
+    recommending,
+    workbooks,
+)
 from sightline.plans.sql import baselines as baselines_sql
 from sightline.plans.sql import cleaning as cleaning_sql
 from sightline.plans.sql import exploration as exploration_sql
@@ -13,6 +23,7 @@ from sightline.plans.sql import preprocessing as preprocessing_sql
 from sightline.plans.sql import profiling as profiling_sql
 from sightline.plans.sql import recommending as recommending_sql
 from sightline.plans.sql.workbooks import WORKBOOK_MASTER
+from sightline.workspace import stage
 from tests.helpers import assert_same_table, physical_plan, run_sql
 
 STATEMENTS = {
@@ -61,6 +72,7 @@ STATEMENTS = {
     baselines.confusion_matrix: baselines_sql.CONFUSION_MATRIX,
     baselines.classification_report: baselines_sql.CLASSIFICATION_REPORT,
     recommending.popular_attractions: recommending_sql.POPULAR_ATTRACTIONS,
+    recommending.selectable_users: recommending_sql.SELECTABLE_USERS,
     recommending.requested_user_history: recommending_sql.REQUESTED_USER_HISTORY,
     incremental.master_upsert: incremental_sql.MASTER_WITH_BATCH_YEAR,
     incremental.attraction_features_merge: preprocessing_sql.ATTRACTION_FEATURES,
@@ -69,6 +81,33 @@ STATEMENTS = {
     incremental.stream_monthly_attraction_ratings: incremental_sql.MONTHLY_ATTRACTION_RATINGS,
 }
 
+WITH_PARTITIONED_PLANS = (
+    cleaning.cleaned_master,
+    cleaning.rejected_visits,
+    profiling.describe_rating,
+    preprocessing.processed_master,
+    exploration.visit_mode_counts,
+    exploration.rating_vs_popularity,
+    exploration.rating_box_stats,
+    exploration.origin_destination_flows,
+    features.exact_size_split,
+    features.out_of_fold_features,
+    features.encoded_features,
+    features.align_new_rows,
+    features.id_index_maps,
+    features.indexed_interactions,
+    features.balanced_class_weights,
+    features.representative_rows,
+    baselines.confusion_matrix,
+    recommending.requested_user_history,
+    incremental.attraction_features_merge,
+)
+
+
+@pytest.fixture(scope="module")
+def odd_master(spark, odd_data):
+    return stage(inputs.master(spark, odd_data), "master")
+
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, any_data, query):
@@ -78,6 +117,13 @@ def test_query_matches_its_sql(spark, any_data, query):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("query", WITH_PARTITIONED_PLANS, ids=lambda query: query.__name__)
+def test_partitioned_plan_matches_the_same_sql(spark, odd_data, odd_master, small_limits, monkeypatch, query):
+    # The cleaning job checks the master's own partitioned plan; the other queries start from its result.
+    monkeypatch.setattr(inputs, "master", lambda *_: odd_master)
+    assert_same_table(query(spark, odd_data), run_sql(odd_data, STATEMENTS[query]))
+
+
 def test_workbook_master_matches_its_sql(spark, any_data):
     expected = run_sql(any_data, WORKBOOK_MASTER, sheet_rows=workbooks.read_workbooks(spark, any_data).toArrow())
     assert_same_table(workbooks.workbooks_to_master(spark, any_data), expected)

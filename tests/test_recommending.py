@@ -98,8 +98,13 @@ def test_the_shortlist_keeps_its_share_of_exact_picks(monkeypatch, taste):
         return set(rows_of(pa.Table.from_batches(batches).select(["user_id", "rank", "attraction_id"])))
 
     exact = picks(top_scores.best_attractions(requests, catalog, 0.0))
-    scored, score = [], top_scores._scores
-    monkeypatch.setattr(top_scores, "_scores", lambda rows, part: scored.append(len(rows) * len(part.ids)) or score(rows, part))
+    scored = []
+
+    def count_scores(rows, part, score=top_scores._scores):
+        scored.append(len(rows) * len(part.ids))
+        return score(rows, part)
+
+    monkeypatch.setattr(top_scores, "_scores", count_scores)
     approximate = picks(top_scores.best_from_shortlist(requests, catalog, 0.0, 0.9))
     assert {pick[:2] for pick in approximate} == {pick[:2] for pick in exact}
     assert len(approximate & exact) >= 0.9 * len(exact)
@@ -107,7 +112,8 @@ def test_the_shortlist_keeps_its_share_of_exact_picks(monkeypatch, taste):
 
 
 def test_invalid_and_unanswerable_requests_are_accounted_for(spark, factors, content):
-    asked = [(1, STRANGER, None, None)] * 2 + [(2, None, 5, 0.5), (3, 5, 2, 0.5), (4, 5, 5, math.nan), (5, SEEN_ALL, 5, 1.0)]
+    asked = [(1, STRANGER, None, None)] * 2 + [(2, None, 5, 0.5), (3, 5, 2, 0.5)]
+    asked += [(4, 5, 5, math.nan), (5, SEEN_ALL, 5, 1.0)]
     requests = spark.createDataFrame(arrow_table("rec_requests", [(*request, START) for request in asked]))
     first, second, *_ = brute_force(STRANGER, 5, 0.7)
     names = table(spark, attraction_id=[first], attraction_name=["100% fun"])

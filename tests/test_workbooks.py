@@ -18,7 +18,8 @@ from tests.made_up import HEADERS, START, arrow_table, odd_tables, workbook, wor
 
 
 def uploads(spark, **contents):
-    return spark.createDataFrame(arrow_table("visit_workbooks", [(name, START, data) for name, data in contents.items()]))
+    rows = [(name, START, content) for name, content in contents.items()]
+    return spark.createDataFrame(arrow_table("visit_workbooks", rows))
 
 
 def test_every_kind_of_cell(spark):
@@ -85,9 +86,10 @@ def test_given_workbooks_agree_with_a_plain_text_search(spark, medium_data):
     for upload in pq.read_table(f"{medium_data}/visit_workbooks.parquet").to_pylist():
         if zipfile.is_zipfile(io.BytesIO(upload["content"])):
             archive = zipfile.ZipFile(io.BytesIO(upload["content"]))
-            link = re.search(r'r:id="(\w+)"', archive.read("xl/workbook.xml").decode())[1]
-            target = re.search(f'Id="{link}"[^>]*(worksheets/[^"]+)', archive.read("xl/_rels/workbook.xml.rels").decode())
-            numbers = re.findall(r'<c r="([A-Z])(\d+)">(?:<f>[^<]*</f>)?<v>([^<]+)', archive.read(f"xl/{target[1]}").decode())
+            parts = {name: archive.read(name).decode() for name in archive.namelist()}
+            link = re.search(r'r:id="(\w+)"', parts["xl/workbook.xml"])[1]
+            target = re.search(f'Id="{link}"[^>]*(worksheets/[^"]+)', parts["xl/_rels/workbook.xml.rels"])[1]
+            numbers = re.findall(r'<c r="([A-Z])(\d+)">(?:<f>[^<]*</f>)?<v>([^<]+)', parts[f"xl/{target}"])
             expected += [(upload["file_name"], int(row), ord(letter) - 64, text) for letter, row, text in numbers]
     cells = workbook_cells(spark, medium_data).where("kind = 'number'").drop("header", "kind")
     assert rows_of(cells) == sorted(expected)
