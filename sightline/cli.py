@@ -36,12 +36,14 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("load-sheets", load.load_sheets, "table", "workbook_path", "data_folder")
+    command("load-uploads", load.load_upload_folder, "upload_folder", "output_folder")
     command("clean", clean.clean_tables, "input_folder", "output_folder")
     command("clean-workbooks", clean.clean_workbook_folder, "upload_folder", "lookup_folder", "output_folder")
     command("quarantine", clean.quarantine_rejected, "input_folder", "output_folder")
     command("preprocess", preprocess.preprocess_master, "master_csv", "output_folder")
     command("explore", explore.explore_master, "processed_csv", "output_folder")
     command("train", train.train_models, "master_csv", "bundle_folder")
+    command("factorize", train.train_factors, "master_csv", "pass_folder")
     command("serve", _serve, "bundle_folder", "input_folder", "output_folder")
     for_all = command("recommend", _recommend, "bundle_folder", "input_folder", "output_folder")
     for_one = command("suggest", _suggest, "bundle_folder")
@@ -51,10 +53,11 @@ def _parser() -> argparse.ArgumentParser:
         listing.add_argument("--alpha", type=float, default=DEFAULT_ALPHA, help="weight of the collaborative score")
     whole = command("run", _run, "input_folder", "work_folder")
     whole.add_argument("--stage", choices=STAGES, help="run this stage alone")
-    following = command("follow", follow.keep_current)
-    following.add_argument("result", choices=follow.RESULTS)
-    following.add_argument("input_folder")
-    following.add_argument("store_folder")
+    merging, following = command("merge", follow.merge_years), command("follow", follow.keep_current)
+    for keeping, results in ((merging, follow.VISIT_RESULTS), (following, follow.RESULTS)):
+        keeping.add_argument("result", choices=results)
+        keeping.add_argument("input_folder")
+        keeping.add_argument("store_folder")
     following.add_argument("--bundle-folder", help="the saved bundle, for answers and predictions")
     following.add_argument("--every", help="an interval such as '1 minute'; without it, stop when caught up")
     return parser

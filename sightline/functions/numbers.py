@@ -35,4 +35,6 @@ def two_decimals(value: Column) -> Column:
     cents = value * 100
     halfway = F.floor(cents) + 0.5
     settled = F.when(F.abs(cents - halfway) <= 100 * TOLERANCE, halfway).otherwise(cents)
-    return F.format_string("%.2f", F.rint(settled) / 100)
+    rounded = F.rint(settled) / 100
+    # The cast is much the faster way, and formatting takes over for what no decimal can hold.
+    return F.coalesce(rounded.try_cast("decimal(18,2)").cast("string"), F.format_string("%.2f", value))

@@ -1,10 +1,10 @@
-"""The streaming job: keep one stored result current with the files that arrive in a folder."""
+"""The incremental jobs: keep one stored result current, from arriving files or from yearly batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.jobs.recommend import load_recommender
 from sightline.sources.schemas import LOOKUPS
-from sightline.sources.tables import read_tables, stream_table
+from sightline.sources.tables import read_table, read_tables, stream_table
 from sightline.sources.workbooks import stream_upload_folder
 from sightline.streaming.maintained import MaintainedResult
 from sightline.streaming.serving import RatingPredictions, RequestDesk
@@ -13,7 +13,8 @@ from sightline.streaming.visits import StoredAttractionFeatures, StoredMaster, S
 
 _AGGREGATES = {"users": StoredUserFeatures, "attractions": StoredAttractionFeatures, "months": StoredMonthlyRatings}
 
-RESULTS = ("master", *_AGGREGATES, "workbooks", "answers", "predictions")
+VISIT_RESULTS = ("master", *_AGGREGATES)
+RESULTS = (*VISIT_RESULTS, "workbooks", "answers", "predictions")
 
 
 def keep_current(
@@ -34,6 +35,19 @@ def keep_current(
     return stored
 
 
+def merge_years(spark: SparkSession, result: str, input_folder: str, store_folder: str) -> MaintainedResult:
+    """Merge the visit log into a stored result by year of arrival, leaving out the years that are done."""
+    stored = _visit_result(spark, result, input_folder, store_folder)
+    stored.merge_by_year(read_table(spark, input_folder, "visits"))
+    return stored
+
+
+def _visit_result(spark: SparkSession, result: str, input_folder: str, store_folder: str) -> MaintainedResult:
+    if result == "master":
+        return StoredMaster(spark, store_folder, read_tables(spark, input_folder, LOOKUPS))
+    return _AGGREGATES[result](spark, store_folder)
+
+
 def _open(
     spark: SparkSession, result: str, input_folder: str, store_folder: str, bundle_folder: str | None
 ) -> tuple[MaintainedResult, DataFrame]:
@@ -47,9 +61,6 @@ def _open(
         desk = RequestDesk(spark, store_folder, *load_recommender(spark, bundle_folder))
         return desk, stream_table(spark, input_folder, "rec_requests")
     visits = stream_table(spark, input_folder, "visits")
-    if result in _AGGREGATES:
-        return _AGGREGATES[result](spark, store_folder), visits
-    lookups = read_tables(spark, input_folder, LOOKUPS)
-    if result == "master":
-        return StoredMaster(spark, store_folder, lookups), visits
-    return RatingPredictions(spark, store_folder, bundle_folder, lookups), visits
+    if result == "predictions":
+        return RatingPredictions(spark, store_folder, bundle_folder, read_tables(spark, input_folder, LOOKUPS)), visits
+    return _visit_result(spark, result, input_folder, store_folder), visits

@@ -1,11 +1,41 @@
-"""The loading job: an input table that is kept in workbooks becomes the Parquet table that the other jobs read."""
+"""The loading jobs: what is kept in workbooks becomes Parquet tables."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators.ordering import number_rows
+from sightline.session import concurrently
 from sightline.sources import files, workbooks
 from sightline.sources.schemas import INPUTS
 from sightline.sources.tables import conform
+from sightline.workspace import stage
+
+log = logging.getLogger(__name__)
+
+RAW_TRANSACTIONS = "raw_transactions"
+QUARANTINED_FILES = "quarantined_files"
+
+
+def load_upload_folder(spark: SparkSession, upload_folder: str, output_folder: str) -> DataFrame:
+    """Write the transactions of a folder of workbooks as one raw table, and list the files that are skipped."""
+    return load_transactions(workbooks.read_upload_folder(spark, upload_folder), output_folder)
+
+
+def load_transactions(uploads: DataFrame, output_folder: str) -> DataFrame:
+    """Write the uploads' transactions, with file, upload time and sheet row, and return them.
+
+    A file that can't be read or lacks a column goes to a quarantine table and doesn't stop the job.
+    """
+    decoded = stage(workbooks.decode(uploads.select("file_name", "uploaded_at", "content")), "decoded")
+    transactions, skipped = concurrently(
+        uploads.sparkSession,
+        lambda: files.write_table(workbooks.sheet_rows(decoded), output_folder, RAW_TRANSACTIONS),
+        lambda: files.write_table(workbooks.skipped_files(decoded), output_folder, QUARANTINED_FILES).count(),
+    )
+    if skipped:
+        log.warning("Skipped %d workbooks; they are listed in %s/%s.", skipped, output_folder, QUARANTINED_FILES)
+    return transactions
 
 
 def load_sheets(spark: SparkSession, table: str, workbook_path: str, data_folder: str) -> DataFrame:

@@ -60,11 +60,12 @@ SELECT attraction_id, avg(rating) AS attraction_avg_rating, count(*) AS attracti
 FROM ({KEYED_VISITS}) GROUP BY attraction_id
 """
 
+_FILL_VALUES = {
+    **{name: f"median({name}::DOUBLE), NULL" for name in _FILLED_NUMBERS},
+    **dict.fromkeys(TEXT_COLUMNS, "NULL, 'unknown'"),
+}
 _GAPS = " UNION ALL ".join(
-    [
-        *(f"SELECT '{name}', count(*) - count({name}), median({name}::DOUBLE), NULL FROM m" for name in _FILLED_NUMBERS),
-        *(f"SELECT '{name}', count(*) - count({name}), NULL, 'unknown' FROM m" for name in TEXT_COLUMNS),
-    ]
+    f"SELECT '{name}', count(*) - count({name}), {fill} FROM m" for name, fill in _FILL_VALUES.items()
 )
 
 IMPUTATION_VALUES = f"""

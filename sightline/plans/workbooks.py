@@ -1,26 +1,19 @@
 """Queries over the workbooks that local offices upload."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.jobs.clean import QUARANTINED_FILES, clean_workbooks
-from sightline.sources import files, workbooks
+from sightline.jobs.clean import clean_workbooks
+from sightline.jobs.load import load_transactions
+from sightline.sources import workbooks
 from sightline.sources.schemas import LOOKUPS
 from sightline.sources.tables import read_table, read_tables
-from sightline.workspace import scratch_folder, stage
-
-log = logging.getLogger(__name__)
+from sightline.workspace import scratch_folder
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw transactions of all workbooks, with file and row. Skipped files are listed in a table."""
-    uploads = read_table(spark, data_dir, "visit_workbooks").select("file_name", "content")
-    decoded = stage(workbooks.decode(uploads), "decoded")
-    folder = scratch_folder(spark, "workbooks")
-    if skipped := files.write_table(workbooks.skipped_files(decoded), folder, QUARANTINED_FILES).count():
-        log.warning("Skipped %d workbooks; they are listed in %s/%s.", skipped, folder, QUARANTINED_FILES)
-    return workbooks.sheet_rows(decoded)
+    """Run the loading job, and return the raw transactions of all workbooks with their file and row."""
+    uploads = read_table(spark, data_dir, "visit_workbooks")
+    return load_transactions(uploads, scratch_folder(spark, "workbooks")).drop("uploaded_at")
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:

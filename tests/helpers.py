@@ -44,7 +44,7 @@ def run_sql(folder, sql, **views):
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         for name, table in views.items():
             connection.register(name, table)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(table):

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sightline.jobs import clean
-from sightline.jobs.load import load_sheets
+from sightline.jobs.load import QUARANTINED_FILES, load_sheets
 from sightline.plans.workbooks import read_workbooks, workbook_audit, workbook_cells, workbooks_to_master
 from sightline.sources import workbooks
 from sightline.sources.xlsx import read_first_sheet
@@ -110,7 +110,7 @@ def test_a_folder_of_files_gives_the_same_master_and_a_quarantine(spark, odd_dat
         os.utime(tmp_path / "in" / name, (0, uploaded_at.timestamp()))
     result = clean.clean_workbook_folder(spark, str(tmp_path / "in"), odd_data, str(tmp_path))
     assert_same_table(result.master, workbooks_to_master(spark, odd_data))
-    files = spark.read.parquet(str(tmp_path / clean.QUARANTINED_FILES))
+    files = spark.read.parquet(str(tmp_path / QUARANTINED_FILES))
     assert rows_of(files.select("file_name")) == [("cut.xlsx",), ("empty.xlsx",), ("short.xlsx",)]
     reasons = spark.read.parquet(str(tmp_path / clean.QUARANTINED_ROWS)).groupBy("reason").count()
     assert rows_of(reasons) == [("no_transaction_id", 2), ("no_visit_year", 2)]
