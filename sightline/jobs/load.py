@@ -42,9 +42,13 @@ def load_sheets(spark: SparkSession, table: str, workbook_path: str, data_folder
     """Read a workbook, or a folder of them, as the input ``table`` and write it to the data folder.
 
     Visits are numbered in the order of file name and sheet row, which then decides between copies.
+    A file that gives no rows stops the job.
     """
     declared = INPUTS[table]
-    rows = workbooks.sheet_table(workbooks.read_upload_folder(spark, workbook_path), declared)
+    uploads = workbooks.read_upload_folder(spark, workbook_path)
+    rows = workbooks.sheet_table(uploads, declared)
+    if barren := uploads.select("file_name").subtract(rows.select("file_name").distinct()).first():
+        raise ValueError(f"{barren.file_name} is unreadable or has no rows, so {table} would be incomplete.")
     if "source_row" in declared and "source_row" not in rows.columns:
         rows = number_rows(rows, "source_row", ["file_name", "sheet_row"])
     return files.write_table(conform(rows.drop("file_name", "sheet_row"), table), data_folder, f"{table}.parquet")

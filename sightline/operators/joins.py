@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import quoted
 from sightline.functions.hashing import SEED, bucket
 from sightline.limits import BROADCAST_BYTES, HOT_KEY_ROWS, can_broadcast, fits
+from sightline.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +100,11 @@ def snowflake_join(
     return rows, skipped
 
 
+def restrict_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``, such as the history of some users or attractions."""
+    return join_lookup(rows, stage(wanted.select(key).distinct(), "wanted_keys"), key, "left_semi")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """For joins without hot keys: hint a broadcast within the limit, and a sort-merge join beyond it."""
     return F.broadcast(table) if can_broadcast(table) else table.hint("merge")

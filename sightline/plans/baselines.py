@@ -7,6 +7,7 @@ from sightline.operators import metrics
 from sightline.operators.features import RatingStatistics
 from sightline.operators.splits import held_out_part, training_part
 from sightline.plans import inputs
+from sightline.sources.schemas import RATING_COLUMNS
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _featured_test_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float | None]:
-    split = inputs.staged_split(spark, data_dir, *inputs.RATING_COLUMNS)
+    split = inputs.staged_split(spark, data_dir, *RATING_COLUMNS)
     statistics = RatingStatistics.fit(training_part(split))
     return statistics.attach(held_out_part(split)), statistics.mean
 

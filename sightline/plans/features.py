@@ -10,6 +10,7 @@ from sightline.operators.encoding import FeatureSpace
 from sightline.operators.features import RATING_FEATURE_COLUMNS, RatingStatistics
 from sightline.plans import inputs
 from sightline.session import concurrently
+from sightline.sources.schemas import RATING_COLUMNS
 from sightline.workspace import stage
 
 
@@ -29,14 +30,14 @@ def exact_size_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_only_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both splits with the user's and the attraction's mean and count of training ratings."""
-    split = inputs.staged_split(spark, data_dir, *inputs.RATING_COLUMNS)
+    split = inputs.staged_split(spark, data_dir, *RATING_COLUMNS)
     rows = split.select("transaction_id", "split", "user_id", "attraction_id", "rating")
     return RatingStatistics.fit(splits.training_part(split)).attach(rows)
 
 
 def out_of_fold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows in three folds, each with rating features from the other two."""
-    training = splits.training_part(inputs.split_rows(spark, data_dir)).select(*inputs.RATING_COLUMNS)
+    training = splits.training_part(inputs.split_rows(spark, data_dir)).select(*RATING_COLUMNS)
     featured = features.with_out_of_fold_features(stage(splits.with_random_folds(training), "folds"))
     return featured.select("transaction_id", "fold", *RATING_FEATURE_COLUMNS)
 
@@ -75,7 +76,7 @@ def id_index_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indexed_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both splits as triples of user index, attraction index and rating."""
-    split = inputs.staged_split(spark, data_dir, *inputs.RATING_COLUMNS)
+    split = inputs.staged_split(spark, data_dir, *RATING_COLUMNS)
     indexed = features.with_matrix_indices(split, splits.training_part(split))
     return indexed.select("transaction_id", "split", "user_idx", "attraction_idx", "rating", "warm")
 

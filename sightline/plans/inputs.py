@@ -9,8 +9,6 @@ from sightline.sources.csv_files import markers_to_nulls, write_csv
 from sightline.sources.tables import read_table, read_tables
 from sightline.workspace import scratch_folder, stage
 
-RATING_COLUMNS = ("transaction_id", "user_id", "attraction_id", "rating")
-
 
 def valid_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validly rated row per transaction."""

@@ -46,6 +46,9 @@ OPTIONAL_COLUMNS = ("loaded_at", "requested_at")
 NAMED_LOOKUPS = ("attractions", "attraction_types", "cities", "countries", "regions", "continents", "visit_modes")
 LOOKUPS = ("travelers", *NAMED_LOOKUPS)
 
+# The columns that say who rated what, and how.
+RATING_COLUMNS = ("transaction_id", "user_id", "attraction_id", "rating")
+
 CLEANED_MASTER = {
     "source_row": "bigint",
     "transaction_id": "bigint",

@@ -5,8 +5,9 @@ cell text; typing, validation and everything after that is Spark SQL. A workbook
 the parallelism comes from the number of files, and a task holds one sheet at a time.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import batched
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched, chain
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from sightline.functions.text import parse_decimal, parse_integer
 from sightline.operators.joins import join_lookup, spread
 from sightline.sources.csv_files import column_types, markers_to_nulls
 from sightline.sources.schemas import INPUTS, ddl
-from sightline.sources.xlsx import Sheet, read_first_sheet
+from sightline.sources.xlsx import Cells, UnreadableWorkbookError, first_sheet_rows
 from sightline.workspace import stage
 
 # The headers that a sheet of transactions must have, and the column that each one becomes.
@@ -36,6 +37,9 @@ TRANSACTION_HEADERS = {
 
 HEADER_ROW = 1
 
+Headers = dict[int, str]
+SheetRows = Iterable[tuple[int, Cells]]
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ROWS_PER_BATCH = 10_000
 
@@ -64,9 +68,8 @@ def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def sheet_cells(uploads: DataFrame) -> DataFrame:
     """One row per cell that holds a value, under its column's header, for sheets of any layout."""
 
-    def cells(sheet: Sheet | None) -> Iterator[tuple]:
-        headers = _headers(sheet or {})
-        for row_no, row in _data_rows(sheet or {}):
+    def cells(headers: Headers, sheet: SheetRows) -> Iterator[tuple]:
+        for row_no, row in sheet:
             for column_no, (kind, text) in row.items():
                 yield row_no, column_no, headers.get(column_no), kind, text
 
@@ -83,16 +86,13 @@ def decode(uploads: DataFrame) -> DataFrame:
     wanted = list(TRANSACTION_HEADERS)
     no_cells = (None,) * (1 + len(wanted))
 
-    def rows(sheet: Sheet | None) -> Iterator[tuple]:
-        if sheet is None:
-            yield "unreadable", None, 0, *no_cells
-            return
-        leftmost = {text: column_no for column_no, text in sorted(_headers(sheet).items(), reverse=True)}
+    def rows(headers: Headers, sheet: SheetRows) -> Iterator[tuple]:
+        leftmost = {text: column_no for column_no, text in sorted(headers.items(), reverse=True)}
         if absent := [header for header in wanted if header not in leftmost]:
             yield "missing_columns", ",".join(absent), 0, *no_cells
             return
         places, found = [leftmost[header] for header in wanted], 0
-        for row_no, row in _data_rows(sheet):
+        for row_no, row in sheet:
             texts = [row[place][1] if place in row else None for place in places]
             if any(texts):
                 found += 1
@@ -100,7 +100,8 @@ def decode(uploads: DataFrame) -> DataFrame:
         yield "ok", None, found, *no_cells
 
     text = ddl(dict.fromkeys(TRANSACTION_HEADERS.values(), "string"))
-    return _unpack(uploads, rows, f"status string, missing_columns string, data_rows bigint, sheet_row int, {text}")
+    columns = f"status string, missing_columns string, data_rows bigint, sheet_row int, {text}"
+    return _unpack(uploads, rows, columns, if_unreadable=[("unreadable", None, 0, *no_cells)])
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
@@ -165,32 +166,46 @@ def _as_uploads(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def _headers(sheet: Sheet) -> dict[int, str]:
-    return {column_no: text for column_no, (_, text) in sheet.get(HEADER_ROW, {}).items()}
+def _unpack(
+    uploads: DataFrame,
+    rows_of: Callable[[Headers, SheetRows], Iterable[tuple]],
+    columns: str,
+    if_unreadable: Sequence[tuple] = (),
+) -> DataFrame:
+    """Replace each upload's content with the rows that ``rows_of`` makes of its first sheet.
 
+    A file's rows are held back, as compact Arrow batches, until all of its sheet has proved intact.
+    """
+    produced = StructType.fromDDL(columns)
+    row_type = pa.struct(to_arrow_schema(produced))
 
-def _data_rows(sheet: Sheet) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
-    return ((row_no, row) for row_no, row in sheet.items() if row_no > HEADER_ROW)
-
+    def as_chunks(rows: Iterable[tuple]) -> list[pa.StructArray]:
+        return [pa.array(chunk, row_type) for chunk in batched(rows, _ROWS_PER_BATCH)]
 
-def _unpack(uploads: DataFrame, rows_of: Callable[[Sheet | None], Iterable[tuple]], columns: str) -> DataFrame:
-    """Replace each upload's content with the rows that ``rows_of`` makes of its first sheet."""
-    produced = StructType.fromDDL(columns)
-    fields = list(to_arrow_schema(produced))
+    def unpack_file(content: bytes) -> list[pa.StructArray]:
+        try:
+            sheet = first_sheet_rows(content)
+            chunks = as_chunks(rows_of(*_split_off_header(sheet)))
+            # Read to the end even if the header was enough, since damage outranks a missing column.
+            deque(sheet, maxlen=0)
+            return chunks
+        except UnreadableWorkbookError:
+            return as_chunks(if_unreadable)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = (
-                (file_no, *row)
-                for file_no, content in enumerate(batch["content"])
-                for row in rows_of(read_first_sheet(content.as_py() or b""))
-            )
-            for chunk in batched(rows, _ROWS_PER_BATCH):
-                file_nos, *values = zip(*chunk)
-                result = batch.drop_columns("content").take(list(file_nos))
-                for field, column in zip(fields, values):
-                    result = result.append_column(field, pa.array(column, field.type))
-                yield result
+            described = batch.drop_columns("content")
+            for file_no, content in enumerate(batch["content"]):
+                for chunk in unpack_file(content.as_py() or b""):
+                    carried = described.take(pa.repeat(file_no, len(chunk)))
+                    yield pa.record_batch([*carried.columns, *chunk.flatten()], names=schema.names)
 
     schema = StructType([*uploads.drop("content").schema, *produced])
     return spread(uploads, "file_name").mapInArrow(unpack, schema)
+
+
+def _split_off_header(sheet: Iterator[tuple[int, Cells]]) -> tuple[Headers, SheetRows]:
+    first_no, first = next(sheet, (HEADER_ROW, {}))
+    if first_no != HEADER_ROW:
+        return {}, chain([(first_no, first)], sheet)
+    return {column_no: text for column_no, (_, text) in first.items()}, sheet

@@ -5,10 +5,11 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
-# Row number -> column number -> (kind, text), both counted from 1, without cells that hold no value.
-Sheet = dict[int, dict[int, tuple[str, str]]]
+# Column number, from 1, to the (kind, text) of each cell of a row that holds a value.
+Cells = dict[int, tuple[str, str]]
 
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -20,11 +21,16 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_LARGEST_PLACE = 2**31 - 1
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def read_first_sheet(content: bytes) -> Sheet | None:
-    """The first sheet in tab order, or None if the bytes are no intact workbook."""
+class UnreadableWorkbookError(Exception):
+    """The bytes are empty, cut off, damaged or of another format."""
+
+
+def first_sheet_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
+    """The number and cells of each row of the first sheet in tab order. Damage may show only at the end."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             book = _parts_linked_from(archive, "").get("officeDocument", "xl/workbook.xml")
@@ -33,9 +39,9 @@ def read_first_sheet(content: bytes) -> Sheet | None:
             link = [value for name, value in tab.attrib.items() if name.endswith("}id")][0]
             shared = ElementTree.fromstring(archive.read(parts["sharedStrings"])) if "sharedStrings" in parts else ()
             with archive.open(parts[link]) as sheet:
-                return _read_rows(sheet, [_joined_runs(item) for item in shared])
-    except _DAMAGE:
-        return None
+                yield from _read_rows(sheet, [_joined_runs(item) for item in shared])
+    except _DAMAGE as damage:
+        raise UnreadableWorkbookError from damage
 
 
 def _parts_linked_from(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -49,21 +55,22 @@ def _parts_linked_from(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return members
 
 
-def _read_rows(stream: io.BufferedIOBase, shared_strings: list[str]) -> Sheet:
-    sheet: Sheet = {}
+def _read_rows(stream: io.BufferedIOBase, shared_strings: list[str]) -> Iterator[tuple[int, Cells]]:
     row_no = 0
     for _, row in ElementTree.iterparse(stream):
         if not row.tag.endswith("}row"):
             continue
         namespace = row.tag.removesuffix("row")
-        row_no, column_no = int(row.get("r", row_no + 1)), 0
+        row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
         for cell in row.findall(f"{namespace}c"):
             column_no = _column_number(cell.get("r", "")) or column_no + 1
             kind, text = _cell_value(cell, cell.findtext(f"{namespace}v"), shared_strings)
             if text:
-                sheet.setdefault(row_no, {})[column_no] = kind, text
+                cells[column_no] = kind, text
+        if not 0 < row_no <= _LARGEST_PLACE or max(cells, default=0) > _LARGEST_PLACE:
+            raise ValueError(f"Row {row_no} has an impossible address.")
         row.clear()
-    return sheet
+        yield row_no, cells
 
 
 def _column_number(address: str) -> int:

@@ -12,7 +12,7 @@ from sightline.jobs import clean
 from sightline.jobs.load import QUARANTINED_FILES, load_sheets
 from sightline.plans.workbooks import read_workbooks, workbook_audit, workbook_cells, workbooks_to_master
 from sightline.sources import workbooks
-from sightline.sources.xlsx import read_first_sheet
+from sightline.sources.xlsx import UnreadableWorkbookError, first_sheet_rows
 from tests.helpers import assert_same_table, rows_of
 from tests.made_up import HEADERS, START, arrow_table, odd_tables, workbook, workbook_from_xml
 
@@ -48,13 +48,29 @@ def test_every_kind_of_cell(spark):
     ids=["empty", "other format", "cut off", "broken xml", "broken address"],
 )
 def test_damaged_files_are_unreadable(content):
-    assert read_first_sheet(content) is None
+    with pytest.raises(UnreadableWorkbookError):
+        list(first_sheet_rows(content))
 
 
-def test_no_flipped_byte_makes_the_decoder_fail():
+def test_damage_at_the_end_of_a_long_sheet_withholds_all_its_rows(spark):
+    rows = "<row><c><v>1</v></c></row>" * 25_000
+    files = uploads(spark, whole=workbook_from_xml(rows), damaged=workbook_from_xml(rows + "<row><c>"))
+    assert rows_of(workbooks.sheet_cells(files).groupBy("file_name").count()) == [("whole", 24_999)]
+    assert rows_of(workbooks.audit(files)["file_name", "status"]) == [
+        ("damaged", "unreadable"),
+        ("whole", "missing_columns"),
+    ]
+
+
+def test_a_sheet_without_a_first_row_has_cells_but_no_headers(spark):
+    files = uploads(spark, late=workbook_from_xml('<row r="3"><c><v>1</v></c></row>'), blank=workbook())
+    assert rows_of(workbooks.sheet_cells(files)) == [("late", 3, 1, None, "number", "1")]
+
+
+def test_no_flipped_byte_stops_the_job(spark):
     content = workbook(HEADERS, (1, 2, 2020, 1, 1, 3, "4"))
-    for place in range(len(content)):
-        read_first_sheet(content[:place] + bytes([content[place] ^ 0x55]) + content[place + 1 :])
+    flipped = {str(at): content[:at] + bytes([byte ^ 0x55]) + content[at + 1 :] for at, byte in enumerate(content)}
+    assert workbooks.audit(uploads(spark, **flipped)).count() == len(content)
 
 
 def test_transactions_are_found_by_their_leftmost_header(spark):
@@ -128,3 +144,10 @@ def test_lookup_and_visit_sheets_load_as_input_tables(spark, tmp_path):
     assert loaded["cities"].columns == ["city_id", "city_name", "country_id", "floor_area"]
     assert rows_of(loaded["cities"]) == [(1, " Ölby", 3, 1.5), (2, None, None, 2.0)]
     assert rows_of(loaded["visits"]) == [(0, 7, 1, 2020, 3, 1, 10, "bad"), (1, 7, 1, 2020, 3, 1, 10, "4")]
+
+
+def test_a_table_is_not_loaded_from_only_some_of_its_files(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook(["ContinentId", "Continent"], [1, "One"]))
+    (tmp_path / "b.xlsx").write_bytes(b"no workbook")
+    with pytest.raises(ValueError, match="b.xlsx"):
+        load_sheets(spark, "continents", str(tmp_path), str(tmp_path / "data"))
