@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
         keeping.add_argument("store_folder")
     following.add_argument("--bundle-folder", help="the saved bundle, for answers and predictions")
     following.add_argument("--every", help="an interval such as '1 minute'; without it, stop when caught up")
+    following.add_argument("--compact-every", type=int, help="rewrite the store after this many batches")
     return parser
 
 

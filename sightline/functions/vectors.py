@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sightline.functions.numbers import is_finite
+
 # What stands in for a factor that became NaN, and for one that became infinite.
 NAN_REPLACEMENT = 1e-8
 INFINITY_REPLACEMENT = 1e8
@@ -19,9 +21,11 @@ def norm(vector: Column) -> Column:
 
 def sanitize(vector: Column) -> Column:
     """Replace NaN and infinite entries with finite ones and leave the others alone."""
-    return F.transform(
-        vector,
-        lambda entry: F.when(F.isnan(entry), NAN_REPLACEMENT)
-        .when(F.abs(entry) == float("inf"), F.signum(entry) * INFINITY_REPLACEMENT)
-        .otherwise(entry),
-    )
+
+    def repair(entry: Column) -> Column:
+        bounded = F.when(is_finite(entry), entry).otherwise(F.signum(entry) * INFINITY_REPLACEMENT)
+        return F.nanvl(bounded, F.lit(NAN_REPLACEMENT))
+
+    # Spark interprets lambdas but compiles the extremes, and nearly every vector is intact.
+    intact = is_finite(F.array_max(vector)) & is_finite(F.array_min(vector))
+    return F.when(intact, vector).otherwise(F.transform(vector, repair))

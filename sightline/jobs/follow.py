@@ -24,6 +24,7 @@ def keep_current(
     store_folder: str,
     bundle_folder: str | None = None,
     every: str | None = None,
+    compact_every: int | None = None,
 ) -> MaintainedResult:
     """Merge newly arrived input into a stored result, resuming where the last run stopped.
 
@@ -31,7 +32,7 @@ def keep_current(
     in ``every`` this runs until it is stopped; without one it returns when it has caught up.
     """
     stored, stream = _open(spark, result, input_folder, store_folder, bundle_folder)
-    stored.follow(stream, every).awaitTermination()
+    stored.follow(stream, every, compact_every).awaitTermination()
     return stored
 
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -34,7 +34,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         {mean: F.col(mean) - F.max(F.struct(n, mean)).over(pair)[mean] for mean in ("mean_a", "mean_b")}
     )
 
-    def merged(within: str, left: str, right: str):
+    def merged(within: str, left: str, right: str) -> Column:
         between = F.sum(n * F.col(left) * F.col(right)) - F.try_divide(
             F.sum(n * F.col(left)) * F.sum(n * F.col(right)), F.sum(n)
         )

@@ -74,26 +74,22 @@ def sample_statistics(counts: DataFrame) -> dict[str, Column]:
 def join_coverage(tables: Tables) -> DataFrame:
     """Per join of the master, how many visits have a null key, find their row, or don't."""
     flagged = {link.table: tables[link.table].withColumn(f"_in_{link.table}", F.lit(True)) for link in MASTER_LINKS}
-    outcomes = [
-        F.expr(
-            f"named_struct('table_name', '{link.table}', 'null_key', count_if({link.key} IS NULL),"
-            f" 'matched', count(_in_{link.table}))"
-        )
+    outcomes = (
+        F.expr(f"struct({link.key} IS NULL AS no_key, if(_in_{link.table}, NULL, {link.key}) AS unknown_key)")
         for link in MASTER_LINKS
-    ]
-    # Nearly all visits have no unknown key and fall into one group, which every task sums locally.
-    unknown_keys = F.array(*(F.expr(f"if(_in_{link.table}, NULL, {link.key})") for link in MASTER_LINKS))
-    groups = (
-        build_master({**tables, **flagged})
-        .groupBy(unknown_keys.alias("unknown_keys"))
-        .agg(F.array(*outcomes).alias("joins"), F.count("*").alias("visits"))
     )
-    per_join = groups.select("*", F.posexplode("joins")).selectExpr("col.*", "unknown_keys[pos] AS unknown", "visits")
-    counted = per_join.groupBy("table_name").agg(
-        F.sum("null_key").alias("null_key"),
-        F.sum("matched").alias("matched"),
-        F.expr("sum(visits - null_key - matched) AS unmatched"),
-        F.count_distinct("unknown").alias("unmatched_keys"),
+    # Visits share few combinations of outcomes, so they are counted first and split by join afterwards.
+    combinations = build_master({**tables, **flagged}).groupBy(F.array(*outcomes).alias("outcomes")).count()
+    per_join = combinations.select("count", F.explode(F.map_from_arrays(F.lit(list(flagged)), "outcomes")))
+    counted = (
+        per_join.selectExpr("key AS table_name", "value.*", "count")
+        .groupBy("table_name")
+        .agg(
+            F.expr("sum(count) FILTER (WHERE no_key) AS null_key"),
+            F.expr("sum(count) FILTER (WHERE NOT no_key AND unknown_key IS NULL) AS matched"),
+            F.expr("sum(count) FILTER (WHERE unknown_key IS NOT NULL) AS unmatched"),
+            F.count_distinct("unknown_key").alias("unmatched_keys"),
+        )
     )
     joins = counted.sparkSession.range(1).select(F.explode(F.lit(list(flagged))).alias("table_name"))
     return joins.join(counted, "table_name", "left").na.fill(0)

@@ -95,17 +95,18 @@ class StoredUserFeatures(MaintainedResult):
         values = stage(
             _added_to(self.store, USER_VALUES, facets.groupBy(*USER_VALUES.key).agg(*_rating_totals())), "user_values"
         )
-
-        def gain(facet: str, figure: str) -> Column:
-            """The rise in a figure of the facet's rows, given as SQL with {} for their columns' prefix."""
-            rise = f"{figure.format('')} - coalesce({figure.format('stored.')}, 0)"
-            return F.expr(f"sum(if(facet = '{facet}', {rise}, 0))")
-
-        differences = values.groupBy("user_id").agg(
-            gain("year", "{}visits").alias("visits"),
-            gain("year", "{}rating_sum").alias("rating_sum"),
-            gain("year", "int({}visits > 0)").alias("user_active_years"),
-            gain("attraction", "int({}visits > 0)").alias("user_unique_attractions"),
+        rises = values.selectExpr(
+            "user_id",
+            "facet",
+            "visits - coalesce(stored.visits, 0) AS visits",
+            "rating_sum - coalesce(stored.rating_sum, 0) AS rating_sum",
+            "int(visits > 0) - int(coalesce(stored.visits, 0) > 0) AS distinct_values",
+        )
+        differences = rises.groupBy("user_id").agg(
+            F.expr("sum(visits) FILTER (WHERE facet = 'year') AS visits"),
+            F.expr("sum(rating_sum) FILTER (WHERE facet = 'year') AS rating_sum"),
+            F.expr("sum(distinct_values) FILTER (WHERE facet = 'year') AS user_active_years"),
+            F.expr("sum(distinct_values) FILTER (WHERE facet = 'attraction') AS user_unique_attractions"),
         )
         totals = _added_to(self.store, USER_TOTALS, differences)
         return {DECIDING_ROWS: deciding, USER_VALUES: values, USER_TOTALS: totals}

@@ -54,11 +54,12 @@ def stage(table: DataFrame, label: str) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder, which MLlib's own checkpoints use too. Only a local session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sightline-"))
-    return context.getCheckpointDir()
+    folder = folder or tempfile.mkdtemp(prefix="sightline-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")

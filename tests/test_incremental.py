@@ -74,7 +74,7 @@ def test_a_stream_stopped_around_its_commit_resumes(spark, odd_data, tmp_path, m
     def deliver(part):
         rows = highest_first[300 * part : 300 * (part + 1)]
         pq.write_table(arrow_table("visits", rows), tmp_path / f"in/visits.parquet/{part}.parquet")
-        return keep_current(spark, result, str(tmp_path / "in"), str(tmp_path / "store"))
+        return keep_current(spark, result, str(tmp_path / "in"), str(tmp_path / "store"), compact_every=2)
 
     def stop(session, path, create_marker=files.create_marker):
         if committed:
