@@ -47,12 +47,13 @@ def prepare_lookups(tables: Tables) -> dict[str, DataFrame]:
 
 
 def describe(visits: DataFrame, tables: Tables, keys_like: DataFrame | None = None) -> DataFrame:
-    """Add the columns of the eight lookups. The geography is the attraction's.
+    """Add the columns of those of the eight lookups that are in ``tables``. The geography is the attraction's.
 
     No visit is lost: a null or unknown key gives nulls for whatever depends on it. The traveler's
     city comes out as ``city_id_x`` and the attraction's as ``city_id_y``.
     """
-    described, _ = snowflake_join(visits, prepare_lookups(tables), MASTER_LINKS, keys_like)
+    links = [link for link in MASTER_LINKS if link.table in tables]
+    described, _ = snowflake_join(visits, prepare_lookups(tables), links, keys_like)
     return described
 
 

@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sightline.jobs.preprocess import preprocess_master
 from sightline.operators import aggregates, preprocessing
 from sightline.operators.cleaning import drop_missing_keys
+from sightline.operators.master import build_master
 from sightline.plans import inputs
+from sightline.sources.csv_files import markers_to_nulls
+from sightline.sources.schemas import NAMED_LOOKUPS
+from sightline.sources.tables import read_tables
 from sightline.workspace import scratch_folder, stage
 
 
@@ -26,8 +30,9 @@ def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_code_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code that preprocessing gives each category label, so that codes can be read back."""
-    rows = drop_missing_keys(inputs.reloaded_master(spark, data_dir))
-    categories = stage(rows.select(*preprocessing.CATEGORIES), "categories")
+    # No category comes from the travelers, so the one join that may need a shuffle is left out.
+    rows = drop_missing_keys(build_master(read_tables(spark, data_dir, ["visits", *NAMED_LOOKUPS])))
+    categories = stage(markers_to_nulls(rows.select(*preprocessing.CATEGORIES)), "categories")
     return preprocessing.category_codes(preprocessing.fill_gaps(categories, preprocessing.fill_values(categories)))
 
 

@@ -1,17 +1,25 @@
 """Queries that validate the cleaned data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.functions.columns import numeric_columns
 from sightline.operators import profiling
+from sightline.operators.cleaning import clean
+from sightline.operators.master import build_master
 from sightline.operators.quantiles import approximate_quantiles
 from sightline.plans import inputs
 from sightline.sources.tables import read_tables
 
 
 def master_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master's shape, and how many users and attractions it covers."""
-    return profiling.summarize(inputs.master(spark, data_dir))
+    """The master's shape, and how many users and attractions it covers.
+
+    Lookups have unique keys, so their joins add columns but no rows, and only their schemas are needed.
+    """
+    tables = read_tables(spark, data_dir)
+    columns = build_master({name: table.limit(0) for name, table in tables.items()}).columns
+    return profiling.summarize(clean(tables["visits"])).withColumn("column_count", F.lit(len(columns)))
 
 
 def describe_rating(spark: SparkSession, data_dir: str) -> DataFrame:
