@@ -48,5 +48,5 @@ def master_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type and the gaps of each column of the master's CSV, judged from the written text alone."""
+    """The type and the gaps of each column of the master's CSV, inferred from the written text alone."""
     return infer_column_types(read_cells(spark, inputs.master_csv(spark, data_dir)))

@@ -105,7 +105,7 @@ def decode(uploads: DataFrame) -> DataFrame:
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
-    """The decoded transactions with their numbers typed. The rating stays text, for cleaning to judge."""
+    """The decoded transactions with their numbers typed. The rating stays text, for cleaning to check."""
     rows = decoded.where(F.isnull("status")).drop("status", "missing_columns", "data_rows")
     return _with_numbers(rows, INPUTS["visits"])
 
