@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from sightline.functions.arrow import to_numpy
 
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Character classes. Those from DIGIT upwards make words, and LOWER includes letters without case.
 SPACE, MARK, DIGIT, LOWER, UPPER = range(5)
@@ -121,11 +122,13 @@ class PerWorker:
         held = self._shared.value
         if "built" not in held:
             held["built"] = self._build(*held["arguments"])
+            del held["arguments"]
         return held["built"]
 
 
 def map_texts(rows: DataFrame, kernel: Callable[[TextBatch], Sequence[Any]], columns: str) -> DataFrame:
     """Replace ``text`` with the ``columns``, given as DDL, that ``kernel`` computes for each batch of texts."""
+    use_small_batches(rows.sparkSession)
     added = StructType.fromDDL(columns)
     fields = to_arrow_schema(added)
 
@@ -141,6 +144,7 @@ def map_texts(rows: DataFrame, kernel: Callable[[TextBatch], Sequence[Any]], col
 
 def score_text(text: Column, kernel: Callable[[TextBatch], np.ndarray]) -> Column:
     """The number that ``kernel`` computes for each text, as a column. No other column travels to Python."""
+    use_small_batches(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
         parts = sliced([pa.record_batch([texts], ["text"])])
@@ -149,6 +153,15 @@ def score_text(text: Column, kernel: Callable[[TextBatch], np.ndarray]) -> Colum
     return F.arrow_udf(run, "double")(text)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python a slice at a time.
+
+    A batch of the default size is buffered several times outside the heap, where executors have least room.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in slices whose ``text`` comes to at most ``SLICE_BYTES`` plus one text."""
     for batch in batches:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from sightline.functions.arrow import from_lists, to_lists, to_numpy
-from sightline.llm.batches import PerWorker, TextBatch, map_texts, sums_between
+from sightline.llm.batches import PerWorker, TextBatch, map_texts, sums_between, use_small_batches
 from sightline.llm.documents import texts
 from sightline.llm.merges import ABSORBED, Merges
 from sightline.llm.tokenizer_file import Definition, PreTokenizer, fragments, pairs_inside, read_definition, spell, unspell
@@ -48,9 +48,23 @@ class BytePairCodec:
         Null and unknown ids are skipped, a null list gives an empty text, and bytes that are no UTF-8
         become replacement characters.
         """
-        rows = encoded.drop("text")
-        schema = StructType([*rows.schema]).add("text", StringType())
-        return rows.mapInArrow(partial(_decode, token_bytes=self._token_bytes), schema)
+        rows, token_bytes = encoded.drop("text"), self._token_bytes
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.append_column("text", _decode(batch["ids"], token_bytes.get())) for batch in batches)
+
+        use_small_batches(rows.sparkSession)
+        return rows.mapInArrow(run, StructType([*rows.schema]).add("text", StringType()))
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The same as ``decode(encode(docs))``, with one Python worker per task instead of two."""
+        encoder, token_bytes = self._encoder, self._token_bytes
+
+        def both(batch: TextBatch) -> list[pa.Array]:
+            ids = encoder.get().encode(batch)
+            return [ids, _decode(ids, token_bytes.get())]
+
+        return map_texts(texts(docs), both, "ids array<int>, text string")
 
 
 class FragmentEncoder:
@@ -90,12 +104,10 @@ def _bytes_by_id(definition: Definition) -> list[bytes]:
     return [known.get(number, b"") for number in range(max(known) + 1)]
 
 
-def _decode(batches: Iterable[pa.RecordBatch], token_bytes: PerWorker) -> Iterator[pa.RecordBatch]:
-    spelling = token_bytes.get()
-    for batch in batches:
-        ids, lengths = from_lists(batch["ids"])
-        known = (ids >= 0) & (ids < len(spelling))
-        counts = sums_between(known, np.concatenate([[0], np.cumsum(lengths)]))
-        pieces = to_lists(spelling.take(ids[known].astype(np.int32)), counts)
-        joined = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary())).to_pylist()
-        yield batch.append_column("text", pa.array([raw.decode(errors="replace") for raw in joined], pa.string()))
+def _decode(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids, lengths = from_lists(lists)
+    known = (ids >= 0) & (ids < len(token_bytes))
+    counts = sums_between(known, np.concatenate([[0], np.cumsum(lengths)]))
+    pieces = to_lists(token_bytes.take(ids[known].astype(np.int32)), counts)
+    joined = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary())).to_pylist()
+    return pa.array([raw.decode(errors="replace") for raw in joined], pa.string())

@@ -118,8 +118,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """Token ``ids``, their number and digest, and the digest of what they decode to."""
-    codec = BytePairCodec(docs.sparkSession, ENCODING_TOKENIZER)
-    return codec.decode(codec.encode(docs)).select(
+    return BytePairCodec(docs.sparkSession, ENCODING_TOKENIZER).round_trip(docs).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sightline.functions.arrow import to_numpy
-from sightline.llm.batches import SLICE_BYTES, PerWorker, TextBatch, Tokens, map_texts, sliced, sums_between
+from sightline.llm.batches import (
+    SLICE_BYTES,
+    PerWorker,
+    TextBatch,
+    Tokens,
+    map_texts,
+    sliced,
+    sums_between,
+    use_small_batches,
+)
 from sightline.llm.documents import texts
 from sightline.llm.hashing import HashTable
 from sightline.llm.tokenizer_file import Definition, PreTokenizer, fragments, pairs_inside, read_definition, spell
@@ -78,6 +87,7 @@ class PreTokenMeasure:
 
 def _frequent_lengths(rows: DataFrame, measure: PerWorker, entries: int, sample_bytes: int) -> HashTable:
     """A fixed number of tasks each nominate their most frequent pre-tokens, so what is collected is bounded."""
+    use_small_batches(rows.sparkSession)
     slices = max(1, sample_bytes // _SAMPLING_TASKS // SLICE_BYTES)
     nominate = partial(_nominate, measure=measure, entries=entries, slices=slices)
     sampled = rows.select("text").coalesce(_SAMPLING_TASKS)
