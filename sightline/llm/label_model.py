@@ -9,13 +9,15 @@ from sightline.llm.fitting import minimize, sigmoid
 
 # Before any data, a voter that fires alone is taken to be right this often, with the weight of one document.
 _PRIOR_ACCURACY = 0.9
-_CORRELATION_PENALTY = 1.0
+_CORRELATION_PENALTY = 2.0
+_UNLABELLED_WEIGHT = 5000
+_UNLABELLED_PER_LABEL = 0.25
 _RATE_PENALTY = 0.002
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Under label y, voter j fires with log odds ``rates[y, j]`` plus ``correlations[y, i, j]`` per earlier voter i that fired.
+    """Under label y, voter j fires with log odds ``rates[y, j]`` plus ``correlations[i, j]`` per earlier one that fired.
 
     Correlations are lasso-penalised, so only pairs that depend on each other beyond what the label
     explains get one. Two voters that echo each other then count about as one. ``prior`` is the log odds of
@@ -31,12 +33,12 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> Self:
         """Maximise the likelihood of rows of ``votes`` that were seen ``counts`` times, with ``labels`` 0, 1 or NaN.
 
-        Where there are labelled rows, the unlabelled ones together weigh at most as much as they do, so
-        that a larger corpus sharpens the estimates and doesn't drown the labels.
+        The unlabelled rows together have a bounded weight. So a larger corpus makes the shares of their
+        patterns more exact, but drowns neither the labels nor the lasso.
         """
         voters, unlabelled = votes.shape[1], np.isnan(labels)
-        share = counts[~unlabelled].sum() / max(counts[unlabelled].sum(), 1)
-        weights = np.where(unlabelled, min(share, 1) or 1, 1) * counts
+        bound = min(_UNLABELLED_WEIGHT, _UNLABELLED_PER_LABEL * counts[~unlabelled].sum() or np.inf)
+        weights = counts / np.where(unlabelled, max(counts[unlabelled].sum() / bound, 1), 1)
         # The prior: each voter once on its own, and a silence that is as heavy as all of them and is clean.
         alone = np.eye(voters)
         votes = np.vstack([votes, alone, alone, np.zeros(voters)])
@@ -47,7 +49,7 @@ class LabelModel:
 
         def unpack(point: np.ndarray) -> Self:
             rates, correlations = np.split(point[1:], [2 * voters])
-            return cls(point[0], rates.reshape(2, voters), correlations.reshape(2, voters, voters))
+            return cls(point[0], rates.reshape(2, voters), correlations.reshape(voters, voters))
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             model = unpack(point)
@@ -58,15 +60,15 @@ class LabelModel:
             gradient = [
                 [weights.sum() * sigmoid(model.prior) - belief[1].sum()],
                 (errors.sum(axis=1) + _RATE_PENALTY * model.rates).ravel(),
-                (votes.T @ errors * earlier).ravel(),
+                (votes.T @ errors.sum(axis=0) * earlier).ravel(),
             ]
             return _RATE_PENALTY / 2 * np.sum(model.rates**2) - weights @ likelihood, np.concatenate(gradient)
 
-        # The search starts from the belief that any vote means label 1.
-        guess = np.where(np.isnan(labels), votes.any(axis=1), labels)
+        # The search starts from the belief that each vote halves the doubt about label 1.
+        guess = np.where(np.isnan(labels), 1 - 0.5 ** votes.sum(axis=1), labels)
         mass = weights * np.array([1 - guess, guess])
         rates = np.log(mass @ votes / (mass @ (1 - votes) + 1))
-        start = np.concatenate([np.diff(np.log(mass.sum(axis=1) + 1)), rates.ravel(), np.zeros(2 * voters**2)])
+        start = np.concatenate([np.diff(np.log(mass.sum(axis=1) + 1)), rates.ravel(), np.zeros(voters**2)])
         best = unpack(minimize(objective, start, _CORRELATION_PENALTY * (np.arange(len(start)) > 2 * voters)))
         accuracies = weights * best.posterior(votes) @ votes / (weights @ votes)
         return cls(best.prior, best.rates, best.correlations, accuracies)
