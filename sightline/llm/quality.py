@@ -58,7 +58,8 @@ def text_statistics(rows: DataFrame, *carried: str) -> DataFrame:
         "word_count": words,
         "characters_per_word": _ratio(characters, words),
         "words_per_line": _ratio(words, lines),
-        "distinct_word_share": _ratio(F.size(F.array_distinct("words")), words),
+        # Unlike the plain share of distinct words, the ratio of the logarithms hardly falls with length.
+        "word_variety": _ratio(F.log2(F.size(F.array_distinct("words")) + 1), F.log2(words + 1)),
         "echoed_word_share": _ratio(F.size(echoes), words),
         "distinct_line_share": _ratio(F.size(F.array_distinct("lines")), lines),
         "finished_line_share": _ratio(F.size(F.filter("lines", lambda line: F.right(line, F.lit(1)).isin(*'.!?"。'))), lines),
