@@ -12,6 +12,7 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 
 # The score of a tag that must not be given, as for the padding after a short sequence.
 _RULED_OUT = -60.0
+_MIN_FEATURE_COUNT = 6
 
 
 @dataclass(frozen=True)
@@ -31,25 +32,28 @@ class ChainCrf:
         ``features`` has a third axis with each token's feature numbers, which are below ``width``.
         """
         real, gold = tags >= 0, np.maximum(tags, OUTSIDE)
-        seen, places = np.unique(features[real], return_inverse=True)
-        places = places.reshape(-1, features.shape[2]).T.copy()
+        # Rare features get no weight of their own. They all point to one past the end, which stays zero.
+        seen = np.flatnonzero(np.bincount(features[real].ravel(), minlength=width) >= _MIN_FEATURE_COUNT)
+        place_of = np.full(width, len(seen))
+        place_of[seen] = np.arange(len(seen))
+        places = place_of[features[real]].T.copy()
         framed = np.pad(gold, ((0, 0), (1, 1)))
         gold_steps = np.bincount((3 * framed[:, :-1] + framed[:, 1:]).ravel(), minlength=9)
         gold_tags = gold[real] == np.array([[BEGIN], [INSIDE]])
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            scores = np.array([weights[places].sum(axis=0) for weights in point[9:].reshape(2, -1)])
+            scores = np.array([np.append(half, 0).take(places).sum(axis=0) for half in np.split(point[9:], 2)])
             emissions = np.full((2, *tags.shape), _RULED_OUT)
             emissions[:, real] = scores
             log_partition, tag_beliefs, step_beliefs = forward_backward(emissions, point[:9].reshape(3, 3))
             loss = log_partition - scores[gold_tags].sum() - point[:9] @ gold_steps + l2 / 2 * point @ point
             errors = tag_beliefs[:, real] - gold_tags
-            by_feature = (sum(np.bincount(column, error, len(seen)) for column in places) for error in errors)
+            by_feature = (sum(np.bincount(column, error, len(seen) + 1) for column in places)[:-1] for error in errors)
             return loss, np.concatenate([step_beliefs.ravel() - gold_steps, *by_feature]) + l2 * point
 
         best = minimize(objective, np.zeros(9 + 2 * len(seen)), steps=steps)
         weights = np.zeros((2, width), np.float32)
-        weights[:, seen] = best[9:].reshape(2, -1)
+        weights[:, seen] = np.split(best[9:], 2)
         return cls(weights, best[:9].reshape(3, 3))
 
     def spans(self, emissions: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
