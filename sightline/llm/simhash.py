@@ -100,9 +100,7 @@ def _verdicts(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
 
 
 def _cells(bands: int, per_band: int) -> Column:
-    """The cells of a fingerprint, one per band. With no more cells than bands, one cell for all is less work."""
-    if per_band <= bands:
-        return F.array(F.lit(0).cast("bigint"))
+    """The cells of a fingerprint, one per band."""
     cells = []
     for band, (low, high) in enumerate(pairwise(64 * edge // bands for edge in range(bands + 1))):
         bits = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
