@@ -14,9 +14,9 @@ from sightline.workspace import stage
 
 log = logging.getLogger(__name__)
 
-# Only this many keys are salted, which bounds the broadcast list of them. Any other key holds
-# less than one row in ten thousand and is joined as it is.
-MAX_SALTED_KEYS = 10_000
+# At most this many hot keys are listed, which bounds their broadcast. If there are more, all keys
+# that aren't listed get as many salts as the last one that is.
+MAX_LISTED_KEYS = 10_000
 _SAMPLED_ROWS_PER_SALT = 100
 
 
@@ -57,14 +57,14 @@ def join_lookup(
     equals = "<=>" if null_safe else "="
     if can_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, equals)
-    hot_keys = _hot_keys(rows if keys_like is None else keys_like, keys)
+    hot_keys, other_salts = _hot_keys(rows if keys_like is None else keys_like, keys)
     if hot_keys is None:
         return _join(rows, lookup.hint("merge"), keys, how, equals)
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:
         return _join(table, F.broadcast(hot_keys), keys, "left", "<=>").withColumn("_salt", salt).drop("_salts")
 
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce("_salts", F.lit(other_salts))
     row_id = next((name for name in rows.columns if name not in keys), keys[0])
     dealt = salted(rows, bucket(quoted(row_id), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -117,16 +117,19 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys with more rows than one task should get, if any, and the number of salts for each."""
+def _hot_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame | None, int]:
+    """The keys with more rows than one task should get, if any, with the salts for each; and the salts for the rest."""
     rows_per_salt = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
     counts = rows.select(*keys).sample(fraction, SEED).groupBy(*keys).count()
     salts = F.ceil(F.col("count") / (fraction * rows_per_salt)).cast("int")
     frequent = counts.select(*keys, salts.alias("_salts")).where("_salts > 1")
     # Collecting fixes the list, so that both sides of the join and all retried tasks salt alike.
-    hottest = frequent.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS).toArrow()
-    return rows.sparkSession.createDataFrame(hottest, frequent.schema) if hottest.num_rows else None
+    hottest = frequent.orderBy(F.desc("_salts")).limit(MAX_LISTED_KEYS).toArrow()
+    if not hottest.num_rows:
+        return None, 1
+    other_salts = hottest["_salts"][-1].as_py() if hottest.num_rows == MAX_LISTED_KEYS else 1
+    return rows.sparkSession.createDataFrame(hottest, frequent.schema), other_salts
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, equals: str = "=") -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightline.limits import BROADCAST_BYTES, fits
+from sightline.operators import joins
 from sightline.operators.joins import Link, join_lookup, snowflake_join
 from sightline.operators.ordering import first_per_key, number_rows
 from sightline.operators.quantiles import QUARTILES, exact_quantiles, value_counts
@@ -54,6 +55,13 @@ def test_hot_and_null_keys_are_spread_over_tasks(skewed, small_limits):
     assert max(placed.values()) < 600
 
 
+def test_hot_keys_beyond_the_listed_ones_are_salted_too(skewed, small_limits, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 1)
+    joined = join_lookup(*skewed, "key")
+    assert max(Counter(rows_of(joined.select("key", F.spark_partition_id()))).values()) < 600
+    assert_same_table(joined, skewed[0].join(skewed[1], "key", "left").select(joined.columns))
+
+
 def test_snowflake_suffixes_clashes_and_skips_links_without_their_key(spark, caplog):
     visits = spark.createDataFrame([(1, 10, 5), (2, None, 6)], "id int, user_id int, town int")
     tables = {
