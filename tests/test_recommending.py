@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sightline.functions import top_scores
 from sightline.functions.numbers import TOLERANCE
+from sightline.operators import recommending
 from sightline.operators.recommending import Recommender, collaborative_lists
 from sightline.operators.requests import answer, as_display_lines, check_requests
 from sightline.operators.scoring import Factors, repaired_entries, score_pairs, sweep_alpha
@@ -85,30 +85,26 @@ def test_scores_that_are_not_numbers_are_never_recommended(spark):
 
 
 @pytest.mark.parametrize("taste", [0.02, 0.3, 3.0])
-def test_the_shortlist_keeps_its_share_of_exact_picks(monkeypatch, taste):
+def test_shortlists_keep_their_share_of_exact_picks_in_any_layout(spark, monkeypatch, taste):
+    monkeypatch.setattr(recommending, "SHORTLIST_SAMPLE", 500)
     random = np.random.default_rng(2)
-    vectors = {"factors": list(random.normal(0.5, 0.3, (3000, 8))), "content_score": random.uniform(1, 5, 3000)}
-    catalog = top_scores.as_catalog(pa.table({"attraction_id": range(3000), **vectors}))
-    users = [None if number % 50 == 49 else random.normal(0.5, taste, 8) for number in range(400)]
-    seen = [range(2, 3000)] + [[] if user is None else random.choice(3000, 40) for user in users[1:]]
-    asked = {"user_id": range(400), "alpha": [0.7] * 400, "top_n": [5] * 400}
-    requests = pa.record_batch({**asked, "factors": users, "seen": [list(ids) for ids in seen]})
-
-    def picks(batches):
-        return set(rows_of(pa.Table.from_batches(batches).select(["user_id", "rank", "attraction_id"])))
-
-    exact = picks(top_scores.best_attractions(requests, catalog, 0.0))
-    scored = []
-
-    def count_scores(rows, part, score=top_scores._scores):
-        scored.append(len(rows) * len(part.ids))
-        return score(rows, part)
-
-    monkeypatch.setattr(top_scores, "_scores", count_scores)
-    approximate = picks(top_scores.best_from_shortlist(requests, catalog, 0.0, 0.9))
+    vectors, scores = random.normal(0.5, 0.3, (3000, 8)), random.uniform(1, 5, 3000)
+    users = table(spark, user_id=range(1500), factors=random.normal(0.5, taste, (1500, 8)))
+    history = [(0, seen) for seen in range(2, 3000)]
+    history += [(user, seen) for user in range(1, 1510) for seen in random.choice(3000, 4).tolist()]
+    model = Factors(users, table(spark, attraction_id=range(3000), factors=vectors))
+    recommender = Recommender(model, table(spark, attraction_id=range(3000), content_score=scores), pairs(spark, history))
+
+    def picks(asking, exact_share):
+        lists = recommender.for_users(asking.toDF("user_id"), exact_share=exact_share)
+        return set(rows_of(lists["user_id", "rank", "attraction_id"]))
+
+    exact, approximate = picks(spark.range(1520), 1.0), picks(spark.range(1520), 0.9)
     assert {pick[:2] for pick in approximate} == {pick[:2] for pick in exact}
-    assert len(approximate & exact) >= 0.9 * len(exact)
-    assert taste > 1 or sum(scored) < 0.6 * 400 * 3000
+    assert len({pick[::2] for pick in approximate} & {pick[::2] for pick in exact}) >= 0.9 * len(exact)
+    assert all(0 < user < 1500 for user, *_ in exact - approximate)
+    assert picks(spark.range(0, 1520, 50, numPartitions=1), 0.9) == {pick for pick in approximate if pick[0] % 50 == 0}
+    assert taste > 1 or recommender._learn_shortlists(5, 0.7, 0.95).members(vectors, scores, 0.7).mean() < 0.1
 
 
 def test_invalid_and_unanswerable_requests_are_accounted_for(spark, factors, content):
