@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from sightline.jobs import clean, end_to_end, explore, follow, load, preprocess, recommend, train
+from sightline.jobs import clean, end_to_end, explore, follow, legacy, load, preprocess, recommend, refresh, train
 from sightline.operators.recommending import DEFAULT_TOP_N
 from sightline.operators.scoring import DEFAULT_ALPHA
 from sightline.session import build_session
@@ -23,6 +23,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job(build_session(), **options)
 
 
+class _NamedPaths(argparse.Action):
+    """Gathers arguments such as ``cities=City.xlsx`` into a mapping."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if not all("=" in value for value in values):
+            parser.error("Give each workbook file or folder as TABLE=PATH.")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sightline", description="Visit analytics and recommendations on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -39,8 +48,17 @@ def _parser() -> argparse.ArgumentParser:
     command("load-uploads", load.load_upload_folder, "upload_folder", "output_folder")
     command("clean", clean.clean_tables, "input_folder", "output_folder")
     command("clean-workbooks", clean.clean_workbook_folder, "upload_folder", "lookup_folder", "output_folder")
+    from_sheets = (
+        command("load-lookups", load.load_lookup_files, "output_folder"),
+        command("clean-sheets", clean.clean_workbook_files, "output_folder"),
+        command("refresh-lookups", refresh.refresh_from_files, "store_folder", "output_folder"),
+    )
+    for reading in from_sheets:
+        reading.add_argument("workbook_paths", nargs="+", action=_NamedPaths, metavar="TABLE=PATH")
+    command("import-master", legacy.import_master, "export_csv", "output_folder")
     command("quarantine", clean.quarantine_rejected, "input_folder", "output_folder")
     command("preprocess", preprocess.preprocess_master, "master_csv", "output_folder")
+    command("preprocess-batch", preprocess.preprocess_batch, "state_folder", "batch_csv", "output_folder")
     command("explore", explore.explore_master, "processed_csv", "output_folder")
     command("train", train.train_models, "master_csv", "bundle_folder")
     command("factorize", train.train_factors, "master_csv", "pass_folder")

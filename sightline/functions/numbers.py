@@ -25,6 +25,16 @@ def exact_mean(rating: Column) -> Column:
     return F.avg(rating.cast("decimal(24,16)")).cast("double")
 
 
+def exact_sum(rating: Column) -> Column:
+    """The decimal sum behind ``exact_mean``, for means that are taken in two steps."""
+    return F.sum(rating.cast("decimal(24,16)"))
+
+
+def exact_quotient(total: Column, count: Column) -> Column:
+    """A sum of ratings from ``exact_sum`` over their count. Equal means come out equal, whatever the counts."""
+    return (total.cast("decimal(32,16)") / count).cast("double")
+
+
 def share_or_zero(part: Column, whole: Column) -> Column:
     """``part / whole``, with 0 for an empty whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -1,20 +1,27 @@
 """The loading jobs: what is kept in workbooks becomes Parquet tables."""
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.operators.ordering import number_rows
 from sightline.session import concurrently
-from sightline.sources import files, workbooks
-from sightline.sources.schemas import INPUTS
+from sightline.sources import files, lookup_sheets, workbooks
+from sightline.sources.schemas import INPUTS, LOOKUPS
 from sightline.sources.tables import conform
-from sightline.workspace import stage
+from sightline.workspace import scratch_folder, scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
 RAW_TRANSACTIONS = "raw_transactions"
 QUARANTINED_FILES = "quarantined_files"
+LOOKUP_SHEETS = "lookup_sheets"
+EDITION = "lookups"
+QUARANTINED_LOOKUP_FILES = "quarantined_lookup_files"
+QUARANTINED_LOOKUP_ROWS = "quarantined_lookup_rows"
 
 
 def load_upload_folder(spark: SparkSession, upload_folder: str, output_folder: str) -> DataFrame:
@@ -27,17 +34,61 @@ def load_transactions(uploads: DataFrame, output_folder: str) -> DataFrame:
 
     A file that can't be read or lacks a column goes to a quarantine table and doesn't stop the job.
     """
-    decoded = stage(workbooks.decode(uploads.select("file_name", "uploaded_at", "content")), "decoded")
-    transactions, skipped = concurrently(
-        uploads.sparkSession,
-        lambda: files.write_table(workbooks.sheet_rows(decoded), output_folder, RAW_TRANSACTIONS),
-        lambda: files.write_table(workbooks.skipped_files(decoded), output_folder, QUARANTINED_FILES).count(),
-    )
-    if skipped:
-        log.warning("Skipped %d workbooks; they are listed in %s/%s.", skipped, output_folder, QUARANTINED_FILES)
+    with scratch_scope(uploads.sparkSession):
+        decoded = stage(workbooks.decode(uploads.select("file_name", "uploaded_at", "content")), "decoded")
+        transactions, _ = concurrently(
+            uploads.sparkSession,
+            lambda: files.write_table(workbooks.sheet_rows(decoded), output_folder, RAW_TRANSACTIONS),
+            lambda: _list_skipped(workbooks.skipped_files(decoded), output_folder, QUARANTINED_FILES),
+        )
     return transactions
 
 
+def load_lookup_files(spark: SparkSession, workbook_paths: Mapping[str, str], output_folder: str) -> DataFrame:
+    """Write the lookups as typed tables, from a workbook file or folder for each, and list the files that are skipped."""
+    files.require_paths(spark, workbook_paths)
+    return load_lookups(lookup_sheets.read_uploads(spark, workbook_paths), output_folder)
+
+
+def load_lookups(uploads: DataFrame, output_folder: str) -> DataFrame:
+    """Write each lookup's sheet rows under its own column names, with file, upload time and row, and return them all.
+
+    Repeated ids and rows stay. A file that can't be read, lacks a column or is for no known lookup is
+    listed and doesn't stop the job.
+    """
+    spark, folder = uploads.sparkSession, scratch_folder(uploads.sparkSession, "lookups")
+    with scratch_scope(spark):
+        decoded = stage(lookup_sheets.decode(uploads), "decoded")
+        rows, _ = concurrently(
+            spark,
+            lambda: files.write_table(lookup_sheets.sheet_rows(decoded), folder, "sheet_rows"),
+            lambda: _list_skipped(workbooks.skipped_files(decoded, "table_name"), output_folder, QUARANTINED_LOOKUP_FILES),
+        )
+    tables = {name: lookup_sheets.one_lookup(rows, name, *workbooks.UPLOAD_ORDER) for name in LOOKUPS}
+    sheets_folder = f"{output_folder}/{LOOKUP_SHEETS}"
+    concurrently(spark, *(partial(files.write_table, table, sheets_folder, f"{name}.parquet") for name, table in tables.items()))
+    return rows
+
+
+def load_edition(uploads: DataFrame, output_folder: str) -> dict[str, DataFrame]:
+    """Write and return the eight lookups with one row per id, its first in upload order, as a data folder has them.
+
+    Rows without an id or with a repeated one go to a quarantine table.
+    """
+    spark, folder = uploads.sparkSession, f"{output_folder}/{EDITION}"
+    with scratch_scope(spark):
+        decoded = stage(lookup_sheets.decode(uploads), "decoded")
+        rows = stage(lookup_sheets.with_problem(stage(lookup_sheets.sheet_rows(decoded), "sheet_rows")), "checked_rows")
+        tables = {name: lookup_sheets.one_lookup(rows.where(F.isnull("problem")), name) for name in LOOKUPS}
+        *written, _, _ = concurrently(
+            spark,
+            *(partial(files.write_table, table, folder, f"{name}.parquet") for name, table in tables.items()),
+            lambda: files.write_table(rows.where(F.isnotnull("problem")), output_folder, QUARANTINED_LOOKUP_ROWS),
+            lambda: _list_skipped(workbooks.skipped_files(decoded, "table_name"), output_folder, QUARANTINED_LOOKUP_FILES),
+        )
+    return dict(zip(tables, written))
+
+
 def load_sheets(spark: SparkSession, table: str, workbook_path: str, data_folder: str) -> DataFrame:
     """Read a workbook, or a folder of them, as the input ``table`` and write it to the data folder.
 
@@ -52,3 +103,8 @@ def load_sheets(spark: SparkSession, table: str, workbook_path: str, data_folder
     if "source_row" in declared and "source_row" not in rows.columns:
         rows = number_rows(rows, "source_row", ["file_name", "sheet_row"])
     return files.write_table(conform(rows.drop("file_name", "sheet_row"), table), data_folder, f"{table}.parquet")
+
+
+def _list_skipped(skipped: DataFrame, output_folder: str, name: str) -> None:
+    if count := files.write_table(skipped, output_folder, name).count():
+        log.warning("Skipped %d workbooks; they are listed in %s/%s.", count, output_folder, name)

@@ -1,25 +1,29 @@
-"""The preprocessing job: from the cleaned master's CSV to the processed master's."""
+"""The preprocessing jobs: from the cleaned master's CSV to the processed master's, at first or batch by batch."""
 
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.jobs.reports import publish
-from sightline.operators.cleaning import drop_missing_keys
-from sightline.operators.preprocessing import preprocess
+from sightline.models.preprocessor import KNOWN_FLAGS, Preprocessor
+from sightline.operators.cleaning import KEY_FIELDS, all_present
 from sightline.session import concurrently
+from sightline.sources import files
 from sightline.sources.csv_files import read_csv, write_csv
 from sightline.sources.schemas import CLEANED_MASTER
 from sightline.sources.tables import require_columns
-from sightline.workspace import stage
+from sightline.workspace import scratch_scope, stage
 
 PROCESSED = "processed_master"
+STATE = "preprocessing_state"
+UNSEEN_LABELS = "unseen_labels"
 
 
 @dataclass(frozen=True)
 class PreprocessingResult:
-    """The processed rows, the ``path`` of their CSV files, and a ``report`` of the shapes."""
+    """The processed rows, the ``path`` of their CSV files, and a ``report``."""
 
     processed: DataFrame
     path: str
@@ -27,16 +31,48 @@ class PreprocessingResult:
 
 
 def preprocess_master(spark: SparkSession, master_csv: str, output_folder: str) -> PreprocessingResult:
-    """Fill, enrich, code and scale the cleaned master, and write the result as CSV."""
-    loaded = read_csv(spark, master_csv, CLEANED_MASTER)
-    require_columns(loaded, "The cleaned master", ("user_id", "attraction_id", "rating", "visit_year"))
-    master = stage(loaded, "master")
-    processed = preprocess(master)
-    path, loaded_rows, saved_rows = concurrently(
-        spark, lambda: write_csv(processed, output_folder, PROCESSED), master.count, drop_missing_keys(master).count
-    )
+    """Fill, enrich, code and scale the cleaned master. Writes the result as CSV, and the state that was learned."""
+    sizes = Observation()
+    counts = F.count("*").alias("loaded"), F.count_if(all_present(KEY_FIELDS)).alias("saved")
+    master = stage(_read_master(spark, master_csv).observe(sizes, *counts), "master")
+    processed = learn_state(master, f"{output_folder}/{STATE}").apply(master).drop(*KNOWN_FLAGS)
+    path = write_csv(processed, output_folder, PROCESSED)
     shapes = {
-        "loaded": {"rows": loaded_rows, "columns": len(master.columns)},
-        "saved": {"rows": saved_rows, "columns": len(processed.columns)},
+        "loaded": {"rows": sizes.get["loaded"], "columns": len(master.columns)},
+        "saved": {"rows": sizes.get["saved"], "columns": len(processed.columns)},
     }
     return PreprocessingResult(processed, path, publish(spark, output_folder, "preprocessing_report", shapes))
+
+
+def preprocess_batch(spark: SparkSession, state_folder: str, batch_csv: str, output_folder: str) -> PreprocessingResult:
+    """Process further cleaned master rows from a saved state, learning nothing from them."""
+    return apply_state(state_folder, stage(_read_master(spark, batch_csv), "batch"), output_folder)
+
+
+def learn_state(master: DataFrame, state_folder: str) -> Preprocessor:
+    """Learn from staged master rows, save the state in place of an earlier one, and return it as it was saved."""
+    with scratch_scope(master.sparkSession):
+        Preprocessor.fit(master).save(state_folder)
+    return Preprocessor.load(master.sparkSession, state_folder)
+
+
+def apply_state(state_folder: str, batch: DataFrame, output_folder: str) -> PreprocessingResult:
+    """Write staged master rows as the saved state processes them, and the labels that it has no code for."""
+    spark = batch.sparkSession
+    state = Preprocessor.load(spark, state_folder)
+    processed = state.apply(batch)
+    with scratch_scope(spark):
+        path, unseen = concurrently(
+            spark,
+            lambda: write_csv(processed, output_folder, PROCESSED),
+            lambda: files.write_table(state.unseen_labels(batch), output_folder, UNSEEN_LABELS),
+        )
+    totals = sorted(unseen.groupBy("column_name").agg(F.count("*"), F.sum("visits")).collect())
+    report = {UNSEEN_LABELS: {column: {"labels": labels, "visits": visits} for column, labels, visits in totals}}
+    return PreprocessingResult(processed, path, publish(spark, output_folder, "preprocessing_report", report))
+
+
+def _read_master(spark: SparkSession, master_csv: str) -> DataFrame:
+    master = read_csv(spark, master_csv, CLEANED_MASTER)
+    require_columns(master, "The cleaned master", (*KEY_FIELDS, "visit_year"))
+    return master

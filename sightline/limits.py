@@ -27,6 +27,7 @@ MODEL_BYTES = Limit("spark.sightline.modelBytes", 256 << 20)
 SINGLE_TASK_BYTES = Limit("spark.sightline.singleTaskBytes", 1 << 20)
 HOT_KEY_ROWS = Limit("spark.sightline.hotKeyRows", 500_000)
 BLOCK_ROWS = Limit("spark.sightline.blockRows", 200_000)
+STORED_FILE_ROWS = Limit("spark.sightline.storedFileRows", 2_000_000)
 
 # A stored table that would fit the broadcast limit at this many times its size isn't worth measuring.
 _DECODING_MARGIN = 100

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sightline.functions.columns import numeric_columns, quoted, text_columns
 from sightline.operators.aggregates import per_attraction, per_user
-from sightline.operators.cleaning import drop_missing_keys
 from sightline.operators.joins import join_lookup
 from sightline.operators.ordering import number_rows
 from sightline.operators.profiling import missing_counts
@@ -28,26 +27,10 @@ CATEGORIES = ("visit_mode", "continent_name", "country_name", "region_name", "at
 ALWAYS_PRESENT = ("source_row", "transaction_id", "user_id", "visit_year", "visit_month", "attraction_id", "rating")
 
 
-def preprocess(master: DataFrame) -> DataFrame:
-    """The visits that have a user and an attraction, ready for analysis.
-
-    Gaps are filled, user and attraction figures are attached, categories become codes, and the
-    rating and the attached figures become z-scores. ``master`` is read several times, so stage it.
-    """
-    visits = drop_missing_keys(master)
-
-    def filled_and_coded() -> DataFrame:
-        filled = fill_gaps(visits, fill_values(visits))
-        return apply_codes(filled, stage(category_codes(filled), "category_codes"))
-
-    def figures_and_moments() -> tuple[DataFrame, DataFrame, dict[str, tuple[float, float]]]:
-        users, attractions, moments = visit_figures(visits)
-        return users, attractions, {name: (mean, scale) for name, mean, scale in moments.collect()}
-
-    coded, (users, attractions, moments) = concurrently(master.sparkSession, filled_and_coded, figures_and_moments)
-    enriched = join_lookup(coded, users, "user_id", keys_like=visits)
-    enriched = join_lookup(enriched, attractions, "attraction_id", keys_like=visits)
-    return standard_scale(enriched, ["rating", *users.columns[1:], *attractions.columns[1:]], moments)
+def column_medians(rows: DataFrame) -> dict[str, float]:
+    """The exact median of each numeric column that may have gaps, unless it has no value at all."""
+    fillable = numeric_columns(rows, exclude=ALWAYS_PRESENT)
+    return dict(_medians(rows, fillable).select("column_name", "fill_number").collect()) if fillable else {}
 
 
 def fill_values(rows: DataFrame) -> DataFrame:
@@ -62,16 +45,14 @@ def fill_values(rows: DataFrame) -> DataFrame:
     )
     gapped = [gap.column_name for gap in gaps.collect() if gap.column_name in numeric]
     if gapped:
-        counts = value_counts(_stacked(rows, gapped, "double"), "value", ["column_name"])
-        gaps = gaps.join(exact_quantiles(counts, {"fill_number": 0.5}, ["column_name"]), "column_name", "left")
+        gaps = gaps.join(_medians(rows, gapped), "column_name", "left")
     else:
         gaps = gaps.withColumn("fill_number", F.lit(None).cast("double"))
     return gaps.withColumn("fill_text", F.when(F.col("column_name").isin(text), UNKNOWN))
 
 
-def fill_gaps(rows: DataFrame, fills: DataFrame) -> DataFrame:
-    """Apply ``fill_values``. Numeric categories become text, and other fillable numbers doubles."""
-    medians = {fill.column_name: fill.fill_number for fill in fills.collect()}
+def fill_gaps(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:
+    """Fill text with 'unknown' and numbers with their median. Numeric categories become text, and the rest doubles."""
     filled = {name: F.coalesce(quoted(name), F.lit(UNKNOWN)) for name in text_columns(rows)}
     for name in numeric_columns(rows, exclude=ALWAYS_PRESENT):
         median = medians.get(name)
@@ -85,10 +66,14 @@ def fill_gaps(rows: DataFrame, fills: DataFrame) -> DataFrame:
 
 def category_codes(rows: DataFrame) -> DataFrame:
     """Each category's labels, coded from 0 in the order of their text, so that '10' precedes '2'."""
+    numbered = number_rows(label_counts(rows), "code", ["label"], ["column_name"])
+    return numbered.selectExpr("column_name", "label", "CAST(code AS int) AS code", "visits")
+
+
+def label_counts(rows: DataFrame) -> DataFrame:
+    """A staged table of the ``visits`` of each category's labels."""
     counts = value_counts(_stacked(rows, _categories_in(rows), "string"), "value", ["column_name"])
-    return number_rows(counts, "code", ["value"], ["column_name"]).selectExpr(
-        "column_name", "value AS label", "CAST(code AS int) AS code", "count AS visits"
-    )
+    return counts.selectExpr("column_name", "value AS label", "count AS visits")
 
 
 def apply_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
@@ -136,20 +121,25 @@ def weighted_moments(values: DataFrame) -> DataFrame:
 
 
 def standard_scale(rows: DataFrame, columns: Sequence[str], moments: Mapping[str, tuple[float, float]]) -> DataFrame:
-    """Turn columns into z-scores under their (mean, scale). A column without moments keeps its values."""
+    """Turn columns into z-scores under their (mean, scale). A column without moments becomes null."""
     scaled = {}
     for name in columns:
-        mean, scale = moments.get(name, (0.0, 1.0))
-        scaled[name] = (F.col(quoted(name)) - mean) / scale
+        mean, scale = moments.get(name, (None, None))
+        scaled[name] = (F.col(quoted(name)).cast("double") - mean) / scale
     return rows.withColumns(scaled)
 
 
+def _medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    counts = value_counts(_stacked(rows, columns, "double"), "value", ["column_name"])
+    return exact_quantiles(counts, {"fill_number": 0.5}, ["column_name"])
+
+
 def _categories_in(rows: DataFrame) -> list[str]:
     return [name for name in CATEGORIES if name in rows.columns]
 
 
 def _stacked(rows: DataFrame, columns: Sequence[str], data_type: str, weight: str = "1") -> DataFrame:
-    """The columns one below the other, as ``weight``, ``column_name`` and ``value``."""
-    values = (f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}" for name in columns)
+    """The columns one below the other, as ``weight``, ``column_name`` and ``value``; nulls if there are none."""
+    values = [f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}" for name in columns] or [f"{data_type}(NULL)"]
     stacked = rows.selectExpr(f"{weight} AS _weight", *values).unpivot("_weight", None, "column_name", "value")
     return stacked.withColumnRenamed("_weight", "weight")

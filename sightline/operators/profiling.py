@@ -10,6 +10,7 @@ from sightline.operators.ordering import top_ranked
 from sightline.operators.quantiles import QUARTILES, exact_quantiles, value_counts
 from sightline.operators.splits import is_test_row
 from sightline.sources.csv_files import markers_to_nulls
+from sightline.workspace import stage
 
 
 def summarize(master: DataFrame) -> DataFrame:
@@ -38,8 +39,12 @@ def estimate_reach(visits: DataFrame, by: str, precision_bits: int = 14) -> Data
 
 def missing_counts(table: DataFrame) -> DataFrame:
     """The number of nulls in each column, from one pass."""
-    counts = table.selectExpr(*(f"count(*) - count({quoted(name)}) AS {quoted(name)}" for name in table.columns))
-    return counts.unpivot([], None, "column_name", "missing")
+    return table.select(*missing_per_column(table)).unpivot([], None, "column_name", "missing")
+
+
+def missing_per_column(table: DataFrame) -> list[Column]:
+    """For each column, an aggregate of its name that counts its nulls."""
+    return [F.expr(f"count(*) - count({quoted(name)}) AS {quoted(name)}") for name in table.columns]
 
 
 def most_missing(table: DataFrame, n: int = 10) -> DataFrame:
@@ -49,7 +54,24 @@ def most_missing(table: DataFrame, n: int = 10) -> DataFrame:
 
 def describe_column(rows: DataFrame, column: str) -> DataFrame:
     """One row: count, mean, sample deviation, extremes and exact quartiles."""
-    counts = value_counts(rows, column)
+    return _describe_counts(value_counts(rows, column), column)
+
+
+def summary_and_ratings(master: DataFrame) -> tuple[dict[str, int], dict[str, float]]:
+    """The figures of ``summarize``, and those of ``describe_column`` for the rating, from one pass over the master."""
+    facets = "stack(3, 'user', user_id, double(NULL), 'attraction', attraction_id, NULL, 'rating', NULL, rating)"
+    counts = stage(master.selectExpr(f"{facets} AS (facet, id, value)").groupBy("facet", "id", "value").count(), "counts")
+    summary = counts.selectExpr(
+        "coalesce(sum(count) FILTER (WHERE facet = 'user'), 0) AS visits",
+        f"{len(master.columns)} AS column_count",
+        "count(id) FILTER (WHERE facet = 'user') AS distinct_users",
+        "count(id) FILTER (WHERE facet = 'attraction') AS distinct_attractions",
+    )
+    ratings = stage(counts.select("value", "count").na.drop(), "rating_counts")
+    return summary.first().asDict(), _describe_counts(ratings, "rating").first().asDict()
+
+
+def _describe_counts(counts: DataFrame, column: str) -> DataFrame:
     statistics = [figure.alias(name) for name, figure in sample_statistics(counts).items()]
     described = exact_quantiles(counts, QUARTILES, aggregates=statistics)
     low, high = F.col("low").alias(f"min_{column}"), F.col("high").alias(f"max_{column}")

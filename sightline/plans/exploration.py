@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sightline.functions.columns import numeric_columns, quoted
 from sightline.jobs.explore import explore_master, overview
 from sightline.jobs.preprocess import PROCESSED
+from sightline.models.preprocessor import preprocess
 from sightline.operators import aggregates, distributions
 from sightline.operators.correlation import correlations
 from sightline.operators.joins import snowflake_join
 from sightline.operators.master import VISIT_MODE, prepare_lookups
-from sightline.operators.preprocessing import preprocess
 from sightline.operators.quantiles import value_counts
 from sightline.plans import inputs
 from sightline.sources.csv_files import write_csv

@@ -20,6 +20,13 @@ def keyed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_missing_keys(valid_visits(spark, data_dir))
 
 
+def lookup_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbooks of all eight lookups."""
+    return read_table(spark, data_dir, "lookup_workbooks").unionByName(
+        read_table(spark, data_dir, "traveler_workbooks"), allowMissingColumns=True
+    )
+
+
 def master(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_master(read_tables(spark, data_dir))
 

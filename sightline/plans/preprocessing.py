@@ -1,8 +1,12 @@
 """Queries for the processed master and for what went into it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sightline.jobs.preprocess import preprocess_master
+from sightline.functions.columns import quoted
+from sightline.functions.dates import utc_year
+from sightline.jobs.preprocess import apply_state, learn_state, preprocess_master
+from sightline.models.preprocessor import KNOWN_FLAGS
 from sightline.operators import aggregates, preprocessing
 from sightline.operators.cleaning import drop_missing_keys
 from sightline.operators.master import build_master
@@ -12,6 +16,9 @@ from sightline.sources.schemas import NAMED_LOOKUPS
 from sightline.sources.tables import read_tables
 from sightline.workspace import scratch_folder, stage
 
+# Visits that arrived before this year, in UTC, are the history that preprocessing learns from.
+FIRST_NEW_YEAR = 2024
+
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's mean rating, visits, active years and distinct attractions."""
@@ -33,7 +40,7 @@ def label_code_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     # No category comes from the travelers, so the one join that may need a shuffle is left out.
     rows = drop_missing_keys(build_master(read_tables(spark, data_dir, ["visits", *NAMED_LOOKUPS])))
     categories = stage(markers_to_nulls(rows.select(*preprocessing.CATEGORIES)), "categories")
-    return preprocessing.category_codes(preprocessing.fill_gaps(categories, preprocessing.fill_values(categories)))
+    return preprocessing.category_codes(preprocessing.fill_gaps(categories, preprocessing.column_medians(categories)))
 
 
 def scaler_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +53,17 @@ def scaler_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 def processed_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preprocessing job on the master's CSV, and return the analysis table."""
     return preprocess_master(spark, inputs.master_csv(spark, data_dir), scratch_folder(spark, "processed")).processed
+
+
+def preprocess_new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and save preprocessing from the history alone, then process it and the new ``batch`` from the saved state."""
+    tables, state_folder = read_tables(spark, data_dir), scratch_folder(spark, "preprocessing")
+    tables["visits"] = tables["visits"].withColumn("is_new", utc_year(F.col("loaded_at")) >= FIRST_NEW_YEAR)
+    master = stage(markers_to_nulls(build_master(tables)), "master")
+    history, new = master.where("NOT is_new").drop("is_new"), master.where("is_new").drop("is_new")
+
+    def labelled(processed: DataFrame, batch: str) -> DataFrame:
+        return processed.select(*map(quoted, processed.drop(*KNOWN_FLAGS).columns), F.lit(batch).alias("batch"), *KNOWN_FLAGS)
+
+    learned = labelled(learn_state(history, state_folder).apply(history), "history")
+    return learned.union(labelled(apply_state(state_folder, new, scratch_folder(spark, "batch")).processed, "new"))

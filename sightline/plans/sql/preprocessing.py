@@ -91,3 +91,43 @@ GROUP BY column_name
 """
 
 PROCESSED_MASTER = f"SELECT * REPLACE ({_CODES_AND_SCORES}) FROM (SELECT *, {_ADDED_FIGURES} FROM ({_FILLED}))"
+
+_HISTORY_FILLS = ", ".join(
+    [
+        *(f"coalesce({name}, 'unknown') AS {name}" for name in TEXT_COLUMNS),
+        *(f"coalesce({name}, (SELECT median({name}::DOUBLE) FROM m WHERE old)) AS {name}" for name in _FILLED_NUMBERS),
+    ]
+)
+_HISTORY_FIGURES = ", ".join(
+    f"""CASE WHEN {name.split("_")[0]}_known THEN ({figure.replace(" OVER", " FILTER (old) OVER")})::DOUBLE
+    ELSE {"avg(rating) FILTER (old) OVER ()" if name.endswith("rating") else 1} END AS {name}"""
+    for name, figure in _FIGURES.items()
+)
+_HISTORY_CODES_AND_SCORES = ", ".join(
+    [
+        *(
+            f"""(list_position((SELECT list_sort(list_distinct(list({label}))) FROM enriched WHERE old), {label}) - 1
+            )::INTEGER AS {name}"""
+            for name, label in _LABELS.items()
+        ),
+        *(
+            f"""({name} - avg({name}) FILTER (old) OVER ()) / CASE WHEN stddev_pop({name}) FILTER (old) OVER () < 1e-12
+            THEN 1 ELSE stddev_pop({name}) FILTER (old) OVER () END AS {name}"""
+            for name in _SCALED
+        ),
+    ]
+)
+
+PROCESSED_BATCHES = f"""
+WITH m AS MATERIALIZED (
+    SELECT keyed.*, epoch(loaded_at) < epoch(TIMESTAMP '2024-01-01') AS old
+    FROM ({KEYED_MASTER}) keyed JOIN visits USING (source_row)
+), filled AS (
+    SELECT * REPLACE ({_HISTORY_FILLS}), bool_or(old) OVER (PARTITION BY user_id) AS user_known,
+        bool_or(old) OVER (PARTITION BY attraction_id) AS attraction_known
+    FROM m
+), enriched AS MATERIALIZED (SELECT *, {_HISTORY_FIGURES} FROM filled)
+SELECT * EXCLUDE (old, user_known, attraction_known) REPLACE ({_HISTORY_CODES_AND_SCORES}),
+    if(old, 'history', 'new') AS batch, user_known, attraction_known
+FROM enriched
+"""

@@ -12,3 +12,23 @@ FROM (
 )
 WHERE {RATING_NUMBER} BETWEEN 1 AND 5 AND visit_year IS NOT NULL AND visit_month IS NOT NULL
 """)
+
+# Each lookup's first row per id, from the views ``lookup_rows`` and ``lookup_uploads``.
+LOOKUP_EDITION = {
+    table: f"""
+    SELECT {columns} FROM lookup_rows JOIN lookup_uploads USING (table_name, file_name)
+    WHERE table_name = '{table}' AND id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY uploaded_at, file_name, sheet_row) = 1
+    """
+    for table, columns in {
+        "travelers": "id AS user_id, parent_id AS city_id, name AS segment, budget",
+        "attractions": "id AS attraction_id, parent_id AS attraction_city_id, type_id AS attraction_type_id,"
+        " name AS attraction_name",
+        "attraction_types": "id AS attraction_type_id, name AS attraction_type",
+        "cities": "id AS city_id, name AS city_name, parent_id AS country_id",
+        "countries": "id AS country_id, name AS country_name, parent_id AS region_id",
+        "regions": "id AS region_id, name AS region_name, parent_id AS continent_id",
+        "continents": "id AS continent_id, name AS continent_name",
+        "visit_modes": "id AS visit_mode_id, name AS visit_mode_name",
+    }.items()
+}

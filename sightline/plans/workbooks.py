@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.jobs.clean import clean_workbooks
-from sightline.jobs.load import load_transactions
+from sightline.jobs.clean import clean_all_workbooks, clean_workbooks
+from sightline.jobs.load import load_lookups, load_transactions
+from sightline.plans import inputs
 from sightline.sources import workbooks
 from sightline.sources.schemas import LOOKUPS
 from sightline.sources.tables import read_table, read_tables
@@ -30,3 +31,14 @@ def workbooks_to_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the workbooks, and return their master."""
     tables = read_tables(spark, data_dir, ["visit_workbooks", *LOOKUPS])
     return clean_workbooks(tables.pop("visit_workbooks"), tables, scratch_folder(spark, "cleaning")).master
+
+
+def load_lookup_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the loading job for the lookups, and return the rows of all eight with their file and row."""
+    return load_lookups(inputs.lookup_uploads(spark, data_dir), scratch_folder(spark, "lookups")).drop("uploaded_at")
+
+
+def nine_workbooks_to_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cleaning job with the transactions and all eight lookups taken from workbooks, and return the master."""
+    uploads = read_table(spark, data_dir, "visit_workbooks"), inputs.lookup_uploads(spark, data_dir)
+    return clean_all_workbooks(*uploads, scratch_folder(spark, "cleaning")).master

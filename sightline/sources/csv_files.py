@@ -27,11 +27,14 @@ def write_csv(table: DataFrame, folder: str, name: str) -> str:
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, with missing-value markers as null."""
-    # Detecting the line ending would rewrite carriage returns inside quoted cells, so it is left to
-    # files that come from other tools.
-    line_ending = "\n" if files.is_finished(spark, path) else None
+    # Letting the parser detect the line ending would rewrite carriage returns inside quoted cells. So lines
+    # end at the line feed, and where the header shows a carriage return before it, the last column sheds that.
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return markers_to_nulls(reader.csv(path, lineSep=line_ending))
+    cells = reader.csv(path, lineSep="\n")
+    if (last := cells.columns[-1]).endswith("\r"):
+        shed = F.regexp_replace(quoted(last), r"\r\z", "").alias(last[:-1])
+        cells = cells.select(*map(quoted, cells.columns[:-1]), shed)
+    return markers_to_nulls(cells)
 
 
 def read_csv(spark: SparkSession, path: str, declared: Mapping[str, str] | None = None) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import json
 import uuid
+from collections.abc import Mapping
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,6 +31,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_paths(spark: SparkSession, paths: Mapping[str, str | None]) -> None:
+    """Stop with a message that names every input that has no path, or whose path is absent."""
+    absent = [f"{name} ({path or 'no path given'})" for name, path in paths.items() if not (path and exists(spark, path))]
+    if absent:
+        raise FileNotFoundError(f"These inputs are absent: {', '.join(absent)}")
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan. The list is handed on inside the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    paths = spark._jsparkSession.createDataset(listed, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(paths.toDF(), spark).select(plain_path(F.col("value")).alias("path"))
+
+
+def plain_path(uri: Column) -> Column:
+    """A file's URI without its percent escapes. A plus sign in it is no space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

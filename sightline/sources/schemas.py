@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from sightline.functions.columns import quoted
 
+_LOOKUP_UPLOADS = {"file_name": "string", "table_name": "string", "uploaded_at": "timestamp", "content": "binary"}
+
 INPUTS = {
     "visits": {
         "source_row": "bigint",
@@ -37,6 +39,8 @@ INPUTS = {
         "requested_at": "timestamp",
     },
     "visit_workbooks": {"file_name": "string", "uploaded_at": "timestamp", "content": "binary"},
+    "lookup_workbooks": _LOOKUP_UPLOADS,
+    "traveler_workbooks": _LOOKUP_UPLOADS,
 }
 
 # Arrival times matter only to the jobs that cut the log into batches.
@@ -104,3 +108,10 @@ PROCESSED_MASTER = {
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns and their types as a schema string."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
+
+
+def header_of(column: str) -> str:
+    """How spreadsheets and exports head a column: 'UserId', 'CityId_x', and for the names of places just 'City'."""
+    if column in ("city_name", "country_name", "region_name", "continent_name"):
+        column = column.removesuffix("_name")
+    return "".join(f"_{word}" if word in ("x", "y") else word.capitalize() for word in column.split("_"))

@@ -4,11 +4,16 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.functions.columns import select_as
 from sightline.session import concurrently
+from sightline.sources import files
 from sightline.sources.schemas import INPUTS, LOOKUPS, OPTIONAL_COLUMNS, ddl
 
+# The column of a stream that names each row's file.
+SOURCE_FILE = "_source_file"
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that the job can't do without."""
@@ -46,7 +51,8 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = ("visit
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """Read an input table as a stream that picks up files as they are added to it."""
+    """Read an input table as a stream that picks up files as they are added to it, with ``SOURCE_FILE``."""
     reader = spark.readStream.schema(ddl(INPUTS[name])).option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the path of a single file, but takes a pattern that matches nothing else.
-    return reader.parquet(table_path(folder, "{" + name + "}"))
+    rows = reader.parquet(table_path(folder, "{" + name + "}"))
+    return rows.withColumn(SOURCE_FILE, files.plain_path(F.col("_metadata.file_path")))

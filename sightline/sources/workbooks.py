@@ -8,7 +8,7 @@ the parallelism comes from the number of files, and a task holds one sheet at a
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import batched, chain
-from urllib.parse import unquote
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from sightline.functions.columns import quoted
 from sightline.functions.text import parse_decimal, parse_integer
 from sightline.operators.joins import join_lookup, spread
+from sightline.sources import files
 from sightline.sources.csv_files import column_types, markers_to_nulls
 from sightline.sources.schemas import INPUTS, ddl
 from sightline.sources.xlsx import Cells, UnreadableWorkbookError, first_sheet_rows
@@ -37,6 +38,10 @@ TRANSACTION_HEADERS = {
 
 HEADER_ROW = 1
 
+# What makes one sheet row earlier than another.
+UPLOAD_ORDER = ("uploaded_at", "file_name", "sheet_row")
+
+Upload = dict[str, Any]
 Headers = dict[int, str]
 SheetRows = Iterable[tuple[int, Cells]]
 
@@ -58,9 +63,8 @@ def stream_upload_folder(spark: SparkSession, folder: str, files_per_batch: int
 def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's files of zero bytes. Spark lists them but its scans pass over them in silence."""
     scanned = spark.read.format("binaryFile").load(folder)
-    names = [unquote(path.rpartition("/")[2]) for path in scanned.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    return listed.join(_as_uploads(scanned), "file_name", "left_anti").selectExpr(
+    listed = files.input_files(scanned).select(F.substring_index("path", "/", -1).alias("file_name"))
+    return listed.join(_as_uploads(scanned).hint("merge"), "file_name", "left_anti").selectExpr(
         "file_name", "CAST(NULL AS timestamp) AS uploaded_at", "X'' AS content"
     )
 
@@ -68,7 +72,7 @@ def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def sheet_cells(uploads: DataFrame) -> DataFrame:
     """One row per cell that holds a value, under its column's header, for sheets of any layout."""
 
-    def cells(headers: Headers, sheet: SheetRows) -> Iterator[tuple]:
+    def cells(_: Upload, headers: Headers, sheet: SheetRows) -> Iterator[tuple]:
         for row_no, row in sheet:
             for column_no, (kind, text) in row.items():
                 yield row_no, column_no, headers.get(column_no), kind, text
@@ -83,15 +87,25 @@ def decode(uploads: DataFrame) -> DataFrame:
     A file gives one row of cell text for each sheet row with any value under the seven headers,
     and one row with its ``status``. A file that is damaged or lacks a header gives only the latter.
     """
-    wanted = list(TRANSACTION_HEADERS)
-    no_cells = (None,) * (1 + len(wanted))
+    layout = {column: header for header, column in TRANSACTION_HEADERS.items()}
+    return decode_as(uploads, list(layout), lambda _: layout)
+
 
-    def rows(headers: Headers, sheet: SheetRows) -> Iterator[tuple]:
+def decode_as(
+    uploads: DataFrame, columns: Sequence[str], layout_of: Callable[[Upload], Mapping[str, str] | None]
+) -> DataFrame:
+    """``decode`` for any sheets. An upload's layout gives the header of each of the ``columns`` that it must have."""
+    no_cells = (None,) * (1 + len(columns))
+
+    def rows(upload: Upload, headers: Headers, sheet: SheetRows) -> Iterator[tuple]:
+        if (layout := layout_of(upload)) is None:
+            yield "unknown_table", None, 0, *no_cells
+            return
         leftmost = {text: column_no for column_no, text in sorted(headers.items(), reverse=True)}
-        if absent := [header for header in wanted if header not in leftmost]:
+        if absent := [header for header in layout.values() if header not in leftmost]:
             yield "missing_columns", ",".join(absent), 0, *no_cells
             return
-        places, found = [leftmost[header] for header in wanted], 0
+        places, found = [leftmost.get(layout.get(column)) for column in columns], 0
         for row_no, row in sheet:
             texts = [row[place][1] if place in row else None for place in places]
             if any(texts):
@@ -99,15 +113,14 @@ def decode(uploads: DataFrame) -> DataFrame:
                 yield None, None, None, row_no, *texts
         yield "ok", None, found, *no_cells
 
-    text = ddl(dict.fromkeys(TRANSACTION_HEADERS.values(), "string"))
-    columns = f"status string, missing_columns string, data_rows bigint, sheet_row int, {text}"
-    return _unpack(uploads, rows, columns, if_unreadable=[("unreadable", None, 0, *no_cells)])
+    text = ddl(dict.fromkeys(columns, "string"))
+    produced = f"status string, missing_columns string, data_rows bigint, sheet_row int, {text}"
+    return _unpack(uploads, rows, produced, if_unreadable=[("unreadable", None, 0, *no_cells)])
 
 
-def sheet_rows(decoded: DataFrame) -> DataFrame:
-    """The decoded transactions with their numbers typed. The rating stays text, for cleaning to check."""
-    rows = decoded.where(F.isnull("status")).drop("status", "missing_columns", "data_rows")
-    return _with_numbers(rows, INPUTS["visits"])
+def sheet_rows(decoded: DataFrame, types: Mapping[str, str] = INPUTS["visits"]) -> DataFrame:
+    """The decoded rows with their numbers typed. A transaction's rating stays text, for cleaning to check."""
+    return _with_numbers(decoded.where(F.isnull("status")).drop("status", "missing_columns", "data_rows"), types)
 
 
 def sheet_table(uploads: DataFrame, declared: Mapping[str, str]) -> DataFrame:
@@ -132,8 +145,8 @@ def file_outcomes(decoded: DataFrame, *carried: str) -> DataFrame:
     return decoded.where(F.isnotnull("status")).select("file_name", "status", "missing_columns", "data_rows", *carried)
 
 
-def skipped_files(decoded: DataFrame) -> DataFrame:
-    return file_outcomes(decoded).where("status <> 'ok'").drop("data_rows")
+def skipped_files(decoded: DataFrame, *carried: str) -> DataFrame:
+    return file_outcomes(decoded, *carried).where("status <> 'ok'").drop("data_rows")
 
 
 def audit(uploads: DataFrame) -> DataFrame:
@@ -168,7 +181,7 @@ def _as_uploads(binary_files: DataFrame) -> DataFrame:
 
 def _unpack(
     uploads: DataFrame,
-    rows_of: Callable[[Headers, SheetRows], Iterable[tuple]],
+    rows_of: Callable[[Upload, Headers, SheetRows], Iterable[tuple]],
     columns: str,
     if_unreadable: Sequence[tuple] = (),
 ) -> DataFrame:
@@ -182,10 +195,10 @@ def _unpack(
     def as_chunks(rows: Iterable[tuple]) -> list[pa.StructArray]:
         return [pa.array(chunk, row_type) for chunk in batched(rows, _ROWS_PER_BATCH)]
 
-    def unpack_file(content: bytes) -> list[pa.StructArray]:
+    def unpack_file(upload: Upload, content: bytes) -> list[pa.StructArray]:
         try:
             sheet = first_sheet_rows(content)
-            chunks = as_chunks(rows_of(*_split_off_header(sheet)))
+            chunks = as_chunks(rows_of(upload, *_split_off_header(sheet)))
             # Read to the end even if the header was enough, since damage outranks a missing column.
             deque(sheet, maxlen=0)
             return chunks
@@ -195,8 +208,8 @@ def _unpack(
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             described = batch.drop_columns("content")
-            for file_no, content in enumerate(batch["content"]):
-                for chunk in unpack_file(content.as_py() or b""):
+            for file_no, (upload, content) in enumerate(zip(described.to_pylist(), batch["content"])):
+                for chunk in unpack_file(upload, content.as_py() or b""):
                     carried = described.take(pa.repeat(file_no, len(chunk)))
                     yield pa.record_batch([*carried.columns, *chunk.flatten()], names=schema.names)
 

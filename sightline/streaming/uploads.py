@@ -10,7 +10,7 @@ from sightline.streaming.maintained import MaintainedResult
 from sightline.workspace import stage
 
 TRANSACTIONS = StoredTable("transactions")
-FILES = StoredTable("files")
+FILES = StoredTable("files", indexed="file_name")
 
 
 class WorkbookIngest(MaintainedResult):
@@ -19,7 +19,7 @@ class WorkbookIngest(MaintainedResult):
     tables = (TRANSACTIONS, FILES)
 
     def changes(self, batch: DataFrame) -> Mapping[StoredTable, DataFrame]:
-        new_files = self.store.unseen(FILES, batch.select("file_name", "content"), "file_name")
+        new_files = self.store.unseen(FILES, batch.select("file_name", "content"))
         decoded = stage(workbooks.decode(new_files), "decoded")
         return {TRANSACTIONS: workbooks.sheet_rows(decoded), FILES: workbooks.file_outcomes(decoded)}
 
@@ -38,5 +38,7 @@ class UploadFolderIngest(WorkbookIngest):
         super().__init__(spark, folder)
         self._upload_folder = upload_folder
 
-    def changes(self, batch: DataFrame) -> Mapping[StoredTable, DataFrame]:
-        return super().changes(batch.unionByName(workbooks.empty_uploads(self.store.spark, self._upload_folder)))
+    def quarantine(self) -> DataFrame:
+        """Files of zero bytes never reach a batch, so they are looked for here, and only when someone asks."""
+        empty = workbooks.empty_uploads(self.store.spark, self._upload_folder).drop("uploaded_at")
+        return super().quarantine().union(workbooks.skipped_files(workbooks.decode(self.store.unseen(FILES, empty))))

@@ -6,11 +6,13 @@ brings a lower row. Aggregates are then corrected by the difference: the new row
 displaced one withdrawn. Nothing is ever recomputed from the whole history.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions.columns import quoted
 from sightline.operators.cleaning import (
     VISIT_FIELDS,
     drop_missing_keys,
@@ -18,12 +20,14 @@ from sightline.operators.cleaning import (
     require_year_and_month,
     with_visit_date,
 )
+from sightline.operators.joins import broadcast_if_small
 from sightline.operators.master import Tables, describe
 from sightline.sources.store import BatchStore, StoredTable
 from sightline.streaming.maintained import MaintainedResult
-from sightline.workspace import stage
+from sightline.workspace import scratch_scope, stage
 
 DECIDING_ROWS = StoredTable("deciding_rows", ("transaction_id",))
+LOOKUP_CHANGES = StoredTable("lookup_changes", ("transaction_id",))
 ATTRACTION_TOTALS = StoredTable("attraction_totals", ("attraction_id",))
 MONTHLY_TOTALS = StoredTable("monthly_totals", ("attraction_id", "visit_date"))
 USER_TOTALS = StoredTable("user_totals", ("user_id",))
@@ -31,9 +35,9 @@ USER_VALUES = StoredTable("user_values", ("user_id", "facet", "value"))
 
 
 class StoredMaster(MaintainedResult):
-    """The cleaned master. Visits are described once, with the ``lookups`` of the time they arrive."""
+    """The cleaned master. Visits are described with the ``lookups`` of the time they arrive, until a ``refresh``."""
 
-    tables = (DECIDING_ROWS,)
+    tables = (DECIDING_ROWS, LOOKUP_CHANGES)
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Tables):
         super().__init__(spark, folder)
@@ -46,6 +50,27 @@ class StoredMaster(MaintainedResult):
     def read(self) -> DataFrame:
         return self.store.read(DECIDING_ROWS).where(F.isnotnull("rating"))
 
+    def refresh(self) -> None:
+        """Describe the stored visits anew with the present lookups. Those that change are rewritten, in one commit."""
+        with scratch_scope(self.store.spark):
+            stored = self.store.read(DECIDING_ROWS, as_stored=True).where(F.isnotnull("rating"))
+            visits = stored.select("transaction_id", *VISIT_FIELDS, F.struct("*").alias("before"))
+            described = describe(visits, self._lookups, keys_like=stored)
+            looked_up = [name for name in stored.columns if name in described.columns and name not in visits.columns]
+            differing = (F.when(~F.col(quoted(name)).eqNullSafe(F.col("before")[name]), name) for name in looked_up)
+            now = (quoted(name) if name in looked_up else F.col("before")[name].alias(name) for name in stored.columns)
+            compared = described.select(*now, F.concat_ws(",", *differing).alias("changed_columns"))
+            changed = stage(compared.where("changed_columns <> ''"), "changed_visits")
+            notes = self.store.with_stored(LOOKUP_CHANGES, changed.select("transaction_id", "changed_columns"))
+            changes = {DECIDING_ROWS: changed.drop("changed_columns"), LOOKUP_CHANGES: notes}
+            self.store.commit(f"refresh-{uuid.uuid4().hex}", changes)
+
+    def read_with_changes(self) -> DataFrame:
+        """The master with ``changed_columns``: what the last refresh that altered a visit altered, or null."""
+        master, notes = self.read(), stage(self.store.read(LOOKUP_CHANGES), "lookup_changes")
+        noted = master.join(broadcast_if_small(notes), "transaction_id", "left")
+        return noted.select(*map(quoted, master.columns), "changed_columns")
+
 
 class StoredAttractionFeatures(MaintainedResult):
     """Each attraction's mean rating and visits."""

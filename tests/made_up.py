@@ -9,7 +9,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from sightline.sources.schemas import INPUTS
+from sightline.sources.schemas import INPUTS, LOOKUPS, header_of
 from sightline.sources.workbooks import TRANSACTION_HEADERS
 
 HEADERS = list(TRANSACTION_HEADERS)
@@ -101,7 +101,7 @@ def odd_tables():
             pick.choice([1, 2, 2, 10] * 6 + [3, None, 77]),
             some(attractions[:-1], 210, [None, 888]),
             pick.choice(ratings),
-            START + timedelta(hours=pick.choice([0, 1, 9000])),
+            START + timedelta(hours=pick.choice([0, 1, 18_000])),
         )
 
     visits = [random_visit(source_row) for source_row in pick.sample(range(-10, 5000), 900)]
@@ -118,7 +118,7 @@ def odd_tables():
         )
         for number in range(150)
     ]
-    return {
+    tables = {
         "visits": visits,
         "travelers": [
             (100, 1, "Parent", 900.0),
@@ -153,3 +153,14 @@ def odd_tables():
             ("short.xlsx", START, workbook(HEADERS[1:-1], (1, 2, 3, 4, 5))),
         ],
     }
+    return tables | _revised_lookups(tables)
+
+
+def _revised_lookups(tables):
+    """The lookups as workbooks, in which a region has moved, a mode is gone, and a city is new and another repeated."""
+    revised = tables | {"regions": [(1, "North", 1), (2, "South", 1)], "visit_modes": tables["visit_modes"][1:]}
+    headers = {name: list(map(header_of, INPUTS[name])) for name in LOOKUPS}
+    users, *others = [(f"{name}.xlsx", name, START, workbook(headers[name], *revised[name])) for name in LOOKUPS]
+    later = workbook(headers["cities"], (1, "Renamed", 2), (99.0, "Found", "1"), (None, "No id", 1))
+    others += [("a later.xlsx", "cities", START + timedelta(days=1), later), ("100% empty + lost.xlsx", "cities", START, b"")]
+    return {"traveler_workbooks": [users], "lookup_workbooks": others}

@@ -26,7 +26,7 @@ def test_merging_again_leaves_out_the_years_that_are_done(spark, odd_data, tmp_p
     for _ in range(2):
         cli.main(["merge", "attractions", odd_data, str(tmp_path)])
     stored = StoredAttractionFeatures(spark, str(tmp_path))
-    assert stored.store.batches() == ["2021", "2022", "2023"]
+    assert stored.store.batches() == ["2021", "2022", "2024"]
     assert_same_table(stored.read(), run_sql(odd_data, ATTRACTION_FEATURES))
 
 

@@ -46,6 +46,7 @@ STATEMENTS = {
     preprocessing.label_code_maps: preprocessing_sql.LABEL_CODE_MAPS,
     preprocessing.scaler_moments: preprocessing_sql.SCALER_MOMENTS,
     preprocessing.processed_master: preprocessing_sql.PROCESSED_MASTER,
+    preprocessing.preprocess_new_batch: preprocessing_sql.PROCESSED_BATCHES,
     exploration.top_attractions: exploration_sql.TOP_ATTRACTIONS,
     exploration.rating_histogram: exploration_sql.RATING_HISTOGRAM,
     exploration.rating_density: exploration_sql.RATING_DENSITY,
