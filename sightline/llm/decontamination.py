@@ -13,12 +13,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.limits import can_broadcast
 from sightline.llm.documents import IDENTITY, identified, whole_text, with_given_ids, without
 from sightline.operators.joins import broadcast_if_small, join_lookup
 from sightline.workspace import stage
 
 # A token is a run of letters and digits, or one character of the scripts that are written without spaces.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30ff}\x{3400}-\x{9fff}"
 _TOKEN = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
 
@@ -72,7 +73,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = Se
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()) -> DataFrame:
-    """Every row's ``doc_id``, whether it is ``contaminated``, its ``n_overlaps`` and its ``longest_overlap`` in tokens."""
+    """Every row's ``doc_id``, whether it is ``contaminated``, ``n_overlaps`` and the ``longest_overlap`` in tokens."""
     longest = F.max(F.col("end") - F.col("start")).cast("bigint").alias("longest_overlap")
     found = _overlaps(docs, benchmark, scheme).groupBy(*IDENTITY).agg(F.count("*").alias("n_overlaps"), longest)
     report = identified(docs).join(broadcast_if_small(stage(found, "contaminated")), IDENTITY, "left")
@@ -88,16 +89,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme
 def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
     index = stage(_seed_index(benchmark, scheme), "seed_index")
     hits = stage(_seed_hits(docs, stage(index.select("seed").distinct(), "seeds"), scheme), "seed_hits")
-    # Only documents with a hit are tokenized again, and each hit takes just the tokens around it along.
-    with_context = identified(docs).join(broadcast_if_small(hits), IDENTITY).select(*IDENTITY, "hits", _tokens())
-    reach = scheme.window - 1
-    contexts = with_context.selectExpr(
-        *IDENTITY,
-        f"""inline(transform(hits, hit -> named_struct(
-            'seed', hit.seed, 'position', hit.position, 'context_start', greatest(hit.position - {reach}, 0),
-            'context', slice(tokens, greatest(hit.position - {reach}, 0) + 1, {reach + scheme.window}))))""",
-    )
-    return _merge_windows(_verify(join_lookup(stage(contexts, "contexts"), index, "seed", "inner"), scheme))
+    return _merge_windows(_verify(join_lookup(hits, index, "seed", "inner"), scheme))
 
 
 def _tokens() -> Column:
@@ -108,7 +100,8 @@ def _tokens() -> Column:
 def _seed_index(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
     """Each distinct ``passage`` of the benchmark, once per ``seed`` that lies at an ``offset`` in it."""
     items = benchmark.select("item_id", whole_text().alias("text")).select("item_id", _tokens())
-    windows = f"transform(sequence(1, greatest(size(tokens) - {scheme.window} + 1, 1)), at -> slice(tokens, at, {scheme.window}))"
+    starts = f"sequence(1, greatest(size(tokens) - {scheme.window} + 1, 1))"
+    windows = f"transform({starts}, at -> slice(tokens, at, {scheme.window}))"
     passages = items.selectExpr("item_id", f"explode({windows}) AS passage").where(F.size("passage") >= scheme.shortest)
     seeds = (
         F.struct(
@@ -123,21 +116,33 @@ def _seed_index(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
 
 
 def _seed_hits(docs: DataFrame, seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """Per document, the positions whose hash is one of ``seeds``. A list is bounded by its document's length."""
+    """The positions whose hash is one of ``seeds``, each with the tokens around it as its ``context``.
+
+    While the seeds can be broadcast this is one pass without a shuffle, whatever the size of the corpus.
+    Beyond that only hashes are shuffled, and the documents with a hit are then tokenized again.
+    """
     tokenized = identified(docs).select(*IDENTITY, _tokens())
     positions = tokenized.select("*", F.expr("explode(sequence(0, greatest(size(tokens) - 1, 0))) AS position"))
     hashes = (scheme.seed(mask, "tokens", F.col("position")) for mask in range(len(scheme.masks)))
-    hashed = positions.select(*IDENTITY, "position", F.stack(F.lit(len(scheme.masks)), *hashes).alias("seed"))
-    hits = join_lookup(hashed, seeds, "seed", "left_semi")
-    return hits.groupBy(*IDENTITY).agg(F.collect_set(F.struct("position", "seed")).alias("hits"))
+    hashed = positions.select("*", F.stack(F.lit(len(scheme.masks)), *hashes).alias("seed"))
+    if can_broadcast(seeds):
+        hits = hashed.join(F.broadcast(seeds), "seed", "left_semi")
+    else:
+        found = join_lookup(hashed.drop("tokens"), seeds, "seed", "left_semi").groupBy(*IDENTITY)
+        per_document = stage(found.agg(F.collect_set(F.struct("position", "seed")).alias("hits")), "hit_lists")
+        fetched = identified(docs).join(broadcast_if_small(per_document), IDENTITY).select(*IDENTITY, "hits", _tokens())
+        hits = fetched.select(*IDENTITY, "tokens", F.inline("hits"))
+    first = F.greatest(F.col("position") - (scheme.window - 1), F.lit(0))
+    context = F.slice("tokens", first + 1, 2 * scheme.window - 1)
+    return hits.select(*IDENTITY, "seed", "position", first.alias("context_start"), context.alias("context"))
 
 
 def _verify(candidates: DataFrame, scheme: SeedScheme) -> DataFrame:
     """Compare each hit's window with its passage, token by token, and keep the closest passage per window."""
     placed = candidates.withColumn("start", F.expr("position - offset"))
     inside = placed.where("start >= 0 AND start + size(passage) <= context_start + size(context)")
-    changes = (f"if(get(context, start - context_start + {at}) != get(passage, {at}), 1, 0)" for at in range(scheme.window))
-    compared = inside.withColumn("substitutions", F.expr(" + ".join(changes)))
+    differs = "if(get(context, start - context_start + {0}) != get(passage, {0}), 1, 0)"
+    compared = inside.withColumn("substitutions", F.expr(" + ".join(map(differs.format, range(scheme.window)))))
     verified = compared.where(f"substitutions <= if(size(passage) = {scheme.window}, {scheme.substitutions}, 0)")
     closest = F.expr("min(struct(substitutions, item_id, start + size(passage) AS end)) AS closest")
     return verified.groupBy(*IDENTITY, "start").agg(closest).select(*IDENTITY, "start", "closest.*")
