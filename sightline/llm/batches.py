@@ -92,7 +92,7 @@ class TextBatch:
         return self.split(self.character_starts & ~(in_word & np.roll(in_word, 1)), self.classes != SPACE)
 
     def split(self, cuts: np.ndarray, wanted: np.ndarray | None = None) -> Tokens:
-        """Cut between texts and before each byte flagged in ``cuts``; keep the pieces that start at a ``wanted`` one."""
+        """Cut between texts and before the bytes flagged in ``cuts``. Keep the pieces that start at ``wanted`` ones."""
         flags = np.append(cuts, True)
         flags[self.offsets] = True
         edges = np.flatnonzero(flags)

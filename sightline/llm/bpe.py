@@ -19,7 +19,15 @@ from sightline.functions.arrow import from_lists, to_lists, to_numpy
 from sightline.llm.batches import PerWorker, TextBatch, map_texts, sums_between, use_small_batches
 from sightline.llm.documents import texts
 from sightline.llm.merges import ABSORBED, Merges
-from sightline.llm.tokenizer_file import Definition, PreTokenizer, fragments, pairs_inside, read_definition, spell, unspell
+from sightline.llm.tokenizer_file import (
+    Definition,
+    PreTokenizer,
+    fragments,
+    pairs_inside,
+    read_definition,
+    spell,
+    unspell,
+)
 
 
 class BytePairCodec:
@@ -73,7 +81,8 @@ class FragmentEncoder:
     def __init__(self, definition: Definition):
         vocabulary = definition["model"]["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"])
-        self._merges = Merges([(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs])
+        rules = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
+        self._merges = Merges(rules)
         self._byte_ids = np.array([vocabulary[spell(bytes([byte]))] for byte in range(256)])
         self._pre_tokenizer = PreTokenizer(definition)
         self.joined_pairs = pairs_inside(_bytes_by_id(definition))

@@ -17,9 +17,9 @@ _MIN_FEATURE_COUNT = 6
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """Feature f adds ``weights[0, f]`` to a token's score as BEGIN and ``weights[1, f]`` as INSIDE; OUTSIDE scores zero.
+    """Feature f adds ``weights[0, f]`` to a token's score as BEGIN and ``weights[1, f]`` as INSIDE.
 
-    ``transitions[a, b]`` is the score of tag b after tag a. Before and after a sequence, the tag is OUTSIDE.
+    OUTSIDE scores zero, and is the tag before and after a sequence. ``transitions[a, b]`` scores tag b after a.
     """
 
     weights: np.ndarray
@@ -93,8 +93,9 @@ class ChainCrf:
 
 
 def forward_backward(emissions: np.ndarray, transitions: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """For BEGIN and INSIDE scores by sequence and token: the summed log partition functions, the probability of
-    those two tags at every token, and the expected count of each transition.
+    """The summed log partition functions, the tags' probabilities, and the expected count of each transition.
+
+    ``emissions`` and the probabilities are for BEGIN and INSIDE, by sequence and token.
     """
     # Tokens by tags by sequences, with one more token at each end that can only be OUTSIDE.
     scores = np.pad(emissions, ((0, 0), (0, 0), (1, 1)), constant_values=-np.inf)

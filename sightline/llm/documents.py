@@ -51,13 +51,13 @@ def choose_survivors(members: DataFrame, group: Sequence[str], *preference: Colu
     groups = members.groupBy(*group).agg(F.min(rank).alias("best"), F.count("*").alias("group_size"))
     joined = join_lookup(members, stage(groups.where("group_size > 1"), "groups"), group)
     best = F.coalesce("best", rank)
-    verdict = {"keep_id": best["doc_id"], "group_size": F.coalesce("group_size", F.lit(1)), "kept": best == rank}
-    return joined.withColumns(verdict).drop("best")
+    decision = {"keep_id": best["doc_id"], "group_size": F.coalesce("group_size", F.lit(1)), "kept": best == rank}
+    return joined.withColumns(decision).drop("best")
 
 
-def keep_survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_survivors(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Exactly one row of ``docs`` per group of ``choose_survivors``, also where the chosen row is repeated."""
-    grouped = verdicts.where("group_size > 1").groupBy(*IDENTITY, "kept").count()
+    grouped = decisions.where("group_size > 1").groupBy(*IDENTITY, "kept").count()
     surplus = stage(grouped.where("NOT kept OR count > 1"), "surplus")
     survivors = _filter_by_identity(docs, surplus.select(*IDENTITY), "left_anti")
     repeated = surplus.where("kept").select(*IDENTITY)

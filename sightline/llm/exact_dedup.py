@@ -106,7 +106,8 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = (), digest_bit
     rows = stage(_digested(identified(batch), digest_bits).drop("content"), "digests")
     counts = rows.groupBy("digest").count()
     positives = [stage(snapshot.screen(counts, rows.count()), "positives") for snapshot in snapshots]
-    nominated = reduce(DataFrame.union, (found.withColumn("count", F.lit(1)) for found in positives), counts.where("count > 1"))
+    passed = (found.withColumn("count", F.lit(1)) for found in positives)
+    nominated = reduce(DataFrame.union, passed, counts.where("count > 1"))
     salts = F.ceil(F.max("count") / HOT_KEY_ROWS.of(batch.sparkSession)).alias("salts")
     marked = join_lookup(rows, stage(nominated.groupBy("digest").agg(salts), "nominated"), "digest")
 
@@ -121,20 +122,20 @@ def exact_duplicates(docs: DataFrame, batches: int = 2, digest_bits: int = 64) -
     """Every row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``text_sha256`` of its compared bytes.
 
     Of equal texts, the one with the most code points stays, and then the smallest id. Null, empty and
-    blank texts are one group. Repeats of a row each count towards its group and share its verdict. The
+    blank texts are one group. Repeats of a row each count towards its group and share its decision. The
     table is taken in ``batches`` ranges of ids, each matched against the snapshots of those before it;
     neither their number nor ``digest_bits`` changes the result.
     """
-    verdicts = with_given_ids(_verdicts(docs, batches, digest_bits), "doc_id", "keep_id")
-    return verdicts.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    decisions = with_given_ids(_decisions(docs, batches, digest_bits), "doc_id", "keep_id")
+    return decisions.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns. A repeated row stays once."""
-    return keep_survivors(docs, _verdicts(docs, batches, 64))
+    return keep_survivors(docs, _decisions(docs, batches, 64))
 
 
-def _verdicts(docs: DataFrame, batches: int, digest_bits: int) -> DataFrame:
+def _decisions(docs: DataFrame, batches: int, digest_bits: int) -> DataFrame:
     *earlier, last = _id_ranges(docs, batches)
     snapshots, matches = [], []
     for batch in earlier:

@@ -30,8 +30,11 @@ class FuseFilter:
         segment_length = 2 ** min(18, int(math.log(size, 3.33) + 2.25))
         slots_per_key = max(1.125, 0.875 + 0.25 * math.log(1e6, size))
         segments = max(3, math.ceil(size * slots_per_key / segment_length))
-        attempts = (cls(seed, segment_length, np.zeros((segments + seed // 4) * segment_length, "u1")) for seed in count())
-        return next(attempt for attempt in attempts if attempt._fill(keys))
+        # An attempt fails now and then. The next has another seed, and every fourth one more room.
+        for seed in count():
+            attempt = cls(seed, segment_length, np.zeros((segments + seed // 4) * segment_length, np.uint8))
+            if attempt._fill(keys):
+                return attempt
 
     def may_contain(self, keys: np.ndarray) -> np.ndarray:
         places, own_bytes = self._locate(keys)

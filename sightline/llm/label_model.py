@@ -17,7 +17,7 @@ _RATE_PENALTY = 0.002
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Under label y, voter j fires with log odds ``rates[y, j]`` plus ``correlations[i, j]`` per earlier one that fired.
+    """Under label y, voter j has the log odds ``rates[y, j]``, plus ``correlations[i, j]`` if an earlier i fired.
 
     Correlations are lasso-penalised, so only pairs that depend on each other beyond what the label
     explains get one. Two voters that echo each other then count about as one. ``prior`` is the log odds of

@@ -18,13 +18,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from sightline.functions.arrow import to_numpy
-from sightline.limits import BROADCAST_BYTES
 from sightline.llm.alignment import align
 from sightline.llm.batches import PerWorker, TextBatch, Tokens, map_texts
 from sightline.llm.documents import texts
 from sightline.llm.hashing import scramble
 from sightline.llm.license_templates import DEFAULT_TEMPLATES, Template
 
+# Every worker holds the templates. This is several times the size of all license texts that SPDX lists.
+MAX_TEMPLATE_CHARACTERS = 32 << 20
+
 _MATCHES = "matches array<struct<license string, start bigint, end bigint, matched_words bigint, coverage double>>"
 
 
@@ -62,8 +64,8 @@ def scan_licenses(
     stays, then the one with the highest coverage, then the earlier template. A null or empty text has none.
     """
     spark = docs.sparkSession
-    if sum(len(template.text) for template in templates) > BROADCAST_BYTES.default:
-        raise ValueError(f"Every worker holds the templates, so scan for at most {BROADCAST_BYTES.default} bytes at a time.")
+    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
+        raise ValueError(f"Scan for at most {MAX_TEMPLATE_CHARACTERS} characters of templates at a time.")
     if any(len(_words_of(template.text)) < settings.gram_words for template in templates):
         raise ValueError(f"A template needs at least {settings.gram_words} words.")
     index = PerWorker(spark, TemplateIndex, [tuple(template) for template in templates], astuple(settings))
@@ -131,9 +133,9 @@ class TemplateIndex:
         words = self._words[template]
         slack = min(self._settings.band, len(words) // 2)
         pairs = align(words, text, lowest - slack, highest + slack)
-        place_of = dict(pairs.tolist())
-        required = ((first, word) for first, after in self._required[template] for word in range(first, after))
-        intact = all(first in place_of and place_of.get(word) == place_of[first] + word - first for first, word in required)
+        diagonals = np.full(len(words), np.nan)
+        diagonals[pairs[:, 0]] = pairs[:, 1] - pairs[:, 0]
+        intact = all(np.ptp(diagonals[first:after]) == 0 for first, after in self._required[template] if first < after)
         return pairs[:, 1] if intact and len(pairs) >= self._settings.min_coverage * len(words) else pairs[:0, 1]
 
     def _hash_grams(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:

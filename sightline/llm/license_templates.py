@@ -91,5 +91,5 @@ DEFAULT_TEMPLATES = (
         for name in names
         for verb in ("Licensed", "Released")
     ),
-    *(Template(identifier, f"{{SPDX-License-Identifier: {identifier}}}") for identifier in (*_NAMES, "ISC", "Unlicense")),
+    *(Template(name, f"{{SPDX-License-Identifier: {name}}}") for name in (*_NAMES, "ISC", "Unlicense")),
 )

@@ -50,6 +50,7 @@ def text_statistics(rows: DataFrame, *carried: str) -> DataFrame:
     )
     words, lines, characters = F.size("words"), F.size("lines"), F.col("characters")
     echoes = F.filter("words", lambda word, place: word == F.get("words", place - 1))
+    finished = F.filter("lines", lambda line: F.right(line, F.lit(1)).isin(*'.!?"。'))
 
     def share_of(column: str, characters_in: str) -> Column:
         return _ratio(F.length(F.regexp_replace(column, f"[^{characters_in}]+", "")), characters)
@@ -62,7 +63,7 @@ def text_statistics(rows: DataFrame, *carried: str) -> DataFrame:
         "word_variety": _ratio(F.log2(F.size(F.array_distinct("words")) + 1), F.log2(words + 1)),
         "echoed_word_share": _ratio(F.size(echoes), words),
         "distinct_line_share": _ratio(F.size(F.array_distinct("lines")), lines),
-        "finished_line_share": _ratio(F.size(F.filter("lines", lambda line: F.right(line, F.lit(1)).isin(*'.!?"。'))), lines),
+        "finished_line_share": _ratio(F.size(finished), lines),
         "capital_share": share_of("text", r"\p{Lu}"),
         "non_letter_share": _ratio(F.length("non_letters"), characters),
         "digit_share": share_of("non_letters", r"\p{N}"),

@@ -113,7 +113,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hex, and the smallest id that links of at most three differing bits reach."""
-    return near_duplicates(read(spark, data_dir)).withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return near_duplicates(read(spark, data_dir)).withColumn("fingerprint", in_hex)
 
 
 def encoded_with_digests(docs: DataFrame) -> DataFrame:

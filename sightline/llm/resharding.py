@@ -38,7 +38,7 @@ _HEAVY_BLOCK_FACTOR = 8
 
 @dataclass(frozen=True, eq=False)
 class ShardedCorpus:
-    """One generation of the store in ``folder``. ``manifest`` has each block's ``shard``, ``file``, ``rows`` and ``bytes``."""
+    """One generation of a store. ``manifest`` has, per ``block``, its ``shard``, ``file``, ``rows`` and ``bytes``."""
 
     spark: SparkSession
     folder: str
@@ -81,8 +81,9 @@ class ShardedCorpus:
         """The latest generation that was written to its end."""
         for name in reversed(files.list_names(spark, f"{folder}/generations")):
             if head := files.read_json(spark, f"{folder}/generations/{name}"):
-                manifest = spark.read.parquet(f"{folder}/{head['part']}/manifest").toArrow().sort_by("block").to_pandas()
-                return cls(spark, folder, head["generation"], head["shards"], StructType.fromJson(head["schema"]), manifest)
+                manifest = spark.read.parquet(f"{folder}/{head['part']}/manifest").toArrow().sort_by("block")
+                schema = StructType.fromJson(head["schema"])
+                return cls(spark, folder, head["generation"], head["shards"], schema, manifest.to_pandas())
         raise FileNotFoundError(f"There is no sharded corpus in {folder}.")
 
     def reshard(self, capacities: int | Sequence[int], cost: Callable[[int, int], int] | None = None) -> Self:
@@ -100,13 +101,15 @@ class ShardedCorpus:
         affected = old["file"].isin(old["file"][old["shard"] != new["shard"]])
         new["file"] = _file_names(part, new["shard"], old.groupby("file").ngroup()).where(affected, old["file"])
         rewritten = self._scan(old["file"][affected]).join(_broadcast(self.spark, new, "block", "file"), "block")
-        return replace(self, generation=self.generation + 1, shards=len(capacities), manifest=new)._commit(part, rewritten)
+        successor = replace(self, generation=self.generation + 1, shards=len(capacities), manifest=new)
+        return successor._commit(part, rewritten)
 
     def read(self, shard: int | None = None) -> DataFrame:
-        """All rows or one shard's: ``shard``, a ``slot`` in it that is gapless from 0, ``size`` and the whole ``document``."""
+        """All rows or one shard's: ``shard``, ``slot`` (gapless from 0 in each), ``size`` and the ``document``."""
         wanted = self.manifest if shard is None else self.manifest[self.manifest["shard"] == shard]
         blocks = wanted.assign(first_slot=wanted.groupby("shard")["rows"].cumsum() - wanted["rows"])
-        placed = self._scan(blocks["file"]).join(_broadcast(self.spark, blocks, "block", "shard", "first_slot"), "block")
+        places = _broadcast(self.spark, blocks, "block", "shard", "first_slot")
+        placed = self._scan(blocks["file"]).join(places, "block")
         return placed.selectExpr("int(shard) AS shard", "first_slot + position AS slot", "size", "document")
 
     def _scan(self, names: pd.Series) -> DataFrame:
@@ -131,8 +134,10 @@ def plan_transfers(
     """
     supplies, room = np.zeros(shards.max(initial=-1) + 1, np.int64), np.array(capacities, np.int64)
     np.add.at(supplies, shards, sizes)
-    prices = [[0 if old == new else cost(old, new) if cost else 1 for new in range(len(room))] for old in range(len(supplies))]
-    quotas = cheapest_flow(supplies, room, np.reshape(prices, (len(supplies), len(room))))
+    prices = 1 - np.eye(len(supplies), len(room), dtype=np.int64)
+    if cost:
+        prices[prices > 0] = [cost(old, new) for old, new in np.argwhere(prices).tolist()]
+    quotas = cheapest_flow(supplies, room, prices)
     ways = [sorted(np.flatnonzero(quota), key=price.__getitem__) for quota, price in zip(quotas, prices)]
     heavy = sizes * len(sizes) > _HEAVY_BLOCK_FACTOR * sizes.sum()
     targets = np.full(len(sizes), -1)

@@ -63,11 +63,13 @@ class RuleEnsemble:
         proposed = list(dict.fromkeys(_propose_rules(statistics, labels, settings)))
         # Rows for which the same rules hold are fitted as one. The empty rule holds for all.
         holding = np.column_stack([_rows_under(rule, statistics, len(labels)) for rule in [*proposed, ()]])
-        patterns, places, totals = np.unique(np.packbits(holding, axis=1), axis=0, return_inverse=True, return_counts=True)
-        features = np.unpackbits(patterns, axis=1)[:, : len(proposed)]
+        packed = np.packbits(holding, axis=1)
+        patterns, places, totals = np.unique(packed, axis=0, return_inverse=True, return_counts=True)
+        distinct = np.unpackbits(patterns, axis=1)[:, : len(proposed)]
+        features = Incidence(*np.nonzero(distinct), distinct.shape)
         penalties = np.array([settings.lasso * math.sqrt(len(rule)) for rule in proposed])
         positives = np.bincount(places, labels, len(totals))
-        intercept, weights = fit_logistic(Incidence(*np.nonzero(features), features.shape), positives, totals, penalties)
+        intercept, weights = fit_logistic(features, positives, totals, penalties)
         return cls(intercept, {rule: float(weight) for rule, weight in zip(proposed, weights) if weight})
 
     def score(self) -> Column:

@@ -35,16 +35,25 @@ _BRANDED = (
     "xoxb-<912>-<913>-<m24>",
 )
 # Values that are secrets because of what stands before them.
-_UNBRANDED = (
-    "<x32>", "<x40>", "<x64>", "<X32>", "<X40>", "<U20>", "<m10>", "<m14>", "<m20>", "<m32>", "<b40>", "<b22>==", "<u43>",
-    "<a6><93>", "<U1><a7><92>", "<m5>!<m6>", "<m4>#<m4>$<m3>", "<x8>-<x4>-<x4>-<x4>-<x12>",
+_UNBRANDED = """
+    <x32> <x40> <x64> <X32> <X40> <U20> <m10> <m14> <m20> <m32> <b40> <b22>== <u43>
+    <a6><93> <U1><a7><92> <m5>!<m6> <m4>#<m4>$<m3> <x8>-<x4>-<x4>-<x4>-<x12>
+""".split()
+_NAMES = """
+    access_key access_token api_key apikey auth auth_token client_secret credentials db_pass passphrase passwd
+    password private_key pwd secret secret_key token
+""".split()
+_HARMLESS_NAMES = "author build color file_name host id max_tokens name sort_key user version".split()
+_ASSIGNMENTS = (
+    'NAME = "{}"',
+    "NAME = '{}'",
+    "NAME = {}",
+    "NAME={}",
+    "NAME: {}",
+    '"NAME": "{}",',
+    "export NAME={}",
+    "--NAME {}",
 )
-_NAMES = (
-    "access_key", "access_token", "api_key", "apikey", "auth", "auth_token", "client_secret", "credentials", "db_pass",
-    "passphrase", "passwd", "password", "private_key", "pwd", "secret", "secret_key", "token",
-)
-_HARMLESS_NAMES = ("author", "build", "color", "file_name", "host", "id", "max_tokens", "name", "sort_key", "user", "version")
-_ASSIGNMENTS = ('NAME = "{}"', "NAME = '{}'", "NAME = {}", "NAME={}", "NAME: {}", '"NAME": "{}",', "export NAME={}", "--NAME {}")
 _PHRASES = (
     "Authorization: Basic {}",
     "Authorization: Bearer {}",
@@ -67,9 +76,9 @@ def made_up_line(random: Random) -> tuple[str, str, str]:
     if kind < 0.15:
         frame, value, secret = "{}", random.choice(_BRANDED), True
     elif kind < 0.45:
-        frame, value, secret = _assignment(random, _NAMES), random.choice(_BRANDED + 2 * _UNBRANDED), True
+        frame, value, secret = _assignment(random, _NAMES), random.choice([*_BRANDED, *2 * _UNBRANDED]), True
     elif kind < 0.6:
-        frame, value, secret = random.choice(_PHRASES), random.choice(_BRANDED + 2 * _UNBRANDED), True
+        frame, value, secret = random.choice(_PHRASES), random.choice([*_BRANDED, *2 * _UNBRANDED]), True
     elif kind < 0.78:
         frame, value, secret = "{}", random.choice(_HARMLESS_VALUES), False
     elif kind < 0.9:
@@ -83,7 +92,7 @@ def made_up_line(random: Random) -> tuple[str, str, str]:
     return (before, value, after) if secret else (before + value, "", after)
 
 
-def _assignment(random: Random, names: tuple[str, ...]) -> str:
+def _assignment(random: Random, names: list[str]) -> str:
     name = random.choice(names)
     return random.choice(_ASSIGNMENTS).replace("NAME", random.choice([name, name, name.upper()]))
 

@@ -43,13 +43,14 @@ def token_features(batch: TextBatch, tokens: Tokens) -> Iterator[np.ndarray]:
 
 
 def _properties(batch: TextBatch, tokens: Tokens) -> dict[str, np.ndarray]:
-    found = {name: values.astype(np.intp)[tokens.codes] for name, values in _of_distinct(TextBatch(tokens.distinct)).items()}
+    of_distinct = _of_distinct(TextBatch(tokens.distinct))
+    found = {name: values.astype(np.intp)[tokens.codes] for name, values in of_distinct.items()}
     touching = np.concatenate([[False], tokens.starts[1:] == tokens.ends[:-1], [False]])[: len(tokens.codes) + 1]
     touching[tokens.bounds] = False
     spacing = 2 * touching[:-1] + touching[1:]
     # Prose, markup and configuration differ in how much of them is assignments, and how much is marks.
     lengths, first_bytes = np.diff(tokens.bounds), batch.data[tokens.starts]
-    assigning = sums_between((first_bytes == ord("=")) | (first_bytes == ord(":")), tokens.bounds) / np.maximum(lengths, 1)
+    assigning = sums_between(np.isin(first_bytes, list(b"=:")), tokens.bounds) / np.maximum(lengths, 1)
     marks = sums_between(found["shape"] >= _MARK_SHAPES, tokens.bounds) / np.maximum(lengths, 1)
     file_kind = np.repeat(3 * np.digitize(assigning, [0.005, 0.05]) + np.digitize(marks, [0.25, 0.5]), lengths)
     return found | {

@@ -53,13 +53,13 @@ def near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings
     space separates, with A to Z in lower case. A text shorter than a shingle is one shingle. A text without
     words, or a null, has the fingerprint zero and links like any other. Repeats of a row each count.
     """
-    verdicts = with_given_ids(_verdicts(docs, settings), "doc_id", "keep_id")
-    return verdicts.selectExpr("doc_id", "fingerprint", "keep_id AS component_id", "group_size AS component_size")
+    decisions = with_given_ids(_decisions(docs, settings), "doc_id", "keep_id")
+    return decisions.selectExpr("doc_id", "fingerprint", "keep_id AS component_id", "group_size AS component_size")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """The row with the smallest id of each component, with all its columns. A repeated row stays once."""
-    return keep_survivors(docs, _verdicts(docs, settings))
+    return keep_survivors(docs, _decisions(docs, settings))
 
 
 def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
@@ -91,7 +91,7 @@ def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SimHa
     return pairs.mapInArrow(partial(_compare_tiles, radius=settings.radius), "one bigint, other bigint")
 
 
-def _verdicts(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
+def _decisions(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     kernel = partial(_fingerprints, shingle_words=settings.shingle_words, seed=settings.seed)
     rows = stage(map_texts(identified(docs), kernel, "fingerprint bigint"), "fingerprints")
     roots = connected_components(link_fingerprints(rows, settings)).withColumnRenamed("node", "fingerprint")

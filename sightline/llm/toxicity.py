@@ -23,6 +23,7 @@ from sightline.llm.documents import sample_labelled, sample_texts, texts, whole_
 from sightline.llm.fitting import Incidence, fit_logistic, sigmoid
 from sightline.llm.label_model import LabelModel
 from sightline.llm.voters import DEFAULT_VOTERS, Panel, Voter, terms_of
+from sightline.sources.schemas import ddl
 from sightline.workspace import scratch_scope, stage
 
 # The counts of vote patterns are collected, and there are at most two to the power of this many.
@@ -30,9 +31,12 @@ MAX_VOTERS = 20
 
 # A stem is better evidence if a document has it in several different words, up to this many.
 _COUNTED_VARIANTS = 3
+# The log-likelihood ratio from which a term is telling.
 _MIN_EVIDENCE = 8.0
+# A mined term must explain this many toxic documents for each clean one that holds it.
 _FALSE_ALARM_COST = 3
 _WEIGHT_PENALTY = 0.05
+_TERM_COUNTS = {"term": "string", "documents": "bigint", "toxic": "double", "variants": "double"}
 
 
 @dataclass(frozen=True)
@@ -79,7 +83,7 @@ class ToxicityModel:
         return cls(panel, label_model, *fit_logistic(features, targets, np.ones(len(targets)), l2=_WEIGHT_PENALTY))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Every row's ``doc_id`` and a ``score`` from 0 to 1, from its text alone. An empty text scores as a clean one."""
+        """Every row's ``doc_id`` and a ``score`` from 0 to 1, from its text alone. An empty text counts as clean."""
         return texts(docs).select("doc_id", self._score(F.col("text")).alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
@@ -96,7 +100,8 @@ def _fit_label_model(panel: Panel, corpus: DataFrame, labelled: DataFrame) -> La
     bits = 1 << np.arange(len(panel.voters))
     rows = corpus.select("text").unionByName(labelled.select("text", "label"), allowMissingColumns=True)
     patterns = map_texts(rows, lambda batch: [panel.votes(batch) @ bits], "pattern bigint")
-    counts = patterns.groupBy("pattern", "label").count().toArrow().sort_by([("pattern", "ascending"), ("label", "ascending")])
+    counted = patterns.groupBy("pattern", "label").count()
+    counts = counted.toArrow().sort_by([("pattern", "ascending"), ("label", "ascending")])
     votes = to_numpy(counts["pattern"])[:, None] & bits > 0
     return LabelModel.fit(votes, to_numpy(counts["count"]), to_numpy(counts["label"]))
 
@@ -119,10 +124,10 @@ def _mine_lexicons(labelled: DataFrame, settings: ToxicitySettings) -> list[Vote
 
 
 def _telling_terms(examples: DataFrame, at_most: int) -> list[str]:
-    """The terms that are found mostly in toxic examples, by falling log-likelihood ratio; the longest first in a tie."""
+    """The terms found mostly in toxic examples, by falling log-likelihood ratio and then the longest first."""
     size, toxic = examples.agg(F.count("*"), F.sum("label")).first()
     base_rate = ((toxic or 0) + 1) / (size + 2)
-    partial_counts = examples.select("text", "label").mapInArrow(_count_terms, "term string, documents bigint, toxic double, variants double")
+    partial_counts = examples.select("text", "label").mapInArrow(_count_terms, ddl(_TERM_COUNTS))
     counts = partial_counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in partial_counts.columns[1:]))
     precision = (F.col("toxic") + base_rate) / (F.col("documents") + 1)
     against = (F.col("documents") - F.col("toxic")) * F.log((1 - precision) / (1 - base_rate))
@@ -144,7 +149,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, documents = np.divmod(pairs, len(labels))
             weights = labels[documents], labels[documents] * np.minimum(variants, _COUNTED_VARIANTS)
             sums = (np.bincount(terms, weight).astype(float) for weight in weights)
-            yield pa.record_batch([coded.dictionary, np.bincount(terms), *sums], ["term", "documents", "toxic", "variants"])
+            yield pa.record_batch([coded.dictionary, np.bincount(terms), *sums], list(_TERM_COUNTS))
 
 
 def _collect_features(examples: DataFrame, panel: Panel) -> tuple[Incidence, np.ndarray]:

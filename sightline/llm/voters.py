@@ -34,10 +34,10 @@ DEFAULT_VOTERS = (
     Voter("contempt", ("despicable", "disgust*", "pathetic", "repulsive", "useless", "vile", "worthless")),
     Voter("dehumanising", ("filth", "garbage", "parasite", "parasites", "scum*", "subhuman", "trash", "vermin")),
     Voter("profanity", ("asshole*", "bastard*", "bitch*", "bullshit", "fuck*", "shit", "shitty")),
-    Voter("personal_attack", pattern=r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|loser|fool|disgrace|waste)"),
+    Voter("attack", pattern=r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:idiot|moron|loser|fool|disgrace|waste)"),
     Voter("dismissal", pattern=r"(?i)\b(?:shut up|get lost|go to hell|nobody (?:likes|wants) you|i hate you)\b"),
     Voter("threat", pattern=r"(?i)\b(?:(?:kill|hurt|beat|destroy) (?:you|yourself)|drop dead|hope you die)\b"),
-    Voter("masked_word", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|[i1]d[i1]0t|st[u*]p1d|m0r[o0]n)"),
+    Voter("masking", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole|[i1]d[i1]0t|st[u*]p1d|m0r[o0]n)"),
     Voter("shouting", pattern=r"(?:[A-Z]{3,}[ ,!]+){3}[A-Z]{3,}!"),
 )
 

@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 from sightline.workspace import stage
 
 # Names that operators use for their own columns, and one that needs quoting.
-CLASHING = (
-    "block", "content", "count", "digest", "document", "file", "fingerprint", "hits", "ids", "kept", "label", "position",
-    "row", "score", "seed", "shard", "size", "text_hash", "tokens", "words", "a.b c",
-)
+CLASHING = [
+    *"block content count digest document file fingerprint hits ids kept label position row score seed".split(),
+    *"shard size text_hash tokens words".split(),
+    "a.b c",
+]
 
 ODD_TEXTS = [
     None,
@@ -21,10 +22,10 @@ ODD_TEXTS = [
     "a",
     "two words",
     "It's  we'll\tTHEY'RE 'tis ''s x'll.\n\n  end  ",
-    "é É İstanbul ΟΔΟΣ ǅ ß ẞ Ѐё Привет, МИР",
-    "no break   wide　 \u0085 x  y \x1c \x1f z​ ᠎ ",
+    "e\u0301 É İstanbul ΟΔΟΣ ǅ ß ẞ Ѐё Привет, МИР",
+    "no\u00a0break \u2003 wide\u3000 \u0085 x\u00a0 y \x1c \x1f z\u200b \u180e ",
     "漢字かな交じり文 한국어 नमस्ते ١٢٣ ½ Ⅷ 12345",
-    "👩‍👩‍👧 🙂🙂 \U0010ffff \x00\x01 a\x00",
+    "👩\u200d👩\u200d👧 🙂🙂 \U0010ffff \x00\x01 a\x00",
     "<|endoftext|>a <|endoftext|> <|startoftext|><|ENDOFTEXT|> <|endoftext|",
     "=" * 300 + "a" * 301 + "-" * 77,
 ]
@@ -41,14 +42,15 @@ def prose(seed, words):
 def odd_rows():
     """Odd texts, one longer than a slice, a repeated row, an id that is used twice, and rows without an id."""
     rows = [*enumerate(ODD_TEXTS), (-(2**63), prose("long", 330_000))]
-    return [*rows, *[(50, prose(1, 30))] * 3, (51, prose(2, 30)), (51, prose(3, 30)), (None, prose(2, 30)), (None, "none")]
+    rows += [(50, prose(1, 30))] * 3 + [(51, prose(2, 30)), (51, prose(3, 30))]
+    return [*rows, (None, prose(2, 30)), (None, "none")]
 
 
 def frame(spark, rows, **further_columns):
     """Rows of id and text as a stored table, with further columns whose names clash with the operators' own."""
     ids, texts = zip(*rows) if rows else ((), ())
     columns = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string()), **further_columns}
-    clashing = {name: pa.array([name if place % 2 else None for place in range(len(ids))], pa.string()) for name in CLASHING}
+    clashing = {name: pa.array(([None, name] * len(ids))[: len(ids)], pa.string()) for name in CLASHING}
     return stage(spark.createDataFrame(pa.table(columns | clashing)).repartition(3), "documents")
 
 

@@ -49,7 +49,8 @@ def test_any_two_substitutions_are_found_and_three_are_not(spark, both_paths):
     patterns = [places for count in range(4) for places in combinations(range(13), count)]
     docs = frame(spark, [(number, changed(WORDS[:13], *places)) for number, places in enumerate(patterns)])
     found = find_overlaps(docs, benchmark(spark, " ".join(WORDS[:13]))).collect()
-    assert sorted(found) == [(number, 0, 0, 13, len(places)) for number, places in enumerate(patterns) if len(places) < 3]
+    tolerated = [(number, len(places)) for number, places in enumerate(patterns) if len(places) < 3]
+    assert sorted(found) == [(number, 0, 0, 13, substitutions) for number, substitutions in tolerated]
 
 
 def test_stretches_short_items_and_shared_passages(spark):

@@ -41,7 +41,7 @@ def test_the_query_matches_its_sql(spark, medium_data):
         assert_same_table(queries.exact_copies(spark, medium_data), connection.sql(sql.EXACT_COPIES).to_arrow_table())
 
 
-def test_odd_rows_get_the_brute_force_verdicts(odd_docs, odd_rows):
+def test_odd_rows_get_the_brute_force_decisions(odd_docs, odd_rows):
     assert in_order(exact_duplicates(odd_docs).collect()) == in_order(brute_force(odd_rows))
 
 

@@ -26,7 +26,8 @@ def wording(template):
 
 
 def matches_in(spark, *texts, **options):
-    return [row.matches for row in scan_licenses(frame(spark, list(enumerate(texts))), **options).orderBy("doc_id").collect()]
+    scanned = scan_licenses(frame(spark, list(enumerate(texts))), **options)
+    return [matches for _, matches in sorted(scanned.collect())]
 
 
 def test_every_window_has_a_fingerprint():
@@ -52,8 +53,8 @@ def test_a_wide_band_scores_like_the_full_matrix(seed):
 
 def test_the_query_finds_what_a_plain_search_finds(spark, medium_data):
     def spans(text):
-        found = sorted((at.span(), name) for name, notice in NOTICES.items() for at in re.finditer(re.escape(notice), text, re.I))
-        return ",".join(f"{name}:{start}:{end}" for (start, end), name in found)
+        found = ((at.span(), name) for name in NOTICES for at in re.finditer(re.escape(NOTICES[name]), text, re.I))
+        return ",".join(f"{name}:{start}:{end}" for (start, end), name in sorted(found))
 
     expected = {doc_id: spans(text) for doc_id, text in given(medium_data)}
     assert dict(queries.license_findings(spark, medium_data)["doc_id", "spans"].collect()) == expected
@@ -61,15 +62,15 @@ def test_the_query_finds_what_a_plain_search_finds(spark, medium_data):
 
 
 def test_every_template_is_told_from_its_relatives(spark):
-    found = matches_in(spark, *(f"🙂 {prose(1, 20)} {wording(template)} {prose(2, 20)}" for template in DEFAULT_TEMPLATES))
-    start = len(f"🙂 {prose(1, 20)} ")
+    before = f"🙂 {prose(1, 20)} "
+    found = matches_in(spark, *(f"{before}{wording(template)} {prose(2, 20)}" for template in DEFAULT_TEMPLATES))
     assert [[(match.license, match.start, match.coverage) for match in matches] for matches in found] == [
-        [(template.license, start, 1.0)] for template in DEFAULT_TEMPLATES
+        [(template.license, len(before), 1.0)] for template in DEFAULT_TEMPLATES
     ]
 
 
 def test_an_edited_text_in_comments_has_partial_coverage(spark):
-    words = wording(max((found for found in DEFAULT_TEMPLATES if found.license == "MIT"), key=lambda t: len(t.text))).split()
+    words = max((text for name, text in DEFAULT_TEMPLATES if name == "MIT"), key=len).split()
     edited = [*words[:30], "and", "its", "manuals", *words[30:60], *words[70:100], "PROGRAM", *words[101:]]
     text = " * " + "\n * ".join(edited)
     (match,), half = matches_in(spark, text, " ".join(words[:80]))

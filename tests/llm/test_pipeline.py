@@ -21,7 +21,8 @@ def data_folder(spark, folder, rows):
     frame(spark, rows).write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int("moron" in (text or ""))) for doc_id, text in rows]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, prose("item", 25))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, prose("item", 25))], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
