@@ -45,7 +45,7 @@ def load_transactions(uploads: DataFrame, output_folder: str) -> DataFrame:
 
 
 def load_lookup_files(spark: SparkSession, workbook_paths: Mapping[str, str], output_folder: str) -> DataFrame:
-    """Write the lookups as typed tables, from a workbook file or folder for each, and list the files that are skipped."""
+    """Write the lookups as typed tables, from a workbook file or folder for each, and list the skipped files."""
     files.require_paths(spark, workbook_paths)
     return load_lookups(lookup_sheets.read_uploads(spark, workbook_paths), output_folder)
 
@@ -56,17 +56,11 @@ def load_lookups(uploads: DataFrame, output_folder: str) -> DataFrame:
     Repeated ids and rows stay. A file that can't be read, lacks a column or is for no known lookup is
     listed and doesn't stop the job.
     """
-    spark, folder = uploads.sparkSession, scratch_folder(uploads.sparkSession, "lookups")
+    spark = uploads.sparkSession
+    kept = scratch_folder(spark, "lookups")
     with scratch_scope(spark):
-        decoded = stage(lookup_sheets.decode(uploads), "decoded")
-        rows, _ = concurrently(
-            spark,
-            lambda: files.write_table(lookup_sheets.sheet_rows(decoded), folder, "sheet_rows"),
-            lambda: _list_skipped(workbooks.skipped_files(decoded, "table_name"), output_folder, QUARANTINED_LOOKUP_FILES),
-        )
-    tables = {name: lookup_sheets.one_lookup(rows, name, *workbooks.UPLOAD_ORDER) for name in LOOKUPS}
-    sheets_folder = f"{output_folder}/{LOOKUP_SHEETS}"
-    concurrently(spark, *(partial(files.write_table, table, sheets_folder, f"{name}.parquet") for name, table in tables.items()))
+        rows = files.write_table(_lookup_rows(uploads, output_folder), kept, "sheet_rows")
+    _write_lookups(rows, f"{output_folder}/{LOOKUP_SHEETS}", *workbooks.UPLOAD_ORDER)
     return rows
 
 
@@ -75,18 +69,10 @@ def load_edition(uploads: DataFrame, output_folder: str) -> dict[str, DataFrame]
 
     Rows without an id or with a repeated one go to a quarantine table.
     """
-    spark, folder = uploads.sparkSession, f"{output_folder}/{EDITION}"
-    with scratch_scope(spark):
-        decoded = stage(lookup_sheets.decode(uploads), "decoded")
-        rows = stage(lookup_sheets.with_problem(stage(lookup_sheets.sheet_rows(decoded), "sheet_rows")), "checked_rows")
-        tables = {name: lookup_sheets.one_lookup(rows.where(F.isnull("problem")), name) for name in LOOKUPS}
-        *written, _, _ = concurrently(
-            spark,
-            *(partial(files.write_table, table, folder, f"{name}.parquet") for name, table in tables.items()),
-            lambda: files.write_table(rows.where(F.isnotnull("problem")), output_folder, QUARANTINED_LOOKUP_ROWS),
-            lambda: _list_skipped(workbooks.skipped_files(decoded, "table_name"), output_folder, QUARANTINED_LOOKUP_FILES),
-        )
-    return dict(zip(tables, written))
+    with scratch_scope(uploads.sparkSession):
+        rows = stage(lookup_sheets.with_problem(stage(_lookup_rows(uploads, output_folder), "sheet_rows")), "checked")
+        files.write_table(rows.where(F.isnotnull("problem")), output_folder, QUARANTINED_LOOKUP_ROWS)
+        return _write_lookups(rows.where(F.isnull("problem")), f"{output_folder}/{EDITION}")
 
 
 def load_sheets(spark: SparkSession, table: str, workbook_path: str, data_folder: str) -> DataFrame:
@@ -105,6 +91,19 @@ def load_sheets(spark: SparkSession, table: str, workbook_path: str, data_folder
     return files.write_table(conform(rows.drop("file_name", "sheet_row"), table), data_folder, f"{table}.parquet")
 
 
+def _lookup_rows(uploads: DataFrame, output_folder: str) -> DataFrame:
+    decoded = stage(lookup_sheets.decode(uploads), "decoded")
+    _list_skipped(workbooks.skipped_files(decoded, "table_name"), output_folder, QUARANTINED_LOOKUP_FILES)
+    return lookup_sheets.sheet_rows(decoded)
+
+
+def _write_lookups(rows: DataFrame, folder: str, *carried: str) -> dict[str, DataFrame]:
+    def write(name: str) -> DataFrame:
+        return files.write_table(lookup_sheets.one_lookup(rows, name, *carried), folder, f"{name}.parquet")
+
+    return dict(zip(LOOKUPS, concurrently(rows.sparkSession, *(partial(write, name) for name in LOOKUPS))))
+
+
 def _list_skipped(skipped: DataFrame, output_folder: str, name: str) -> None:
     if count := files.write_table(skipped, output_folder, name).count():
         log.warning("Skipped %d workbooks; they are listed in %s/%s.", count, output_folder, name)

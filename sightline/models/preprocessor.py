@@ -41,7 +41,8 @@ class Preprocessor:
             users, attractions, moments = preprocessing.visit_figures(visits)
             return users, attractions, {name: (mean, scale) for name, mean, scale in moments.collect()}
 
-        (medians, codes), (*figures, moments) = concurrently(master.sparkSession, medians_and_codes, figures_and_moments)
+        spark = master.sparkSession
+        (medians, codes), (*figures, moments) = concurrently(spark, medians_and_codes, figures_and_moments)
         return cls(*figures, codes, medians, moments)
 
     @classmethod

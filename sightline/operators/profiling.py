@@ -60,7 +60,8 @@ def describe_column(rows: DataFrame, column: str) -> DataFrame:
 def summary_and_ratings(master: DataFrame) -> tuple[dict[str, int], dict[str, float]]:
     """The figures of ``summarize``, and those of ``describe_column`` for the rating, from one pass over the master."""
     facets = "stack(3, 'user', user_id, double(NULL), 'attraction', attraction_id, NULL, 'rating', NULL, rating)"
-    counts = stage(master.selectExpr(f"{facets} AS (facet, id, value)").groupBy("facet", "id", "value").count(), "counts")
+    stacked = master.selectExpr(f"{facets} AS (facet, id, value)")
+    counts = stage(stacked.groupBy(*stacked.columns).count(), "counts")
     summary = counts.selectExpr(
         "coalesce(sum(count) FILTER (WHERE facet = 'user'), 0) AS visits",
         f"{len(master.columns)} AS column_count",

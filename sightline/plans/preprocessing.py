@@ -56,14 +56,15 @@ def processed_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and save preprocessing from the history alone, then process it and the new ``batch`` from the saved state."""
+    """Learn and save preprocessing from the history alone, and process both it and the new ``batch`` with that."""
     tables, state_folder = read_tables(spark, data_dir), scratch_folder(spark, "preprocessing")
     tables["visits"] = tables["visits"].withColumn("is_new", utc_year(F.col("loaded_at")) >= FIRST_NEW_YEAR)
     master = stage(markers_to_nulls(build_master(tables)), "master")
     history, new = master.where("NOT is_new").drop("is_new"), master.where("is_new").drop("is_new")
 
     def labelled(processed: DataFrame, batch: str) -> DataFrame:
-        return processed.select(*map(quoted, processed.drop(*KNOWN_FLAGS).columns), F.lit(batch).alias("batch"), *KNOWN_FLAGS)
+        columns = map(quoted, processed.drop(*KNOWN_FLAGS).columns)
+        return processed.select(*columns, F.lit(batch).alias("batch"), *KNOWN_FLAGS)
 
     learned = labelled(learn_state(history, state_folder).apply(history), "history")
     return learned.union(labelled(apply_state(state_folder, new, scratch_folder(spark, "batch")).processed, "new"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sightline.functions.columns import quoted, select_as, text_columns
 from sightline.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, marker_to_null
-from sightline.sources import files
 
 # A file whose cells may hold line breaks can't be split, so files are kept small instead.
 ROWS_PER_FILE = 500_000

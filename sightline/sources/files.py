@@ -33,9 +33,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def require_paths(spark: SparkSession, paths: Mapping[str, str | None]) -> None:
     """Stop with a message that names every input that has no path, or whose path is absent."""
-    absent = [f"{name} ({path or 'no path given'})" for name, path in paths.items() if not (path and exists(spark, path))]
-    if absent:
-        raise FileNotFoundError(f"These inputs are absent: {', '.join(absent)}")
+    if absent := [name for name, path in paths.items() if not (path and exists(spark, path))]:
+        named = ", ".join(f"{name} ({paths[name] or 'no path given'})" for name in absent)
+        raise FileNotFoundError(f"These inputs are absent: {named}")
 
 
 def input_files(scan: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ _FIELDS_OF = {
 
 def read_uploads(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The uploads in a workbook file, or a folder of them, per lookup."""
-    parts = (workbooks.read_upload_folder(spark, path).withColumn("table_name", F.lit(name)) for name, path in paths.items())
+    parts = (workbooks.read_upload_folder(spark, paths[name]).withColumn("table_name", F.lit(name)) for name in paths)
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -162,5 +162,6 @@ def _revised_lookups(tables):
     headers = {name: list(map(header_of, INPUTS[name])) for name in LOOKUPS}
     users, *others = [(f"{name}.xlsx", name, START, workbook(headers[name], *revised[name])) for name in LOOKUPS]
     later = workbook(headers["cities"], (1, "Renamed", 2), (99.0, "Found", "1"), (None, "No id", 1))
-    others += [("a later.xlsx", "cities", START + timedelta(days=1), later), ("100% empty + lost.xlsx", "cities", START, b"")]
+    others += [("a later.xlsx", "cities", START + timedelta(days=1), later)]
+    others += [("100% empty + lost.xlsx", "cities", START, b"")]
     return {"traveler_workbooks": [users], "lookup_workbooks": others}

@@ -32,9 +32,9 @@ def edition(spark, folder):
 
 
 def test_rows_are_typed_and_unfit_files_are_listed(spark, tmp_path):
-    users = [["Budget", "Segment", "CityId", "UserId"], ["1e999", " Na", "3.9", 2**53 + 1], [" 2.5 ", "NA", None, "x"], []]
+    users = [["Budget", "Segment", "CityId", "UserId"], ["1e999", " Na", "3.9", 2**53 + 1], [" 2.5 ", "NA", None, "x"]]
     uploads = [
-        ("User.xlsx", "travelers", START, workbook(*users, [None, "None"])),
+        ("User.xlsx", "travelers", START, workbook(*users, [], [None, "None"])),
         ("City.xlsx", "cities", START, workbook(["CityId", "CityName", "CountryId"], [1, "a", 2])),
         ("Mode.xlsx", "Visit_Modes", START, workbook(["VisitModeId", "VisitModeName"], [1, "a"])),
         ("Type.xlsx", "attraction_types", START, b"no workbook"),
@@ -75,12 +75,13 @@ def test_the_master_is_built_from_nine_inputs_of_xlsx_files(spark, odd_data, tmp
         (tmp_path / table).mkdir(exist_ok=True)
         (tmp_path / table / name).write_bytes(content)
         os.utime(tmp_path / table / name, (0, uploaded_at.timestamp()))
-    paths = {name: str(tmp_path / name) for name in ("visits", *LOOKUPS)} | {"regions": f"{tmp_path}/regions/regions.xlsx"}
+    paths = {name: str(tmp_path / name) for name in ("visits", *LOOKUPS)}
+    paths["regions"] += "/regions.xlsx"
     cli.main(["clean-sheets", str(tmp_path / "out"), *(f"{name}={path}" for name, path in paths.items())])
     expected = markers_to_nulls(workbooks.nine_workbooks_to_master(spark, odd_data))
     assert_same_table(read_csv(spark, str(tmp_path / "out" / clean.MASTER), dict(expected.dtypes)), expected)
     set_aside = spark.read.parquet(str(tmp_path / "out" / load.QUARANTINED_LOOKUP_ROWS))
-    assert rows_of(set_aside["table_name", "id", "problem"]) == [("cities", None, "no_id"), ("cities", 1, "repeated_id")]
+    assert rows_of(set_aside["id", "name", "problem"]) == [(None, "No id", "no_id"), (1, "Renamed", "repeated_id")]
     skipped = spark.read.parquet(str(tmp_path / "out" / load.QUARANTINED_LOOKUP_FILES))
     assert rows_of(skipped.select("file_name")) == [("100% empty + lost.xlsx",)]
     with pytest.raises(FileNotFoundError, match="absent: cities .*nowhere"):

@@ -32,8 +32,10 @@ def test_a_batch_is_processed_from_the_state_alone(spark, master, first_run, tmp
     known = master.where("transaction_id % 5 = 0")
     strange = {"transaction_id": -99, "user_id": 5555, "visit_mode": 42, "country_name": "atlantis"}
     stranger = master.na.drop().limit(1).withColumns({name: F.lit(value) for name, value in strange.items()})
-    result = preprocess_batch(spark, str(state), write_csv(known.union(stranger), str(tmp_path), "batch"), str(tmp_path))
-    assert_same_table(result.processed.where("user_known").drop(*KNOWN_FLAGS), first.processed.where("transaction_id % 5 = 0"))
+    batch_csv = write_csv(known.union(stranger), str(tmp_path), "batch")
+    result = preprocess_batch(spark, str(state), batch_csv, str(tmp_path))
+    as_before = first.processed.where("transaction_id % 5 = 0")
+    assert_same_table(result.processed.where("user_known").drop(*KNOWN_FLAGS), as_before)
     (new,) = result.processed.where("NOT user_known").collect()
     mean, scale = Preprocessor.load(spark, str(state)).moments["user_total_visits"]
     assert (new.visit_mode, new.country_name, new.attraction_known) == (None, None, True)
@@ -50,7 +52,8 @@ def test_a_missing_piece_of_the_state_is_named(spark, first_run, tmp_path, piece
 
 def test_without_history_codes_and_scores_are_null_and_gaps_stay(master):
     processed = Preprocessor.fit(master.limit(0)).apply(master)
-    assert rows_of(processed["rating", "visit_mode", "user_total_visits", "user_known"].distinct()) == [(None, None, None, False)]
+    learned = processed["rating", "visit_mode", "user_total_visits", "user_known"]
+    assert rows_of(learned.distinct()) == [(None, None, None, False)]
     assert 0 < processed.where("budget IS NULL").count() < processed.count()
 
 
