@@ -22,21 +22,19 @@ from sightline.llm.batches import TextBatch, map_texts, score_text, sliced
 from sightline.llm.documents import sample_labelled, sample_texts, texts, whole_text
 from sightline.llm.fitting import Incidence, fit_logistic, sigmoid
 from sightline.llm.label_model import LabelModel
-from sightline.llm.voters import DEFAULT_VOTERS, Panel, Voter, terms_of
+from sightline.llm.voters import DEFAULT_VOTERS, STEM_ENDINGS, Panel, Voter, terms_of
 from sightline.sources.schemas import ddl
 from sightline.workspace import scratch_scope, stage
 
 # The counts of vote patterns are collected, and there are at most two to the power of this many.
 MAX_VOTERS = 20
 
-# A stem is better evidence if a document has it in several different words, up to this many.
-_COUNTED_VARIANTS = 3
 # The log-likelihood ratio from which a term is telling.
 _MIN_EVIDENCE = 8.0
 # A mined term must explain this many toxic documents for each clean one that holds it.
 _FALSE_ALARM_COST = 3
 _WEIGHT_PENALTY = 0.05
-_TERM_COUNTS = {"term": "string", "documents": "bigint", "toxic": "double", "variants": "double"}
+_TERM_COUNTS = {"term": "string", "documents": "double", "toxic": "double", "variants": "double"}
 
 
 @dataclass(frozen=True)
@@ -137,7 +135,7 @@ def _telling_terms(examples: DataFrame, at_most: int) -> list[str]:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice and term: its documents, the sum of their labels, and that sum weighted by the term's variants."""
+    """Per slice and term: its documents, the sum of their labels, and that sum weighted by its different words."""
     for part in sliced(batches):
         words, labels = TextBatch(pc.utf8_lower(part["text"])).words(), to_numpy(part["label"])
         owners = np.repeat(np.arange(len(labels)), np.diff(words.bounds))
@@ -147,9 +145,13 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms = to_numpy(coded.indices.fill_null(-1)).astype(np.int64)[codes]
             pairs, variants = np.unique_counts((terms * len(labels) + owners)[terms >= 0])
             terms, documents = np.divmod(pairs, len(labels))
-            weights = labels[documents], labels[documents] * np.minimum(variants, _COUNTED_VARIANTS)
-            sums = (np.bincount(terms, weight).astype(float) for weight in weights)
-            yield pa.record_batch([coded.dictionary, np.bincount(terms), *sums], list(_TERM_COUNTS))
+            weights = np.ones(len(pairs)), labels[documents], labels[documents] * variants.clip(max=max(STEM_ENDINGS))
+            for needed, ending in STEM_ENDINGS.items():
+                enough = variants >= needed
+                sums = np.array([np.bincount(terms[enough], weight[enough]) for weight in weights], float)
+                seen = np.flatnonzero(sums[0])
+                names = pc.replace_substring(coded.dictionary.take(seen), "*", ending)
+                yield pa.record_batch([names, *sums.take(seen, axis=1)], list(_TERM_COUNTS))
 
 
 def _collect_features(examples: DataFrame, panel: Panel) -> tuple[Incidence, np.ndarray]:

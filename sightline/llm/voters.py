@@ -1,7 +1,8 @@
 """Lexicon and pattern voters, each of which says of a text that it looks toxic, or says nothing.
 
 A term is a word in lower case, or a stem of four to seven characters followed by ``*`` for all the words
-that begin with it.
+that begin with it. Some stems are harmless once and telling when they come again: followed by ``*2`` or ``*3``,
+a stem counts only in a text that has so many different words with it.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from sightline.llm.batches import TextBatch
 from sightline.llm.fitting import Incidence
 
 STEM_LENGTHS = (4, 5, 6, 7)
+# How a stem's term ends, by the number of different words that it asks for.
+STEM_ENDINGS = {1: "*", 2: "*2", 3: "*3"}
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,11 @@ class Panel:
         self.terms = list(dict.fromkeys([*further_terms, *(term for voter in voters for term in voter.terms)]))
         self.features = [*(f"<{voter.name}>" for voter in voters), *self.terms]
         self._in_lexicon = [np.isin(self.terms, voter.terms) for voter in voters]
+        # What single words are compared with, and for each number of different words the term that this makes.
+        parts = [term.partition("*") for term in self.terms]
+        self._sought, places = np.unique_inverse(np.array([stem + star for stem, star, _ in parts], str))
+        self._term_at = np.full((len(STEM_ENDINGS), len(self._sought)), -1)
+        self._term_at[[int(words or 1) - 1 for _, _, words in parts], places] = np.arange(len(parts))
 
     def votes(self, batch: TextBatch) -> np.ndarray:
         """A matrix of texts by voters."""
@@ -80,9 +88,16 @@ class Panel:
         return votes
 
     def _term_hits(self, batch: TextBatch) -> Incidence:
-        words, wanted = batch.words(), pa.array(self.terms, pa.string())
-        numbers = np.array([to_numpy(pc.index_in(terms, wanted).fill_null(-1)) for terms in terms_of(words.distinct)])
+        words, sought = batch.words(), pa.array(self._sought.tolist(), pa.string())
+        forms = terms_of(words.distinct)
+        numbers = np.array([to_numpy(pc.index_in(form, sought).fill_null(-1)) for form in forms])
         found = np.flatnonzero((numbers >= 0).any(axis=0)[words.codes])
-        terms = numbers[:, words.codes[found]]
-        rows, columns = np.divmod(np.unique((words.text_of(found) * len(wanted) + terms)[terms >= 0]), len(wanted))
-        return Incidence(rows, columns, (len(batch), len(wanted)))
+        # Each text counts a word once, whatever its case.
+        caseless = to_numpy(forms[0].take(words.codes[found]).dictionary_encode().indices)
+        found = found[np.unique(words.text_of(found) * len(found) + caseless, return_index=True)[1]]
+        matched = numbers[:, words.codes[found]]
+        pairs, variants = np.unique_counts((words.text_of(found) * len(sought) + matched)[matched >= 0])
+        rows, places = np.divmod(pairs, len(sought))
+        terms = self._term_at[:, places]
+        holds = (terms >= 0) & (variants >= np.array(list(STEM_ENDINGS))[:, None])
+        return Incidence(np.broadcast_to(rows, terms.shape)[holds], terms[holds], (len(batch), len(self.terms)))

@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightline.llm import queries
+from sightline.llm.batches import TextBatch
 from sightline.llm.fitting import Incidence, fit_logistic, minimize, sigmoid
 from sightline.llm.label_model import LabelModel
 from sightline.llm.quality import QualityModel, text_statistics
 from sightline.llm.rule_ensemble import RuleEnsemble
 from sightline.llm.toxicity import ToxicityModel
+from sightline.llm.voters import Panel, Voter
 from tests.helpers import physical_plan
 from tests.llm.corpus import frame, given, in_order, prose
 
@@ -50,6 +52,16 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels():
     assert np.mean((model.posterior(votes) > 0.5) == toxic) > np.mean((votes.sum(axis=1) >= 2) == toxic)
 
 
+def test_words_stems_and_repeated_stems_are_found_whatever_their_case():
+    panel = Panel([Voter("twice", ("zorb*2",)), Voter("loud", pattern="!!")], ["zorb", "zorb*", "zorb*3", "ölba*"])
+    seen = panel.observe(TextBatch(pa.array(["Zorbag zorbag, ZORBAG", "", "zorb zorbed!!", "azorb Ölbaum"])))
+    assert [(row, panel.features[column]) for row, column in zip(seen.rows, seen.columns)] == [
+        (0, "zorb*"),
+        *((2, feature) for feature in ("<twice>", "<loud>", "zorb", "zorb*", "zorb*2")),
+        (3, "ölba*"),
+    ]
+
+
 def test_rules_are_sparse_and_compile_to_the_same_scores(spark):
     statistics = dict(zip("abcd", np.random.default_rng(0).random((4, 4000))))
     labels = ((statistics["a"] > 0.5) & (statistics["b"] <= 0.3) | (statistics["c"] > 0.9)).astype(float)
