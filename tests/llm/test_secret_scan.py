@@ -68,7 +68,8 @@ def test_the_query_keeps_the_base_spans_and_leaves_clean_texts_alone(spark, smal
         listed = [":".join(map(str, span)) for span in spans]
         assert list(row[1:4]) == [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert row.spans == ",".join(listed)
+        assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == listed
+        assert set(re.findall(rf"{TAGGED}:(\d+:\d+)", row.spans)) == {f"{start}:{end}" for _, start, end in spans}
     assert not found
 
 
