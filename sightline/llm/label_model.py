@@ -9,9 +9,10 @@ from sightline.llm.fitting import minimize, sigmoid
 
 # Before any data, a voter that fires alone is taken to be right this often, with the weight of one document.
 _PRIOR_ACCURACY = 0.9
-_CORRELATION_PENALTY = 2.0
+# All unlabelled documents together count as at most so many, and as at most this share of the labelled ones.
 _UNLABELLED_WEIGHT = 5000
 _UNLABELLED_PER_LABEL = 0.25
+_CORRELATION_PENALTY = 2.0
 _RATE_PENALTY = 0.002
 
 

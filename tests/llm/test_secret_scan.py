@@ -61,16 +61,16 @@ def test_cutting_the_chain_gives_the_spans_of_whole_viterbi_paths(seed):
     assert list(tagger.spans(emissions, np.array(bounds))) == expected
 
 
-def test_the_query_keeps_the_base_spans_and_leaves_clean_texts_alone(spark, small_data):
-    found = {row.doc_id: row for row in queries.secret_findings(spark, small_data).collect()}
-    for doc_id, text in given(small_data):
+def test_the_query_keeps_the_base_spans_and_leaves_clean_texts_alone(spark, medium_data):
+    found = {row.doc_id: row for row in queries.secret_findings(spark, medium_data).collect()}
+    for doc_id, text in given(medium_data):
         spans, row = base_spans(text), found.pop(doc_id)
         listed = [":".join(map(str, span)) for span in spans]
         assert list(row[1:4]) == [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == listed
         assert set(re.findall(rf"{TAGGED}:(\d+:\d+)", row.spans)) == {f"{start}:{end}" for _, start, end in spans}
-    assert not found
+    assert not found and any(base_spans(text) for _, text in given(medium_data))
 
 
 def test_odd_rows_and_edge_cases_keep_their_base_spans(spark, scanner, odd_rows):
