@@ -5,16 +5,17 @@ exclusive-or and bit count, unless their population counts differ by more than t
 of their fingerprints can be within it.
 
 That skips about half of all pairs, so the work would still be quadratic. The fingerprints are therefore
-dealt into cells before they are tiled. Two that are within the radius agree on at least one of
-``radius + 1`` bands of bits, so dealing them once by each band puts them in a common cell, and no link
-is lost.
+dealt into cells before they are tiled. Their bits are cut into bands, and two that are within the radius
+agree on all but ``radius`` of these. Dealing them once by each such choice of bands puts them in a common
+cell, so no link is lost (Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007).
+A larger corpus gets more bands, whose longer keys keep the cells at one size.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from sightline.operators.joins import join_lookup
 from sightline.workspace import stage
 
 _SHINGLES_AT_ONCE = 1 << 16
+# A fingerprint is dealt at most so many times. Where that isn't enough, cells have more tiles instead.
+_MOST_KEYS = 64
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,7 @@ def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SimHa
     and a task reduces the links it finds to one per fingerprint.
     """
     distinct = stage(fingerprints.select("fingerprint").distinct(), "distinct_fingerprints")
-    cells = _cells(settings.radius + 1, max(1, math.ceil(distinct.count() / settings.cell_rows)))
+    cells = _cells(settings.radius, max(1, math.ceil(distinct.count() / settings.cell_rows)))
     placed = distinct.select("fingerprint", F.explode(cells).alias("cell"), F.bit_count("fingerprint").alias("ones"))
     sizes = placed.groupBy("cell", "ones").agg(F.ceil(F.count("*") / settings.tile_rows).alias("tiles"))
     crowded = stage(sizes.where("tiles > 1"), "crowded_cells")
@@ -91,6 +94,19 @@ def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SimHa
     return pairs.mapInArrow(partial(_compare_tiles, radius=settings.radius), "one bigint, other bigint")
 
 
+def cell_keys(radius: int, cells: int) -> list[int]:
+    """Masks of bits, of which any two fingerprints within the radius agree under at least one.
+
+    They come from the fewest bands that give each mask enough bits to tell so many cells apart.
+    """
+    for count in range(radius + 1, 65):
+        bands = [(1 << high) - (1 << low) for low, high in pairwise(64 * edge // count for edge in range(count + 1))]
+        masks = list(map(sum, combinations(bands, count - radius)))
+        if 1 << min(map(int.bit_count, masks)) >= cells or math.comb(count + 1, radius) > _MOST_KEYS:
+            break
+    return masks
+
+
 def _decisions(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     kernel = partial(_fingerprints, shingle_words=settings.shingle_words, seed=settings.seed)
     rows = stage(map_texts(identified(docs), kernel, "fingerprint bigint"), "fingerprints")
@@ -99,13 +115,11 @@ def _decisions(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     return choose_survivors(stage(members, "components"), ["root"])
 
 
-def _cells(bands: int, per_band: int) -> Column:
-    """The cells of a fingerprint, one per band."""
-    cells = []
-    for band, (low, high) in enumerate(pairwise(64 * edge // bands for edge in range(bands + 1))):
-        bits = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
-        cells.append(F.pmod(F.xxhash64(bits), F.lit(per_band)) * bands + band)
-    return F.array(*cells)
+def _cells(radius: int, per_key: int) -> Column:
+    """The cells of a fingerprint, one per key."""
+    masks = np.array(cell_keys(radius, per_key), np.uint64).view(np.int64).tolist()
+    keys = (F.xxhash64(F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
+    return F.array(*(F.pmod(key, F.lit(per_key)) * len(masks) + number for number, key in enumerate(keys)))
 
 
 def _fingerprints(batch: TextBatch, shingle_words: int, seed: int) -> list[np.ndarray]:
