@@ -1,9 +1,9 @@
 """A corpus stored as shards, and changing their number or sizes by moving as few bytes as possible.
 
-Documents are hashed into a fixed number of blocks, a file holds some blocks, and a shard holds some files.
-A manifest with one row per block says where everything is. Its size doesn't depend on the corpus, so the
-transfers are planned on it alone: a minimum-cost flow from the old shards' bytes to the new capacities,
-made whole blocks. Spark then rewrites just the files that lose a block.
+Documents are hashed into blocks, a file holds some blocks, and a shard holds some files. A manifest with
+one row per block says where everything is. It has at most ``MAX_BLOCKS`` rows, so the transfers are planned
+on it alone: a minimum-cost flow from the old shards' bytes to the new capacities, made whole blocks. Spark
+then rewrites just the files that lose a block.
 
 Every change writes a new generation next to the old ones and takes effect with its last, small write. No file
 is altered or deleted, so readers of an earlier generation go on undisturbed and a failed change is simply run again.
@@ -24,14 +24,16 @@ from pyspark.sql.types import StructType
 
 from sightline.llm.documents import IDENTITY, identified
 from sightline.llm.min_cost_flow import cheapest_flow
+from sightline.operators.joins import broadcast_if_small, join_lookup
 from sightline.sources import files
 from sightline.workspace import stage
 
 # A document's size is the UTF-8 of its text plus this much for its framing.
 ROW_OVERHEAD_BYTES = 16
+MAX_BLOCKS = 1 << 20
 
 _MIN_FILES_PER_SHARD = 4
-# Equal texts share a block as long as they come to at most this part of a shard.
+# Equal texts share a block as long as they fit one file and come to at most this part of a shard.
 _GROUP_SHARE = 0.25
 _HEAVY_BLOCK_FACTOR = 8
 
@@ -53,25 +55,31 @@ class ShardedCorpus:
     ) -> Self:
         """Store documents, with all their columns, in shards by a hash of the text. A null text has no bytes.
 
-        Equal texts lie in one block and so stay together through every change. Only a group too large for
-        that, over a quarter of a shard, is dealt over the blocks by id.
+        One task writes one file of about ``file_bytes``, and a shard gets more than ``blocks_per_shard``
+        blocks if it needs more files than that. Equal texts lie in one block and so stay together through
+        every change. A group too large for that, over a file or a quarter of a shard, is dealt out by id.
         """
-        spark, blocks = docs.sparkSession, shards * blocks_per_shard
+        spark = docs.sparkSession
+        if not 0 < shards <= MAX_BLOCKS:
+            raise ValueError(f"There must be 1 to {MAX_BLOCKS} shards.")
         if files.list_names(spark, f"{folder}/generations"):
             raise FileExistsError(f"There already is a sharded corpus in {folder}.")
         size = F.octet_length("text").cast("bigint") + ROW_OVERHEAD_BYTES
         rows = identified(docs, F.struct("*").alias("document")).withColumn("size", size).drop("text")
         sizes = stage(rows.drop("document"), "sizes")
-        scattered = F.col("text_hash").isin(_oversized_groups(sizes, shards))
-        block = F.pmod(F.when(scattered, F.xxhash64("doc_id")).otherwise(F.col("text_hash")), F.lit(blocks))
-        counted = sizes.groupBy(block.alias("block")).agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+        shard_bytes = (sizes.agg(F.sum("size")).first()[0] or 0) / shards
+        files_per_shard = max(_MIN_FILES_PER_SHARD, math.ceil(shard_bytes / file_bytes))
+        blocks_per_shard = min(max(blocks_per_shard, files_per_shard), MAX_BLOCKS // shards)
+        oversized = _groups_over(sizes, min(file_bytes, _GROUP_SHARE * shard_bytes))
+        sizes, rows = (_with_block(table, oversized, shards * blocks_per_shard) for table in (sizes, rows))
+
+        counted = sizes.groupBy("block").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
         manifest = counted.toArrow().sort_by("block").to_pandas()
         manifest["shard"] = manifest["block"] // blocks_per_shard
-        files_per_shard = max(_MIN_FILES_PER_SHARD, math.ceil(manifest["bytes"].sum() / shards / file_bytes))
         part = _new_part()
         manifest["file"] = _file_names(part, manifest["shard"], manifest["block"] * files_per_shard // blocks_per_shard)
 
-        dealt = rows.withColumn("block", block).join(_broadcast(spark, manifest, "block", "file"), "block")
+        dealt = rows.join(_by_block(spark, manifest, "block", "file"), "block")
         position = F.row_number().over(Window.partitionBy("file", "block").orderBy(*reversed(IDENTITY))) - 1
         numbered = dealt.repartition("file").select("file", "block", position.alias("position"), "size", "document")
         return cls(spark, folder, 0, shards, numbered.drop("file").schema, manifest)._commit(part, numbered)
@@ -100,7 +108,7 @@ class ShardedCorpus:
         new = old.assign(shard=plan_transfers(old["shard"].to_numpy(), old["bytes"].to_numpy(), capacities, cost))
         affected = old["file"].isin(old["file"][old["shard"] != new["shard"]])
         new["file"] = _file_names(part, new["shard"], old.groupby("file").ngroup()).where(affected, old["file"])
-        rewritten = self._scan(old["file"][affected]).join(_broadcast(self.spark, new, "block", "file"), "block")
+        rewritten = self._scan(old["file"][affected]).join(_by_block(self.spark, new, "block", "file"), "block")
         successor = replace(self, generation=self.generation + 1, shards=len(capacities), manifest=new)
         return successor._commit(part, rewritten)
 
@@ -108,7 +116,7 @@ class ShardedCorpus:
         """All rows or one shard's: ``shard``, ``slot`` (gapless from 0 in each), ``size`` and the ``document``."""
         wanted = self.manifest if shard is None else self.manifest[self.manifest["shard"] == shard]
         blocks = wanted.assign(first_slot=wanted.groupby("shard")["rows"].cumsum() - wanted["rows"])
-        places = _broadcast(self.spark, blocks, "block", "shard", "first_slot")
+        places = _by_block(self.spark, blocks, "block", "shard", "first_slot")
         placed = self._scan(blocks["file"]).join(places, "block")
         return placed.selectExpr("int(shard) AS shard", "first_slot + position AS slot", "size", "document")
 
@@ -153,11 +161,14 @@ def plan_transfers(
     return targets
 
 
-def _oversized_groups(sizes: DataFrame, shards: int) -> list[int]:
-    """Each holds over a fixed part of a shard, so there are only a few times as many as shards."""
-    groups = sizes.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
-    limit = sizes.agg(F.sum("size") * _GROUP_SHARE / shards).scalar()
-    return [row.text_hash for row in groups.where(F.col("bytes") > limit).collect()]
+def _groups_over(sizes: DataFrame, most_bytes: float) -> DataFrame:
+    groups = sizes.groupBy("text_hash").agg(F.sum("size").alias("group_bytes"))
+    return stage(groups.where(F.col("group_bytes") > most_bytes), "oversized_groups")
+
+
+def _with_block(rows: DataFrame, oversized: DataFrame, blocks: int) -> DataFrame:
+    key = F.expr("if(group_bytes IS NULL, text_hash, xxhash64(doc_id))")
+    return join_lookup(rows, oversized, "text_hash").withColumn("block", F.pmod(key, F.lit(blocks))).drop("group_bytes")
 
 
 def _new_part() -> str:
@@ -173,6 +184,6 @@ def _as_table(spark: SparkSession, manifest: pd.DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pandas(manifest, preserve_index=False))
 
 
-def _broadcast(spark: SparkSession, manifest: pd.DataFrame, *columns: str) -> DataFrame:
-    """A manifest has at most the number of blocks that its store was created with."""
-    return F.broadcast(_as_table(spark, manifest[list(columns)]))
+def _by_block(spark: SparkSession, manifest: pd.DataFrame, *columns: str) -> DataFrame:
+    """Columns of a manifest, ready to be joined to the documents by ``block``."""
+    return broadcast_if_small(stage(_as_table(spark, manifest[list(columns)]), "blocks"))

@@ -65,6 +65,13 @@ def test_a_hot_group_is_split_and_capacities_may_differ(spark, tmp_path):
     assert (loads / tenth).tolist() == pytest.approx([1, 2, 2, 2, 3], abs=0.05)
 
 
+def test_files_stay_small_however_large_a_shard_or_a_group_is(spark, tmp_path, both_paths):
+    rows = [(doc_id, prose(0 if doc_id % 10 == 0 else doc_id, 20)) for doc_id in range(1500)]
+    corpus = ShardedCorpus.create(frame(spark, rows), str(tmp_path), 2, blocks_per_shard=2, file_bytes=8000)
+    assert corpus.manifest.groupby("file").bytes.sum().max() < 2 * 8000
+    assert listing(corpus.reshard(3)).index.tolist() == list(range(1500))
+
+
 def test_odd_rows_come_back_whole_after_a_failed_change(spark, odd_docs, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("a failure made up for the test")
