@@ -32,7 +32,7 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _ENTRY_OVERHEAD_BYTES = 128
 _ENTRIES = "digest bigint, content string, first_id bigint, bucket int"
 _FILTERS = "bucket int, seed int, segment_length int, slots binary"
-_MATCH_COLUMNS = [*IDENTITY, "text_sha256", "n_chars", "n_bytes", "first_id", "seen_before"]
+_SAME_TEXT = ["digest", "content"]
 
 
 @dataclass(frozen=True)
@@ -100,22 +100,31 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = (), digest_bit
 
     That is the id in a snapshot, or else the smallest in the batch; a missing id shows as the largest
     number. A text that passes no filter and shares its digest with no other row is settled by its digest.
+    The others are grouped by their bytes before the shuffle, so a task sends a text once, however many
+    copies it reads. The answers reach the rows by digest, unless different texts of the batch share it.
     """
     if any(snapshot.digest_bits != digest_bits for snapshot in snapshots):
         raise ValueError(f"All snapshots must have digests of {digest_bits} bits.")
     rows = stage(_digested(identified(batch), digest_bits).drop("content"), "digests")
     counts = rows.groupBy("digest").count()
     positives = [stage(snapshot.screen(counts, rows.count()), "positives") for snapshot in snapshots]
-    passed = (found.withColumn("count", F.lit(1)) for found in positives)
-    nominated = reduce(DataFrame.union, passed, counts.where("count > 1"))
-    salts = F.ceil(F.max("count") / HOT_KEY_ROWS.of(batch.sparkSession)).alias("salts")
-    marked = join_lookup(rows, stage(nominated.groupBy("digest").agg(salts), "nominated"), "digest")
+    nominated = stage(reduce(DataFrame.union, positives, counts.where("count > 1").select("digest")), "nominated")
 
-    suspects = stage(marked.where("salts > 0").select(*IDENTITY, "salts").distinct(), "suspects")
-    fetched = stage(_digested(identified(batch).join(broadcast_if_small(suspects), IDENTITY), digest_bits), "texts")
-    checked = _compare_bytes(fetched, [snapshot.look_up(found) for snapshot, found in zip(snapshots, positives)])
-    unique = marked.where("salts IS NULL").withColumns({"first_id": F.col("doc_id"), "seen_before": F.lit(False)})
-    return stage(unique.select(*_MATCH_COLUMNS).union(checked.select(*_MATCH_COLUMNS)), "matches")
+    def texts_under(digests: DataFrame) -> DataFrame:
+        suspects = stage(join_lookup(rows, digests, "digest", "left_semi").select("text_hash").distinct(), "suspects")
+        fetched = join_lookup(identified(batch), suspects, "text_hash", "left_semi", keys_like=rows)
+        return _digested(fetched, digest_bits)
+
+    stored = [snapshot.look_up(found) for snapshot, found in zip(snapshots, positives)]
+    compared = _compare_bytes(texts_under(nominated), stored)
+    answers = stage(compared.groupBy("digest").agg(F.count("*").alias("texts"), F.min("met").alias("met")), "answers")
+    answered = join_lookup(rows, answers, "digest").where("coalesce(texts, 1) = 1").drop("texts")
+    if not (collisions := answers.where("texts > 1")).isEmpty():
+        colliding = stage(join_lookup(texts_under(collisions), collisions, "digest", "left_semi"), "colliding")
+        by_bytes = join_lookup(colliding, stage(_compare_bytes(colliding, stored), "answers"), _SAME_TEXT)
+        answered = answered.unionByName(by_bytes.drop("content"))
+    found = "coalesce(met.stored_id, met.batch_id, doc_id) AS first_id", "met.stored_id IS NOT NULL AS seen_before"
+    return stage(answered.selectExpr(*IDENTITY, "text_sha256", "n_chars", "n_bytes", *found), "matches")
 
 
 def exact_duplicates(docs: DataFrame, batches: int = 2, digest_bits: int = 64) -> DataFrame:
@@ -169,22 +178,12 @@ def _digested(rows: DataFrame, digest_bits: int) -> DataFrame:
 
 
 def _compare_bytes(suspects: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
-    """Group a batch's suspects by their bytes, look each group up once among the stored texts, and tell its rows."""
-    same_text = ["digest", "content"]
-    groups = suspects.groupBy(*same_text).agg(F.min("doc_id").alias("batch_id"), F.max("salts").alias("salts"))
-    if stored:
-        known = reduce(DataFrame.union, stored).groupBy(*same_text).agg(F.min("first_id").alias("stored_id"))
-        groups = groups.join(known.hint("merge"), same_text, "left")
-    else:
-        groups = groups.withColumn("stored_id", F.lit(None).cast("bigint"))
-    answers = groups.selectExpr(
-        *same_text,
-        "explode(sequence(0L, salts - 1)) AS salt",
-        "coalesce(stored_id, batch_id) AS first_id",
-        "stored_id IS NOT NULL AS seen_before",
-    )
-    dealt = suspects.withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts"))
-    return dealt.join(answers.hint("merge"), [*same_text, "salt"])
+    """Each distinct text of the suspects, and where it is ``met`` first: its ``batch_id`` and any ``stored_id``."""
+    met = suspects.selectExpr(*_SAME_TEXT, "doc_id AS batch_id", "bigint(NULL) AS stored_id")
+    for entries in stored:
+        met = met.union(entries.selectExpr(*_SAME_TEXT, "bigint(NULL)", "first_id"))
+    firsts = F.struct(*(F.min(name).alias(name) for name in ("batch_id", "stored_id")))
+    return met.groupBy(*_SAME_TEXT).agg(firsts.alias("met")).where("met.batch_id IS NOT NULL")
 
 
 def _build_filter(digests: pa.Table) -> pa.Table:

@@ -51,6 +51,11 @@ def test_colliding_digests_and_a_hot_group_over_three_batches(spark, small_limit
     assert in_order(found.collect()) == in_order(brute_force(rows))
 
 
+def test_shared_and_unshared_digests_side_by_side(spark):
+    rows = [(doc_id, prose(doc_id % 90 + doc_id // 150 * 30, 4) + " " * (doc_id % 4)) for doc_id in range(300)]
+    assert in_order(exact_duplicates(frame(spark, rows), digest_bits=7).collect()) == in_order(brute_force(rows))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs, odd_rows):
     kept = drop_exact_duplicates(odd_docs, batches=1)
     left = kept.collect()
