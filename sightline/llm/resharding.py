@@ -55,9 +55,9 @@ class ShardedCorpus:
     ) -> Self:
         """Store documents, with all their columns, in shards by a hash of the text. A null text has no bytes.
 
-        One task writes one file of about ``file_bytes``, and a shard gets more than ``blocks_per_shard``
-        blocks if it needs more files than that. Equal texts lie in one block and so stay together through
-        every change. A group too large for that, over a file or a quarter of a shard, is dealt out by id.
+        There is at least one file, and one writing task, per ``file_bytes``. A shard gets more than
+        ``blocks_per_shard`` blocks if it needs more files than that. Equal texts lie in one block and so stay
+        together through every change. A group over a file or a quarter of a shard is dealt out by id instead.
         """
         spark = docs.sparkSession
         if not 0 < shards <= MAX_BLOCKS:
@@ -79,9 +79,10 @@ class ShardedCorpus:
         part = _new_part()
         manifest["file"] = _file_names(part, manifest["shard"], manifest["block"] * files_per_shard // blocks_per_shard)
 
-        dealt = rows.join(_by_block(spark, manifest, "block", "file"), "block")
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(shards * shard_bytes / file_bytes))
+        dealt = rows.join(_by_block(spark, manifest, "block", "file"), "block").repartition(tasks, "file")
         position = F.row_number().over(Window.partitionBy("file", "block").orderBy(*reversed(IDENTITY))) - 1
-        numbered = dealt.repartition("file").select("file", "block", position.alias("position"), "size", "document")
+        numbered = dealt.select("file", "block", position.alias("position"), "size", "document")
         return cls(spark, folder, 0, shards, numbered.drop("file").schema, manifest)._commit(part, numbered)
 
     @classmethod
