@@ -6,7 +6,9 @@ import numpy as np
 def cheapest_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """How much each source sends to each sink so that all is sent at the least cost, by successive shortest paths.
 
-    Amounts are integers, and ``costs[i, j]`` is the price of one unit from source i to sink j.
+    Amounts are integers, and ``costs[i, j]`` is the price of one unit from source i to sink j. Paths never get
+    cheaper, so all direct links at the price of the last one are filled without another search. Where there are
+    few different prices, thousands of sources and sinks need only a few searches.
     """
     if supplies.sum() > capacities.sum():
         raise ValueError(f"Capacities of {capacities.sum()} in all can't take {supplies.sum()}.")
@@ -19,9 +21,21 @@ def cheapest_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarra
         flow[undone] -= amount
         left[sources[-1]] -= amount
         room[sinks[0]] -= amount
+        price = costs[sources, sinks].sum() - costs[undone].sum()
+        _fill_links(costs == price, left, room, flow)
     return flow
 
 
+def _fill_links(links: np.ndarray, left: np.ndarray, room: np.ndarray, flow: np.ndarray) -> None:
+    """Add to ``flow`` all that can go over the flagged links, and take it from what is ``left`` and the ``room``."""
+    for source in np.flatnonzero((left > 0) & (links & (room > 0)).any(axis=1)):
+        sinks = np.flatnonzero(links[source] & (room > 0))
+        amounts = np.diff(np.minimum(np.cumsum(room[sinks]), left[source]), prepend=0)
+        flow[source, sinks] += amounts
+        room[sinks] -= amounts
+        left[source] -= amounts.sum()
+
+
 def _cheapest_path(
     has_supply: np.ndarray, has_room: np.ndarray, in_use: np.ndarray, costs: np.ndarray
 ) -> tuple[list[int], list[int]]:

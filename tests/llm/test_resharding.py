@@ -2,11 +2,12 @@
 
 import zlib
 from itertools import permutations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from sightline.llm import queries
+from sightline.llm import min_cost_flow, queries
 from sightline.llm.min_cost_flow import cheapest_flow
 from sightline.llm.resharding import ShardedCorpus, plan_transfers
 from sightline.sources import files
@@ -38,6 +39,15 @@ def test_bytes_take_the_cheap_ways_and_must_fit():
         plan_transfers(shards, sizes, [30, 30])
 
 
+def test_a_thousand_shards_are_planned_with_two_searches(monkeypatch):
+    search = Mock(wraps=min_cost_flow._cheapest_path)
+    monkeypatch.setattr(min_cost_flow, "_cheapest_path", search)
+    shards = np.repeat(np.arange(1000), 10)
+    targets = plan_transfers(shards, np.full(len(shards), 2**30), [8 * 2**30] * 1250)
+    assert set(np.bincount(targets)) == {8} and np.count_nonzero(targets != shards) == 2000
+    assert search.call_count == 2
+
+
 def test_growing_and_shrinking_move_close_to_the_fewest_bytes(spark, medium_data, tmp_path):
     corpus = ShardedCorpus.create(queries.read(spark, medium_data), str(tmp_path), 6)
     texts, before = dict(sorted(given(medium_data))), listing(corpus)
