@@ -3,15 +3,22 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``labels`` and
 ``benchmark``. The first four return the rows that they keep, with all their columns. A null text counts as
 empty, so of all null, empty and blank texts one is left. A repeated row is left once. No documents in, none out.
+
+As a job that can be stopped and started again: ``spark-submit corpus_pipeline.py DATA_FOLDER WORK_FOLDER``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.llm.decontamination import drop_contaminated
 from sightline.llm.exact_dedup import drop_exact_duplicates
 from sightline.llm.queries import TOXICITY, encoded_with_digests, read
 from sightline.llm.simhash import drop_near_duplicates
+from sightline.llm.stages import resume_stages, write_stage
 from sightline.llm.toxicity import ToxicityModel
+from sightline.session import build_session
 from sightline.workspace import scratch_folder, scratch_scope
 
 
@@ -50,11 +57,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read by the next stage."""
-    docs = read(spark, sf_dir)
-    for name, step in STAGES:
-        path = scratch_folder(spark, name)
-        with scratch_scope(spark):
-            step(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read by the next stage.
+
+    The last one lasts as long as the application, and the others only as long as this call.
+    """
+    docs, result = read(spark, sf_dir), scratch_folder(spark, "corpus")
+    with scratch_scope(spark):
+        paths = [*(scratch_folder(spark, name) for name, _ in STAGES[:-1]), result]
+        for (_, step), path in zip(STAGES, paths):
+            docs = write_stage(step, docs, sf_dir, path)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that aren't finished, and print how many documents each kept and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_folder", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("work_folder", help="takes every stage's result; give the same one again to resume")
+    given = parser.parse_args(arguments)
+    for receipt in resume_stages(build_session("corpus-pipeline"), STAGES, given.data_folder, given.work_folder):
+        print(f"{receipt.stage}: {receipt.rows_out} of {receipt.rows_in} documents in {receipt.output}")
+
+
+if __name__ == "__main__":
+    main()
