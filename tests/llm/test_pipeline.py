@@ -5,6 +5,8 @@ import hashlib
 import pytest
 
 import corpus_pipeline
+from sightline.sources import files
+from sightline.workspace import run_folder
 from tests.llm.corpus import frame, prose
 
 LONG = prose("long", 20_000)
@@ -42,7 +44,9 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, planted, monkeypatch)
         return name, run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*entry) for entry in corpus_pipeline.STAGES])
+    scratch_before = files.list_names(spark, run_folder(spark))
     encoded = corpus_pipeline.run(spark, planted).collect()
+    assert len(files.list_names(spark, run_folder(spark))) == len(scratch_before) + 1
     columns, counts = zip(*seen.values())
     assert list(seen) == [*PLANTED, "bpe_encoding"] and all(names == columns[0] for names in columns)
     assert [before - after for before, after in zip(counts, counts[1:])] == list(map(len, PLANTED.values()))
