@@ -73,8 +73,29 @@ def sample_texts(docs: DataFrame, at_most: int) -> DataFrame:
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, column: str, at_most: int) -> DataFrame:
     """Like ``sample_texts``, among the documents whose ``column`` in ``labels`` is 0 or 1. That becomes ``label``."""
+    return _fetch_sample(docs, _known_labels(labels, column), at_most)
+
+
+def sample_distinct_texts(docs: DataFrame, at_most: int) -> DataFrame:
+    """The ``IDENTITY`` and ``text`` of at most so many different texts: those that hash lowest."""
+    return _fetch_distinct(docs, identified(docs).groupBy("text_hash").agg(F.min("doc_id").alias("doc_id")), at_most)
+
+
+def sample_distinct_labelled(docs: DataFrame, labels: DataFrame, column: str, at_most: int) -> DataFrame:
+    """Like ``sample_distinct_texts``, among labelled documents. A text's ``label`` is the greatest of its copies."""
+    labelled = identified(docs.where("doc_id IS NOT NULL")).drop("text").join(_known_labels(labels, column), "doc_id")
+    distinct = labelled.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+    return _fetch_distinct(docs, distinct, at_most)
+
+
+def _known_labels(labels: DataFrame, column: str) -> DataFrame:
     known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), labels[column].cast("double").alias("label"))
-    return _fetch_sample(docs, known.where("label IN (0, 1)"), at_most)
+    return known.where("label IN (0, 1)")
+
+
+def _fetch_distinct(docs: DataFrame, candidates: DataFrame, at_most: int) -> DataFrame:
+    chosen = candidates.orderBy("text_hash").limit(at_most)
+    return identified(docs).join(F.broadcast(chosen), IDENTITY).dropDuplicates(IDENTITY)
 
 
 def _fetch_sample(docs: DataFrame, candidates: DataFrame, at_most: int) -> DataFrame:

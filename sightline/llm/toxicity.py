@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.arrow import from_lists, to_lists, to_numpy
 from sightline.llm.batches import TextBatch, map_texts, score_text, sliced
-from sightline.llm.documents import sample_labelled, sample_texts, texts, whole_text
+from sightline.llm.documents import sample_distinct_labelled, sample_distinct_texts, texts, whole_text
 from sightline.llm.fitting import Incidence, fit_logistic, sigmoid
 from sightline.llm.label_model import LabelModel
 from sightline.llm.voters import DEFAULT_VOTERS, STEM_ENDINGS, Panel, Voter, terms_of
@@ -39,15 +39,15 @@ _TERM_COUNTS = {"term": "string", "documents": "double", "toxic": "double", "var
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_examples`` bounds both the labelled documents that lexicons are mined from and the classifier's sample.
+    """``max_examples`` bounds both the labelled texts that lexicons are mined from and the classifier's sample.
 
-    The mined terms are dealt over ``mined_voters`` lexicons. At most ``max_terms`` are considered.
+    Both hold a text once, however many copies it has, and all their telling terms are considered. The mined
+    terms are dealt over ``mined_voters`` lexicons.
     """
 
     voters: tuple[Voter, ...] = DEFAULT_VOTERS
     mined_voters: int = 8
     max_examples: int = 20_000
-    max_terms: int = 2000
 
     def __post_init__(self) -> None:
         if not self.voters or len(self.voters) + self.mined_voters > MAX_VOTERS:
@@ -67,16 +67,17 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> Self:
         """Learn from the texts of ``docs`` and from ``labels`` (``doc_id``, ``toxic``), which may be few or none.
 
-        Null labels are ignored, and an id with both labels counts as toxic. Without any documents, the
-        model gives every text the score 0.5.
+        Null labels are ignored, and an id or a text with both labels counts as toxic. Without any documents,
+        the model gives every text the score 0.5.
         """
         with scratch_scope(docs.sparkSession):
-            labelled = stage(sample_labelled(docs, labels, "toxic", settings.max_examples), "labelled")
+            labelled = stage(sample_distinct_labelled(docs, labels, "toxic", settings.max_examples), "labelled")
             voting = Panel([*settings.voters, *_mine_lexicons(labelled, settings)])
             label_model = _fit_label_model(voting, texts(docs), labelled)
             posterior = score_text(F.col("text"), lambda batch: label_model.posterior(voting.votes(batch)))
-            examples = stage(sample_texts(docs, settings.max_examples).withColumn("label", posterior), "examples")
-            panel = Panel(voting.voters, _telling_terms(examples, settings.max_terms))
+            sample = sample_distinct_texts(docs, settings.max_examples)
+            examples = stage(sample.withColumn("label", posterior), "examples")
+            panel = Panel(voting.voters, _telling_terms(examples))
             features, targets = _collect_features(examples, panel)
         return cls(panel, label_model, *fit_logistic(features, targets, np.ones(len(targets)), l2=_WEIGHT_PENALTY))
 
@@ -107,9 +108,9 @@ def _fit_label_model(panel: Panel, corpus: DataFrame, labelled: DataFrame) -> La
 def _mine_lexicons(labelled: DataFrame, settings: ToxicitySettings) -> list[Voter]:
     """Pick, one by one, the telling term that explains most of the toxic examples that are still unexplained.
 
-    That leaves out the chance words of a toxic text that happens to have many copies.
+    That leaves out the chance words of a toxic text that happens to have many near copies.
     """
-    candidates = _telling_terms(labelled, settings.max_terms)
+    candidates = _telling_terms(labelled)
     if not candidates:
         return []
     holds, labels = _collect_features(labelled, Panel([], candidates))
@@ -121,8 +122,8 @@ def _mine_lexicons(labelled: DataFrame, settings: ToxicitySettings) -> list[Vote
     return [Voter(f"mined_{number}", terms) for number, terms in enumerate(lexicons) if terms]
 
 
-def _telling_terms(examples: DataFrame, at_most: int) -> list[str]:
-    """The terms found mostly in toxic examples, by falling log-likelihood ratio and then the longest first."""
+def _telling_terms(examples: DataFrame) -> list[str]:
+    """All terms found mostly in toxic examples, by falling log-likelihood ratio and then the longest first."""
     size, toxic = examples.agg(F.count("*"), F.sum("label")).first()
     base_rate = ((toxic or 0) + 1) / (size + 2)
     partial_counts = examples.select("text", "label").mapInArrow(_count_terms, ddl(_TERM_COUNTS))
@@ -131,7 +132,9 @@ def _telling_terms(examples: DataFrame, at_most: int) -> list[str]:
     against = (F.col("documents") - F.col("toxic")) * F.log((1 - precision) / (1 - base_rate))
     rated = counts.withColumn("evidence", F.round(F.col("variants") * F.log(precision / base_rate) + against, 6))
     telling = rated.where((precision > max(0.5, base_rate)) & (F.col("evidence") >= _MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(F.desc("evidence"), F.length("term").desc(), "term").take(at_most)]
+    found = telling.select("evidence", F.length("term").alias("length"), "term").toArrow()
+    ranked = found.sort_by([("evidence", "descending"), ("length", "descending"), ("term", "ascending")])
+    return ranked["term"].to_pylist()
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +164,7 @@ def _collect_features(examples: DataFrame, panel: Panel) -> tuple[Incidence, np.
         seen = panel.observe(batch)
         return [to_lists(seen.columns.astype(np.int32), np.bincount(seen.rows, minlength=len(batch)))]
 
-    table = map_texts(examples, feature_lists, "features array<int>").toArrow().sort_by("doc_id")
+    table = map_texts(examples, feature_lists, "features array<int>").toArrow().sort_by("text_hash")
     columns, lengths = from_lists(table["features"])
     rows = np.repeat(np.arange(table.num_rows), lengths)
     return Incidence(rows, columns.astype(np.intp), (table.num_rows, len(panel.features))), to_numpy(table["label"])

@@ -16,7 +16,7 @@ from sightline.llm.fitting import Incidence, fit_logistic, minimize, sigmoid
 from sightline.llm.label_model import LabelModel
 from sightline.llm.quality import QualityModel, text_statistics
 from sightline.llm.rule_ensemble import RuleEnsemble
-from sightline.llm.toxicity import ToxicityModel
+from sightline.llm.toxicity import ToxicityModel, ToxicitySettings
 from sightline.llm.voters import Panel, Voter
 from tests.helpers import physical_plan
 from tests.llm.corpus import frame, given, in_order, prose
@@ -112,6 +112,37 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     assert scores[1] > 0.5 and scores[2] > 3 * scores[3] and scores[3] < 0.1
 
 
+def long_rant_with_copies(first_id, exact, near):
+    rant = " ".join(f"{number:04d}rant" for number in range(1000)) + " you are an idiot, pathetic loser"
+    return list(enumerate([rant] * exact + [f"{rant} reply{number}" for number in range(near)], first_id))
+
+
+def test_copies_of_a_long_toxic_text_do_not_hide_insults_that_only_labels_know(spark):
+    insults = ["zorbag", "quenchix", "flurbo"]
+    rows = [(n, prose(n, 30) + (f" {insults[n % 3]}" if n % 5 == 0 else "")) for n in range(400)]
+    rows += long_rant_with_copies(400, exact=100, near=100)
+    labels = labels_of(spark, [(n, int(n % 5 == 0 or n >= 400)) for n, _ in rows])
+    unseen = [(n, f"{prose(1000 + n, 30)} {word}") for n, word in enumerate([*insults, "teabag"])]
+    kept = ToxicityModel.fit(frame(spark, rows), labels).drop_toxic(frame(spark, [*unseen, rows[-1]]), 0.7)
+    assert [row.doc_id for row in kept.collect()] == [3]
+
+
+def test_near_copies_do_not_crowd_a_word_out_of_the_classifier(spark):
+    rows = [(n, prose(n, 30) + (" worthless scum zorbag" if n % 5 == 0 else "")) for n in range(400)]
+    rows += long_rant_with_copies(400, exact=0, near=200)
+    model = ToxicityModel.fit(frame(spark, rows), labels_of(spark, [(n, int(n % 5 == 0 or n >= 400)) for n, _ in rows]))
+    assert "zorbag" in model.panel.terms
+
+
+def test_exact_copies_change_neither_the_samples_nor_the_terms(spark):
+    rows = [(n, prose(n, 30) + (" zorbag" if n % 5 == 0 else "")) for n in range(200)]
+    copies = [(n, rows[0][1]) for n in range(200, 1000)]
+    labels = labels_of(spark, [(n, int("zorbag" in text)) for n, text in rows + copies])
+    settings = ToxicitySettings(max_examples=150)
+    alone, copied = (ToxicityModel.fit(frame(spark, part), labels, settings) for part in (rows, rows + copies))
+    assert "zorbag" in alone.panel.terms and set(copied.panel.terms) == set(alone.panel.terms)
+
+
 @pytest.mark.parametrize("kind", [ToxicityModel, QualityModel])
 def test_odd_rows_and_odd_labels_get_a_score_that_follows_the_text(spark, odd_docs, odd_rows, kind):
     labels = [(0, 0), (1, None), (None, 1), (4, 7), (50, 1), (50, 0), (51, 0), (999, 1), (-(2**63), 0)]
