@@ -2,13 +2,15 @@
 
 The templates' word triples are winnowed (Schleimer, Wilkerson and Aiken, 2003) into an inverted index. Hits
 of one template that lie on nearby diagonals make a candidate, and a banded alignment around those
-diagonals measures it.
+diagonals gives a piece of the template. Pieces that continue each other are chained, and measured together.
 """
 
+import heapq
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -29,13 +31,17 @@ MAX_TEMPLATE_CHARACTERS = 32 << 20
 
 _MATCHES = "matches array<struct<license string, start bigint, end bigint, matched_words bigint, coverage double>>"
 
+# Aligned pieces in order, each as rows of (template place, text place).
+Chain = list[np.ndarray]
+
 
 @dataclass(frozen=True)
 class LicenseSettings:
-    """A match has at least ``min_coverage`` of its template's words, in order.
+    """A match has, in order, at least ``min_coverage`` of its template's words or at least ``min_words`` of them.
 
     Of every ``winnow_window`` consecutive runs of ``gram_words`` words, one is indexed. A candidate needs
-    ``min_hit_share`` of its template's fingerprints, and up to ``band`` words may be inserted or left out at one place.
+    ``min_hit_share`` of the fingerprints of its template, or of ``min_words`` of it. Within a piece, up to ``band``
+    words may be inserted or left out at one place. Pieces of ``piece_words`` or more are chained over any distance.
     """
 
     min_coverage: float = 0.75
@@ -43,6 +49,8 @@ class LicenseSettings:
     winnow_window: int = 2
     min_hit_share: float = 0.15
     band: int = 16
+    min_words: int = 40
+    piece_words: int = 8
 
 
 class Match(NamedTuple):
@@ -62,6 +70,7 @@ def scan_licenses(
 
     Case, punctuation and comment markers don't count. Where matches overlap, the one with the most words
     stays, then the one with the highest coverage, then the earlier template. A null or empty text has none.
+    What stands between the pieces of a match is no part of it, and may hold matches of its own.
     """
     spark = docs.sparkSession
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
@@ -97,23 +106,31 @@ class TemplateIndex:
         postings = np.concatenate(postings, axis=1)
         self._vocabulary = pa.array(list(numbers), pa.large_string())
         self._fingerprints, self._templates, self._places = postings[:, postings[0].argsort()]
-        self._hits_needed = self._settings.min_hit_share * np.bincount(self._templates)
+        shares = np.minimum(1, self._settings.min_words / np.array([len(words) for words in self._words]))
+        self._hits_needed = self._settings.min_hit_share * shares * np.bincount(self._templates)
 
     def scan(self, batch: TextBatch) -> list[list[Match]]:
         tokens = batch.words()
         words = to_numpy(pc.index_in(pc.utf8_lower(tokens.distinct), self._vocabulary).fill_null(-1))[tokens.codes]
         found: list[list[Match]] = [[] for _ in range(len(batch))]
-        for row, template, lowest, highest in self._candidates(tokens, words):
-            first = tokens.bounds[row]
-            places = self._measure(template, words[first : tokens.bounds[row + 1]], lowest - first, highest - first)
-            if len(places):
-                start, end = tokens.starts[first + places[0]], tokens.ends[first + places[-1]]
-                coverage = len(places) / len(self._words[template])
-                found[row].append(Match(self._licenses[template], start, end, len(places), coverage))
-        return [_settle(batch, row, matches) if matches else [] for row, matches in enumerate(found)]
-
-    def _candidates(self, tokens: Tokens, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Text, template and the range of diagonals for each cluster of enough hits."""
+        for row, candidates in groupby(self._candidates(tokens, words), lambda candidate: candidate[0]):
+            first, after = tokens.bounds[row : row + 2]
+            chains = [
+                (template, chain)
+                for _, template, bands in candidates
+                for chain in self._align(template, words[first:after], bands - first)
+            ]
+            if not (settled := self._settle(chains, after - first)):
+                continue
+            edges = first + np.array([(chain[0][0, 1], chain[-1][-1, 1]) for _, chain in settled])
+            extents = np.column_stack([tokens.starts[edges[:, 0]], tokens.ends[edges[:, 1]]])
+            for (start, end), (template, chain) in zip(batch.code_point_offsets(row, extents).tolist(), settled):
+                size = _size(chain)
+                found[row].append(Match(self._licenses[template], start, end, size, size / len(self._words[template])))
+        return found
+
+    def _candidates(self, tokens: Tokens, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each text and template with enough hits, and the lowest and highest diagonal of each cluster of them."""
         known = [np.roll(words >= 0, -step) for step in range(self._settings.gram_words)]
         starts = np.flatnonzero(reduce(np.logical_and, known)[: max(len(words) - len(known) + 1, 0)])
         hashes = self._hash_grams(words, starts)
@@ -123,20 +140,45 @@ class TemplateIndex:
         postings = np.repeat(firsts + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
         starts, places = np.repeat(starts, counts), self._places[postings]
         hits = np.column_stack([tokens.text_of(starts), self._templates[postings], starts - places, places])
-        for cluster in _clusters(sorted(hits.tolist()), self._settings.band):
-            row, template, lowest, _ = cluster[0]
-            if len(cluster) >= self._hits_needed[template]:
-                yield row, template, lowest, cluster[-1][2]
+        for (row, template), group in groupby(sorted(hits.tolist()), lambda hit: hit[:2]):
+            if len(own := list(group)) >= self._hits_needed[template]:
+                clusters = _clusters(own, self._settings.band)
+                yield row, template, np.array([(cluster[0][2], cluster[-1][2]) for cluster in clusters])
 
-    def _measure(self, template: int, text: np.ndarray, lowest: int, highest: int) -> np.ndarray:
-        """The places in the text of the template's words, or none if too few or a required one is missing."""
+    def _align(self, template: int, text: np.ndarray, bands: np.ndarray) -> list[Chain]:
         words = self._words[template]
         slack = min(self._settings.band, len(words) // 2)
-        pairs = align(words, text, lowest - slack, highest + slack)
-        diagonals = np.full(len(words), np.nan)
+        pieces = (align(words, text, lowest - slack, highest + slack) for lowest, highest in bands)
+        return _chains(_disjoint(pieces), self._settings)
+
+    def _is_match(self, template: int, chain: Chain) -> bool:
+        """Whether a chain has enough of its template's words, and all the required ones."""
+        length = len(self._words[template])
+        if not chain or _size(chain) < min(self._settings.min_coverage * length, self._settings.min_words):
+            return False
+        pairs, diagonals = np.concatenate(chain), np.full(length, np.nan)
         diagonals[pairs[:, 0]] = pairs[:, 1] - pairs[:, 0]
-        intact = all(np.ptp(diagonals[first:after]) == 0 for first, after in self._required[template] if first < after)
-        return pairs[:, 1] if intact and len(pairs) >= self._settings.min_coverage * len(words) else pairs[:0, 1]
+        return all(np.ptp(diagonals[first:after]) == 0 for first, after in self._required[template] if first < after)
+
+    def _settle(self, chains: list[tuple[int, Chain]], length: int) -> list[tuple[int, Chain]]:
+        """The matches in the order of the text. One that loses pieces to a stronger one competes with the rest."""
+
+        def ranked(template: int, chain: Chain) -> tuple:
+            return -_size(chain), len(self._words[template]), template, chain[0][0, 1], chain
+
+        waiting, taken, kept = sorted(ranked(*found) for found in chains), np.zeros(length, bool), []
+        while waiting:
+            _, _, template, _, chain = heapq.heappop(waiting)
+            free = [piece for piece in chain if not taken[piece[0, 1] : piece[-1, 1] + 1].any()]
+            if not self._is_match(template, free):
+                continue
+            if len(free) < len(chain):
+                heapq.heappush(waiting, ranked(template, free))
+                continue
+            for piece in chain:
+                taken[piece[0, 1] : piece[-1, 1] + 1] = True
+            kept.append((template, chain))
+        return sorted(kept, key=lambda found: found[1][0][0, 1])
 
     def _hash_grams(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         hashes = np.ones(len(starts), np.uint64)
@@ -154,7 +196,7 @@ def _clusters(hits: list[list[int]], band: int) -> Iterator[list[list[int]]]:
     """Runs of sorted hits on nearby diagonals. A fingerprint that comes again belongs to the next occurrence."""
     cluster: dict[int, list[int]] = {}
     for previous, hit in zip([None, *hits], hits):
-        if previous and (hit[:2] != previous[:2] or hit[2] - previous[2] > band or hit[3] in cluster):
+        if previous and (hit[2] - previous[2] > band or hit[3] in cluster):
             yield list(cluster.values())
             cluster = {}
         cluster[hit[3]] = hit
@@ -162,13 +204,39 @@ def _clusters(hits: list[list[int]], band: int) -> Iterator[list[list[int]]]:
         yield list(cluster.values())
 
 
-def _settle(batch: TextBatch, row: int, matches: list[Match]) -> list[Match]:
-    """Drop the weaker of overlapping matches, and turn the places of the rest from bytes into code points."""
-    first, kept = batch.offsets[row], []
-    taken = np.zeros(batch.offsets[row + 1] - first, bool)
-    for match in sorted(matches, key=lambda match: (-match.matched_words, -match.coverage)):
-        if not (extent := taken[match.start - first : match.end - first]).any():
-            extent[:] = True
-            kept.append(match)
-    places = batch.code_point_offsets(row, np.array([(match.start, match.end) for match in kept])).tolist()
-    return [match._replace(start=start, end=end) for (start, end), match in sorted(zip(places, kept))]
+def _disjoint(pieces: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """The pieces in the order of the text. A stretch of it that several of them span is left to the longest."""
+    taken, kept = set(), []
+    for piece in sorted(filter(len, pieces), key=len, reverse=True):
+        for is_taken, pairs in groupby(piece.tolist(), lambda pair: pair[1] in taken):
+            if not is_taken:
+                kept.append(np.array(list(pairs)))
+        taken.update(range(piece[0, 1], piece[-1, 1] + 1))
+    return sorted(kept, key=lambda piece: piece[0, 1])
+
+
+def _chains(pieces: Iterable[np.ndarray], settings: LicenseSettings) -> list[Chain]:
+    """Add each piece to the chain that it makes longest, the nearest in a tie, or else start a chain with it.
+
+    A piece may run on by chance, so the next one may repeat up to ``band`` words of the template, which count
+    once. One that goes further back belongs to another occurrence.
+    """
+    chains, ending_at = [], {}
+    for piece in pieces:
+        options = []
+        for last, chain in reversed(ending_at.items()):
+            rest = piece[piece[:, 0] > last]
+            if len(rest) >= max(settings.piece_words, len(piece) - settings.band):
+                options.append((_size(chain) + len(rest), last, rest))
+        _, last, rest = max([(len(piece), None, piece), *options], key=lambda option: option[0])
+        if not (chain := ending_at.pop(last, [])):
+            chains.append(chain)
+        chain.append(rest)
+        if len(rest) >= settings.piece_words:
+            ending_at.pop(rest[-1, 0], None)
+            ending_at[rest[-1, 0]] = chain
+    return chains
+
+
+def _size(chain: Chain) -> int:
+    return sum(map(len, chain))
