@@ -6,6 +6,7 @@ joining the documents' hashes to the benchmark's misses no overlap, and only the
 be compared.
 """
 
+import warnings
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
@@ -27,41 +28,63 @@ _TOKEN = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 class SeedScheme:
     """An overlap is ``window`` tokens of an item that a document repeats with at most ``substitutions`` changed.
 
-    An item shorter than the window must be repeated whole and unchanged. One of fewer than ``shortest``
-    tokens could turn up by chance and matches nothing. Masks that could miss an overlap are refused.
+    An item shorter than the window must be repeated whole, with at most one token changed unless ``substitutions``
+    is 0. ``short_masks`` are further masks for those. One of fewer than ``shortest`` tokens could turn up by
+    chance: it matches nothing, and a warning counts such items. Masks that could miss an overlap are refused.
     """
 
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
     window: int = 13
     substitutions: int = 2
     shortest: int = 8
+    short_masks: tuple[str, ...] = ("111011", "110111")
 
     def __post_init__(self) -> None:
-        if len(self.masks[self.placements[0][0]]) > min(self.shortest, self.window):
+        if not (self.placements and self.short_placements):
             raise ValueError("No mask fits into the shortest item.")
 
+    @property
+    def all_masks(self) -> tuple[str, ...]:
+        return (*self.masks, *self.short_masks)
+
+    @property
+    def short_substitutions(self) -> int:
+        return min(self.substitutions, 1)
+
     @cached_property
     def placements(self) -> list[tuple[int, int]]:
-        """A few (mask, offset in the window) of which one escapes any substitutions. The first is the shortest."""
-        hashed = {
-            (number, offset): {offset + place for place, sign in enumerate(mask) if sign == "1"}
-            for number, mask in enumerate(self.masks)
-            for offset in range(self.window - len(mask) + 1)
-        }
-        chosen = [(self.masks.index(min(self.masks, key=len)), 0)]
-        unseen = [set(places) for places in combinations(range(self.window), self.substitutions)]
-        while unseen := [changed for changed in unseen if changed & hashed.get(chosen[-1], set())]:
-            chosen.append(max(hashed, key=lambda placed: sum(map(hashed[placed].isdisjoint, unseen))))
-            if not any(map(hashed[chosen[-1]].isdisjoint, unseen)):
-                raise ValueError(f"The masks miss substitutions at {sorted(unseen[0])} of {self.window} tokens.")
-        return chosen
+        """A few (mask, offset in the window) of which one escapes any substitutions."""
+        return _place(self.masks, self.window, self.substitutions)
+
+    @cached_property
+    def short_placements(self) -> list[tuple[int, int]]:
+        """The same for items shorter than the window, within their first ``shortest`` tokens."""
+        return _place(self.all_masks, min(self.shortest, self.window), self.short_substitutions)
 
     def seed(self, mask: int, tokens: str, start: Column) -> Column:
         """The hash of the tokens under a mask that is laid down at ``start``."""
-        places = (place for place, sign in enumerate(self.masks[mask]) if sign == "1")
+        places = (place for place, sign in enumerate(self.all_masks[mask]) if sign == "1")
         return F.xxhash64(F.lit(mask), *(F.get(tokens, start + place) for place in places))
 
 
+def _place(masks: tuple[str, ...], tokens: int, substitutions: int) -> list[tuple[int, int]]:
+    """A few (mask, offset) of which one escapes any substitutions among so many tokens; none if no mask fits."""
+    hashed = {
+        (number, offset): {offset + place for place, sign in enumerate(mask) if sign == "1"}
+        for number, mask in enumerate(masks)
+        for offset in range(tokens - len(mask) + 1)
+    }
+    if not hashed:
+        return []
+    chosen = [(masks.index(min(masks, key=len)), 0)]
+    unseen = [set(places) for places in combinations(range(tokens), substitutions)]
+    while unseen := [changed for changed in unseen if changed & hashed[chosen[-1]]]:
+        chosen.append(max(hashed, key=lambda placed: sum(map(hashed[placed].isdisjoint, unseen))))
+        if not any(map(hashed[chosen[-1]].isdisjoint, unseen)):
+            raise ValueError(f"The masks miss substitutions at {sorted(unseen[0])} of {tokens} tokens.")
+    return chosen
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()) -> DataFrame:
     """One row per stretch of a document that overlaps an item of ``benchmark`` (``item_id``, ``text``).
 
@@ -86,12 +109,29 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme
     return without(docs, _overlaps(docs, benchmark, scheme))
 
 
+def unsearched_items(benchmark: DataFrame, scheme: SeedScheme = SeedScheme()) -> DataFrame:
+    """The ``item_id`` and ``n_tokens`` of the items that are too short to search for, empty ones included."""
+    sized = _item_tokens(benchmark).select("item_id", F.size("tokens").alias("n_tokens"))
+    return sized.where(F.col("n_tokens") < scheme.shortest)
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
+    size = F.size("tokens")
+    counts = F.count_if(size < scheme.shortest), F.count_if(size.between(scheme.shortest, scheme.window - 1))
+    unsearched, short = _item_tokens(benchmark).agg(*counts).first()
+    if unsearched:
+        message = f"{unsearched} benchmark items have fewer than {scheme.shortest} tokens and are not searched for."
+        warnings.warn(f"{message} unsearched_items() lists them.", stacklevel=3)
+    masks = len(scheme.all_masks if short else scheme.masks)
     index = stage(_seed_index(benchmark, scheme), "seed_index")
-    hits = stage(_seed_hits(docs, stage(index.select("seed").distinct(), "seeds"), scheme), "seed_hits")
+    hits = stage(_seed_hits(docs, stage(index.select("seed").distinct(), "seeds"), scheme, masks), "seed_hits")
     return _merge_windows(_verify(join_lookup(hits, index, "seed", "inner"), scheme))
 
 
+def _item_tokens(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select("item_id", whole_text().alias("text")).select("item_id", _tokens())
+
+
 def _tokens() -> Column:
     words = F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
     return F.transform(words, lambda word: F.xxhash64(word)).alias("tokens")
@@ -99,32 +139,34 @@ def _tokens() -> Column:
 
 def _seed_index(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
     """Each distinct ``passage`` of the benchmark, once per ``seed`` that lies at an ``offset`` in it."""
-    items = benchmark.select("item_id", whole_text().alias("text")).select("item_id", _tokens())
+    items = _item_tokens(benchmark)
     starts = f"sequence(1, greatest(size(tokens) - {scheme.window} + 1, 1))"
     windows = f"transform({starts}, at -> slice(tokens, at, {scheme.window}))"
     passages = items.selectExpr("item_id", f"explode({windows}) AS passage").where(F.size("passage") >= scheme.shortest)
+    is_window = F.size("passage") == scheme.window
     seeds = (
         F.struct(
             scheme.seed(mask, "passage", F.lit(offset)).alias("seed"),
             F.lit(offset).alias("offset"),
-            (F.size("passage") >= offset + len(scheme.masks[mask])).alias("fits"),
+            fits.alias("fits"),
         )
-        for mask, offset in scheme.placements
+        for placements, fits in [(scheme.placements, is_window), (scheme.short_placements, ~is_window)]
+        for mask, offset in placements
     )
     distinct = passages.groupBy("passage").agg(F.min("item_id").alias("item_id"))
     return distinct.select("*", F.inline(F.array(*seeds))).where("fits").drop("fits")
 
 
-def _seed_hits(docs: DataFrame, seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """The positions whose hash is one of ``seeds``, each with the tokens around it as its ``context``.
+def _seed_hits(docs: DataFrame, seeds: DataFrame, scheme: SeedScheme, masks: int) -> DataFrame:
+    """The positions where one of the first ``masks`` gives one of ``seeds``, with the tokens around as ``context``.
 
     While the seeds can be broadcast this is one pass without a shuffle, whatever the size of the corpus.
     Beyond that only hashes are shuffled, and the documents with a hit are then tokenized again.
     """
     tokenized = identified(docs).select(*IDENTITY, _tokens())
     positions = tokenized.select("*", F.expr("explode(sequence(0, greatest(size(tokens) - 1, 0))) AS position"))
-    hashes = (scheme.seed(mask, "tokens", F.col("position")) for mask in range(len(scheme.masks)))
-    hashed = positions.select("*", F.stack(F.lit(len(scheme.masks)), *hashes).alias("seed"))
+    hashes = (scheme.seed(mask, "tokens", F.col("position")) for mask in range(masks))
+    hashed = positions.select("*", F.stack(F.lit(masks), *hashes).alias("seed"))
     if can_broadcast(seeds):
         hits = hashed.join(F.broadcast(seeds), "seed", "left_semi")
     else:
@@ -143,7 +185,8 @@ def _verify(candidates: DataFrame, scheme: SeedScheme) -> DataFrame:
     inside = placed.where("start >= 0 AND start + size(passage) <= context_start + size(context)")
     differs = "if(get(context, start - context_start + {0}) != get(passage, {0}), 1, 0)"
     compared = inside.withColumn("substitutions", F.expr(" + ".join(map(differs.format, range(scheme.window)))))
-    verified = compared.where(f"substitutions <= if(size(passage) = {scheme.window}, {scheme.substitutions}, 0)")
+    tolerated = f"if(size(passage) = {scheme.window}, {scheme.substitutions}, {scheme.short_substitutions})"
+    verified = compared.where(f"substitutions <= {tolerated}")
     closest = F.expr("min(struct(substitutions, item_id, start + size(passage) AS end)) AS closest")
     return verified.groupBy(*IDENTITY, "start").agg(closest).select(*IDENTITY, "start", "closest.*")
 

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from sightline.llm import queries
+from sightline.llm import decontamination, queries
 from sightline.llm.decontamination import SeedScheme, contamination_report, drop_contaminated, find_overlaps
 from tests.helpers import physical_plan
 from tests.llm.corpus import frame, given, in_order, prose
@@ -64,7 +64,35 @@ def test_stretches_short_items_and_shared_passages(spark):
         (5, unspaced.replace("宇", "山")),
     ]
     found = sorted(find_overlaps(frame(spark, rows), items).collect())
-    assert found == [(1, 0, 2, 32, 0), (1, 0, 33, 54, 2), (2, 2, 1, 9, 0), (5, 6, 0, 16, 1)]
+    assert found == [(1, 0, 2, 32, 0), (1, 0, 33, 54, 2), (2, 2, 1, 9, 0), (3, 2, 0, 8, 1), (5, 6, 0, 16, 1)]
+
+
+def test_any_one_substitution_in_a_short_item_is_found_and_two_are_not(spark, both_paths):
+    items = [[f"i{size}{word}" for word in WORDS[:size]] for size in range(8, 13)]
+    cases = [
+        (item, places, start)
+        for item, words in enumerate(items)
+        for count in range(3)
+        for places in combinations(range(len(words)), count)
+        for start in (0, 15)
+    ]
+    rows = list(enumerate("x " * start + changed(items[item], *places) for item, places, start in cases))
+    found = find_overlaps(frame(spark, rows), benchmark(spark, *map(" ".join, items))).collect()
+    assert sorted(found) == [
+        (number, item, start, start + len(items[item]), len(places))
+        for number, (item, places, start) in enumerate(cases)
+        if len(places) < 2
+    ]
+
+
+def test_items_too_short_to_search_for_are_counted_and_listed(spark):
+    seven = " ".join(WORDS[:7])
+    docs, items = frame(spark, [(1, seven)]), benchmark(spark, seven, None, " ".join(WORDS[10:18]))
+    with pytest.warns(UserWarning, match="2 benchmark items have fewer than 8 tokens"):
+        assert find_overlaps(docs, items).isEmpty()
+    assert sorted(decontamination.unsearched_items(items).collect()) == [(0, 7), (1, 0)]
+    lower = SeedScheme(shortest=7, short_masks=("111",))
+    assert find_overlaps(docs, benchmark(spark, seven), lower).collect() == [(1, 0, 0, 7, 0)]
 
 
 def test_odd_rows_are_reported_and_dropped_by_their_own_text(spark, odd_docs, odd_rows):
