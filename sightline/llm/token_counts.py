@@ -1,4 +1,4 @@
-"""Counting tokens without producing them, and without a shuffle.
+"""Counting tokens without producing them, and without shuffling a text.
 
 A text's count is the sum over its pre-tokens, and a pre-token always has the same length in tokens. Tasks
 look those lengths up in two tiers: a broadcast hash table of frequent pre-tokens, and for the misses a
@@ -6,10 +6,8 @@ cache in each worker in front of the tokenizer's own merges.
 """
 
 import json
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,39 +17,29 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sightline.functions.arrow import to_numpy
-from sightline.llm.batches import (
-    SLICE_BYTES,
-    PerWorker,
-    TextBatch,
-    Tokens,
-    map_texts,
-    sliced,
-    sums_between,
-    use_small_batches,
-)
+from sightline.llm.batches import PerWorker, TextBatch, Tokens, map_texts, sliced, sums_between, use_small_batches
 from sightline.llm.documents import texts
 from sightline.llm.hashing import HashTable
 from sightline.llm.tokenizer_file import Definition, PreTokenizer, fragments, pairs_inside, read_definition, spell
 
 _KEY_BYTES = 15
-_SAMPLING_TASKS = 8
+# A task counts the uses of this many pre-tokens for each one that it may nominate.
+_COUNTERS_PER_ENTRY = 4
 # A worker remembers this many missed pre-tokens of at most this many bytes.
 _CACHED_PRE_TOKENS = 1 << 18
 _CACHED_BYTES = 64
 
 
-def count_tokens(
-    docs: DataFrame, tokenizer_file: str, table_entries: int = 1 << 16, sample_bytes: int = 32 << 20
-) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, table_entries: int = 1 << 16) -> DataFrame:
     """Every row's ``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens``, exactly as the tokenizer's library counts.
 
     No special token is added, and the string of one in a text counts as that token. A null or empty text
-    has none. The table holds the ``table_entries`` most frequent pre-tokens in about ``sample_bytes`` of the
-    corpus. Those two decide only which tier answers, never a count.
+    has none. The table holds the ``table_entries`` pre-tokens that are most frequent by bounded counts over the
+    whole corpus. That decides only which tier answers, never a count.
     """
     spark, rows = docs.sparkSession, texts(docs)
     measure = PerWorker(spark, PreTokenMeasure, read_definition(tokenizer_file))
-    frequent = _frequent_lengths(rows, measure, table_entries, sample_bytes)
+    frequent = _frequent_lengths(rows, measure, table_entries)
     table = PerWorker(spark, HashTable, frequent.keys, frequent.values)
     sized = rows.withColumn("n_bytes", F.octet_length("text").cast("bigint"))
     return map_texts(sized, lambda batch: [measure.get().count(batch, table.get())], "n_tokens bigint")
@@ -85,34 +73,38 @@ class PreTokenMeasure:
         return 1 if pre_token in self._pre_tokenizer.special_ids else len(self._model.tokenize(spell(pre_token)))
 
 
-def _frequent_lengths(rows: DataFrame, measure: PerWorker, entries: int, sample_bytes: int) -> HashTable:
-    """A fixed number of tasks each nominate their most frequent pre-tokens, so what is collected is bounded."""
+def _frequent_lengths(rows: DataFrame, measure: PerWorker, entries: int) -> HashTable:
+    """Every partition nominates its most frequent pre-tokens. Spark merges the lists; only the table is collected."""
     use_small_batches(rows.sparkSession)
-    slices = max(1, sample_bytes // _SAMPLING_TASKS // SLICE_BYTES)
-    nominate = partial(_nominate, measure=measure, entries=entries, slices=slices)
-    sampled = rows.select("text").coalesce(_SAMPLING_TASKS)
-    nominated = sampled.mapInArrow(nominate, "pre_token binary, length int, uses bigint").toArrow()
-    totals = nominated.group_by(["pre_token", "length"]).aggregate([("uses", "sum")])
-    frequent = totals.sort_by([("uses_sum", "descending")]).slice(0, entries)
+    nominate = partial(_nominate, measure=measure, entries=entries)
+    nominated = rows.select("text").mapInArrow(nominate, "pre_token binary, uses bigint")
+    totals = nominated.groupBy("pre_token").agg(F.sum("uses").alias("uses")).where("uses > 1")
+    chosen = totals.orderBy(F.desc("uses"), "pre_token").limit(entries).select("pre_token")
+    frequent = chosen.mapInArrow(partial(_add_lengths, measure=measure), "pre_token binary, length int").toArrow()
     return HashTable.build(_as_keys(frequent["pre_token"].combine_chunks()), to_numpy(frequent["length"]).astype("u1"))
 
 
-def _nominate(
-    batches: Iterable[pa.RecordBatch], measure: PerWorker, entries: int, slices: int
-) -> Iterator[pa.RecordBatch]:
-    uses: Counter[bytes] = Counter()
-    for part in islice(sliced(batches), slices):
+def _nominate(batches: Iterable[pa.RecordBatch], measure: PerWorker, entries: int) -> Iterator[pa.RecordBatch]:
+    """Count over all rows in bounded memory (Misra and Gries, 1982): when counters run out, all are lowered alike."""
+    counters = _COUNTERS_PER_ENTRY * entries
+    uses = pa.schema({"pre_token": pa.binary(), "uses": pa.int64()}).empty_table()
+    for part in sliced(batches):
         parts, split = measure.get().pre_tokenize(TextBatch(part["text"]))
         counts = np.bincount(parts.codes)[to_numpy(pc.list_parent_indices(split))]
-        for pre_token, count in zip(to_numpy(split.values), counts.tolist()):
-            uses[pre_token] += count
-    frequent = [key for key, count in uses.most_common(entries) if count > 1 and len(key) <= _KEY_BYTES]
-    columns = {
-        "pre_token": pa.array(frequent, pa.binary()),
-        "length": pa.array(map(measure.get().length, frequent), pa.int32()),
-        "uses": pa.array(map(uses.get, frequent), pa.int64()),
-    }
-    yield pa.record_batch(columns)
+        seen = pa.table([split.values.cast(pa.binary()), counts], schema=uses.schema)
+        storable = seen.filter(pc.less_equal(pc.binary_length(seen["pre_token"]), _KEY_BYTES))
+        merged = pa.concat_tables([uses, storable]).group_by("pre_token", use_threads=False)
+        totals = merged.aggregate([("uses", "sum")])
+        counts = to_numpy(totals["uses_sum"])
+        floor = np.partition(counts, -counters - 1)[-counters - 1] if len(counts) > counters else 0
+        uses = pa.table([totals["pre_token"], counts - floor], schema=uses.schema).filter(counts > floor)
+    yield from uses.sort_by([("uses", "descending")]).slice(0, entries).to_batches()
+
+
+def _add_lengths(batches: Iterable[pa.RecordBatch], measure: PerWorker) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = map(measure.get().length, batch["pre_token"].to_pylist())
+        yield batch.append_column("length", pa.array(lengths, pa.int32()))
 
 
 def _as_keys(pre_tokens: pa.Array) -> np.ndarray:
