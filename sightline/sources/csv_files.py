@@ -11,15 +11,21 @@ from sightline.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER, marker_to_nul
 # A file whose cells may hold line breaks can't be split, so files are kept small instead.
 ROWS_PER_FILE = 500_000
 
+# The session setting that names the codec of written files; 'none' gives plain text.
+COMPRESSION = "spark.sightline.csvCompression"
+
 SPARK_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(table: DataFrame, folder: str, name: str) -> str:
-    """Write CSV files to ``folder/name`` in place of earlier ones, and return that path."""
-    path = f"{folder}/{name}"
-    writer = table.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    """Write CSV files to ``folder/name`` in place of earlier ones, and return that path.
+
+    They are gzipped by default. That costs their readers no parallelism, since they can't be split anyway.
+    """
+    path, codec = f"{folder}/{name}", table.sparkSession.conf.get(COMPRESSION, "gzip")
+    writer = table.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, compression=codec)
     writer.csv(path, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return path
 
