@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sightline.operators import preprocessing
 from sightline.operators.cleaning import drop_missing_keys
 from sightline.operators.joins import join_lookup
+from sightline.operators.master import REPEATING_COLUMNS
 from sightline.session import concurrently
 from sightline.sources import pieces
 from sightline.workspace import stage
@@ -64,7 +65,7 @@ class Preprocessor:
         """
         visits = drop_missing_keys(master)
         rows = preprocessing.apply_codes(preprocessing.fill_gaps(visits, self.medians), self.codes)
-        rows = join_lookup(rows, self.user_figures, "user_id", keys_like=visits)
+        rows = join_lookup(rows, self.user_figures, "user_id", keys_like=visits, repeating=REPEATING_COLUMNS)
         rows = join_lookup(rows, self.attraction_figures, "attraction_id", keys_like=visits)
         figures = [*self.user_figures.columns[1:], *self.attraction_figures.columns[1:]]
         mean_rating, _ = self.moments.get("rating", (None, None))

@@ -1,7 +1,7 @@
 """Joining a large table to lookup tables when one key may hold much of its rows."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,7 @@ def join_lookup(
     how: str = "left",
     keys_like: DataFrame | None = None,
     null_safe: bool = False,
+    repeating: Iterable[Sequence[str]] = (),
 ) -> DataFrame:
     """Equi-join ``rows`` to ``lookup`` so that no task receives all the rows of a hot key.
 
@@ -52,14 +53,16 @@ def join_lookup(
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``keys_like`` is a table with about the
     same keys as ``rows`` that is cheaper to sample. With ``null_safe``, a null key matches a null key.
+    If there is a shuffle, each group of columns in ``repeating`` crosses it as one number; see ``abbreviate``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     equals = "<=>" if null_safe else "="
     if can_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, equals)
     hot_keys, other_salts = _hot_keys(rows if keys_like is None else keys_like, keys)
+    rows, expand = abbreviate(rows, ([name for name in group if name not in keys] for group in repeating))
     if hot_keys is None:
-        return _join(rows, lookup.hint("merge"), keys, how, equals)
+        return expand(_join(rows, lookup.hint("merge"), keys, how, equals))
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:
         return _join(table, F.broadcast(hot_keys), keys, "left", "<=>").withColumn("_salt", salt).drop("_salts")
@@ -68,7 +71,30 @@ def join_lookup(
     row_id = next((name for name in rows.columns if name not in keys), keys[0])
     dealt = salted(rows, bucket(quoted(row_id), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(dealt, repeated.hint("merge"), [*keys, "_salt"], how, equals).drop("_salt")
+    return expand(_join(dealt, repeated.hint("merge"), [*keys, "_salt"], how, equals).drop("_salt"))
+
+
+def abbreviate(rows: DataFrame, groups: Iterable[Sequence[str]]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The rows with one number in place of each group of columns, and the step that puts the columns back.
+
+    This makes wide rows cheap to shuffle. A group's combinations of values are taken from the rows, and a
+    group with too many to broadcast stays as it is. ``rows`` is read once more per group, so stage it.
+    """
+    short, glossaries = rows, {}
+    for place, group in enumerate(groups):
+        if columns := [name for name in group if name in rows.columns]:
+            number, distinct = f"_combination_{place}", rows.select(*map(quoted, columns)).distinct()
+            glossary = stage(distinct.withColumn(number, F.monotonically_increasing_id()), "combinations")
+            if can_broadcast(glossary):
+                glossaries[number] = F.broadcast(glossary)
+                short = _join(short, glossaries[number], columns, "left", "<=>").drop(*columns)
+
+    def expand(moved: DataFrame) -> DataFrame:
+        for number, glossary in glossaries.items():
+            moved = _join(moved, glossary, [number], "left").drop(number)
+        return moved.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *moved.columns]))) if glossaries else moved
+
+    return short, expand
 
 
 def snowflake_join(

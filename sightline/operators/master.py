@@ -27,6 +27,14 @@ VISIT_MODE = Link("visit_modes", "visit_mode", lookup_key="visit_mode_id")
 CATALOG_LINKS = (ATTRACTION_TYPE, CITY, COUNTRY, REGION, CONTINENT)
 MASTER_LINKS = (TRAVELER, ATTRACTION, *CATALOG_LINKS, VISIT_MODE)
 
+# Groups of master columns whose values come in far fewer combinations than there are visits.
+PLACE_COLUMNS = (
+    *("attraction_id", "attraction_city_id", "attraction_type_id", "attraction_name", "attraction_type", "city_id_y"),
+    *("city_name", "country_id", "country_name", "region_id", "region_name", "continent_id", "continent_name"),
+)
+OCCASION_COLUMNS = ("visit_year", "visit_month", "visit_date", "visit_mode", "visit_mode_name", "segment")
+REPEATING_COLUMNS = (PLACE_COLUMNS, OCCASION_COLUMNS)
+
 
 def standardize_text(table: DataFrame) -> DataFrame:
     """Strip and lower-case every text column."""

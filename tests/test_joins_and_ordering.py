@@ -103,3 +103,14 @@ def test_quantiles_match_numpy(spark, both_paths):
     found = rows_of(exact_quantiles(value_counts(rows, "x", ["g"]), QUARTILES, ["g"]))
     assert found[1] == (1, 1.75, 2.5, 3.25)
     assert found == [pytest.approx((key, *np.quantile(values, [0.25, 0.5, 0.75]))) for key, values in groups.items()]
+
+
+def test_repeating_columns_cross_a_shuffle_as_one_number(spark, skewed):
+    rows, lookup = skewed
+    rows = stage(rows.selectExpr("*", "nullif(string(id % 3), '0') AS name", "id % 2 AS kind", "-id AS own"), "rows")
+    with session_settings(spark, {BROADCAST_BYTES.setting: 3000}):
+        joined = join_lookup(rows, lookup, "key", repeating=[["key", "name", "kind", "absent"], ["own"]])
+    above, below = physical_plan(joined).split("SortMergeJoin")
+    shuffled = next(line for line in below.splitlines() if "Project" in line)
+    assert "own#" in shuffled and "name#" not in shuffled and "name#" in above
+    assert_same_table(joined, rows.join(lookup, "key", "left").select(*rows.columns, "value"))
