@@ -41,7 +41,9 @@ def preprocess_master(spark: SparkSession, master_csv: str, output_folder: str)
         "loaded": {"rows": sizes.get["loaded"], "columns": len(master.columns)},
         "saved": {"rows": sizes.get["saved"], "columns": len(processed.columns)},
     }
-    return PreprocessingResult(processed, path, publish(spark, output_folder, "preprocessing_report", shapes))
+    # Reading the files back spares the caller a second join to the per-user figures.
+    saved = read_csv(spark, path, dict(processed.dtypes))
+    return PreprocessingResult(saved, path, publish(spark, output_folder, "preprocessing_report", shapes))
 
 
 def preprocess_batch(spark: SparkSession, state_folder: str, batch_csv: str, output_folder: str) -> PreprocessingResult:

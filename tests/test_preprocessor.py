@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from sightline.jobs.legacy import import_master, read_export
 from sightline.jobs.preprocess import STATE, preprocess_batch, preprocess_master
-from sightline.models.preprocessor import KNOWN_FLAGS, Preprocessor
+from sightline.models.preprocessor import KNOWN_FLAGS, Preprocessor, preprocess
 from sightline.plans import inputs
-from sightline.sources.csv_files import write_csv
+from sightline.sources.csv_files import markers_to_nulls, write_csv
 from sightline.sources.pieces import MissingPiecesError
 from sightline.sources.tables import MissingColumnsError
 from sightline.workspace import stage
-from tests.helpers import assert_same_table, rows_of
+from tests.helpers import assert_same_table, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +27,12 @@ def first_run(spark, master, tmp_path_factory):
     return preprocess_master(spark, write_csv(master, str(folder), "master"), str(folder)), folder / STATE
 
 
+def test_the_processed_rows_are_returned_without_joining_them_again(master, first_run):
+    result, _ = first_run
+    assert "Join" not in physical_plan(result.processed)
+    assert_same_table(result.processed, preprocess(markers_to_nulls(master)))
+
+
 def test_a_batch_is_processed_from_the_state_alone(spark, master, first_run, tmp_path):
     first, state = first_run
     known = master.where("transaction_id % 5 = 0")
