@@ -50,7 +50,7 @@ def stage(table: DataFrame, label: str) -> DataFrame:
     known size, which is what broadcast decisions rest on.
     """
     path = scratch_folder(table.sparkSession, label)
-    table.write.parquet(path)
+    table.write.parquet(path, compression="zstd")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
