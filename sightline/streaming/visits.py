@@ -21,12 +21,13 @@ from sightline.operators.cleaning import (
     with_visit_date,
 )
 from sightline.operators.joins import broadcast_if_small
-from sightline.operators.master import Tables, describe
+from sightline.operators.master import Tables, describe, describe_arranged
 from sightline.sources.store import BatchStore, StoredTable
 from sightline.streaming.maintained import MaintainedResult
 from sightline.workspace import scratch_scope, stage
 
 DECIDING_ROWS = StoredTable("deciding_rows", ("transaction_id",))
+MASTER_ROWS = StoredTable(DECIDING_ROWS.name, DECIDING_ROWS.key, comes_in_ranges=True)
 LOOKUP_CHANGES = StoredTable("lookup_changes", ("transaction_id",))
 ATTRACTION_TOTALS = StoredTable("attraction_totals", ("attraction_id",))
 MONTHLY_TOTALS = StoredTable("monthly_totals", ("attraction_id", "visit_date"))
@@ -45,7 +46,7 @@ class StoredMaster(MaintainedResult):
 
     def changes(self, batch: DataFrame) -> Mapping[StoredTable, DataFrame]:
         deciding = with_visit_date(_newly_deciding(self.store, batch))
-        return {DECIDING_ROWS: describe(deciding, self._lookups, keys_like=batch)}
+        return {MASTER_ROWS: describe_arranged(deciding, self._lookups, _in_ranges, keys_like=batch)}
 
     def read(self) -> DataFrame:
         return self.store.read(DECIDING_ROWS).where(F.isnotnull("rating"))
@@ -146,6 +147,10 @@ class StoredUserFeatures(MaintainedResult):
         )
 
 
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(MASTER_ROWS.range_column)
+
+
 def _newly_deciding(store: BatchStore, batch: DataFrame) -> DataFrame:
     """The batch's rows that now decide their transaction, each with the ``stored`` row that it displaces."""
     compared = store.with_stored(DECIDING_ROWS, first_copies(batch))

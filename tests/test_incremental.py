@@ -1,5 +1,6 @@
 """Stored results under repeated, reordered and interrupted batches, and streams that stop and resume."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sightline.jobs.follow import keep_current
-from sightline.limits import STORED_FILE_ROWS
+from sightline.limits import BROADCAST_BYTES, STORED_FILE_ROWS
 from sightline.models.factorization import fold_in_users
 from sightline.plans import inputs
 from sightline.plans.incremental import stream_user_features
@@ -48,6 +49,23 @@ def test_late_rows_replace_and_remove_but_never_revive(spark, odd_data, tmp_path
     assert "hashpartitioning" not in physical_plan(stored.read())
 
 
+def test_visits_are_dealt_into_key_ranges_before_the_lookups_widen_them(spark, odd_data, tmp_path):
+    stored = StoredMaster(spark, str(tmp_path), read_tables(spark, odd_data, LOOKUPS))
+    ((table, rows),) = stored.changes(batch(spark, visit(1, 1), visit(2, 2))).items()
+    steps = re.findall("BroadcastHashJoin|rangepartitioning", physical_plan(rows))
+    assert steps == [*["BroadcastHashJoin"] * len(LOOKUPS), "rangepartitioning"] and table.comes_in_ranges
+
+
+def test_a_batch_too_large_to_broadcast_meets_its_few_stored_rows_without_a_shuffle(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path))
+    store.commit("a", {DECIDING_ROWS: spark.range(500).selectExpr("id AS transaction_id", "-id AS value")})
+    with session_settings(spark, {BROADCAST_BYTES.setting: 5000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        met = store.with_stored(DECIDING_ROWS, spark.range(499, 999).selectExpr("id AS transaction_id", "id AS value"))
+        assert "hashpartitioning" not in physical_plan(met)
+        found = rows_of(met.select("transaction_id", "stored.value"))
+    assert found == [(499, -499), *((number, None) for number in range(500, 999))]
+
+
 def test_a_displaced_visit_is_withdrawn_from_its_user(spark, tmp_path):
     stored = StoredUserFeatures(spark, str(tmp_path))
     stored.merge(batch(spark, visit(10, 1, user=1), visit(11, 2, "2", user=2), visit(12, 3, user=2, year=2021)), "a")
