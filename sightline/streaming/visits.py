@@ -7,12 +7,13 @@ displaced one withdrawn. Nothing is ever recomputed from the whole history.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import quoted
+from sightline.limits import can_broadcast
 from sightline.operators.cleaning import (
     VISIT_FIELDS,
     drop_missing_keys,
@@ -20,57 +21,78 @@ from sightline.operators.cleaning import (
     require_year_and_month,
     with_visit_date,
 )
-from sightline.operators.joins import broadcast_if_small
-from sightline.operators.master import Tables, describe, describe_arranged
+from sightline.operators.joins import abbreviate
+from sightline.operators.master import REPEATING_COLUMNS, Tables, describe, describe_arranged
 from sightline.sources.store import BatchStore, StoredTable
 from sightline.streaming.maintained import MaintainedResult
 from sightline.workspace import scratch_scope, stage
 
 DECIDING_ROWS = StoredTable("deciding_rows", ("transaction_id",))
 MASTER_ROWS = StoredTable(DECIDING_ROWS.name, DECIDING_ROWS.key, comes_in_ranges=True)
-LOOKUP_CHANGES = StoredTable("lookup_changes", ("transaction_id",))
 ATTRACTION_TOTALS = StoredTable("attraction_totals", ("attraction_id",))
 MONTHLY_TOTALS = StoredTable("monthly_totals", ("attraction_id", "visit_date"))
 USER_TOTALS = StoredTable("user_totals", ("user_id",))
 USER_VALUES = StoredTable("user_values", ("user_id", "facet", "value"))
 
+# The column of a stored master row that names what a refresh last changed in it.
+_CHANGED = "_changed_columns"
+_LOOKUP_KEYS = ("user_id", "attraction_id", "visit_mode")
+
 
 class StoredMaster(MaintainedResult):
     """The cleaned master. Visits are described with the ``lookups`` of the time they arrive, until a ``refresh``."""
 
-    tables = (DECIDING_ROWS, LOOKUP_CHANGES)
+    tables = (MASTER_ROWS,)
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Tables):
         super().__init__(spark, folder)
         self._lookups = lookups
 
     def changes(self, batch: DataFrame) -> Mapping[StoredTable, DataFrame]:
-        deciding = with_visit_date(_newly_deciding(self.store, batch))
+        deciding = with_visit_date(_newly_deciding(self.store, batch, inherited=[_CHANGED]))
         return {MASTER_ROWS: describe_arranged(deciding, self._lookups, _in_ranges, keys_like=batch)}
 
     def read(self) -> DataFrame:
-        return self.store.read(DECIDING_ROWS).where(F.isnotnull("rating"))
+        return self.store.read(MASTER_ROWS).where(F.isnotnull("rating")).drop(_CHANGED)
 
     def refresh(self) -> None:
-        """Describe the stored visits anew with the present lookups. Those that change are rewritten, in one commit."""
+        """Describe the stored visits anew with the present lookups. Those that change are rewritten, in one commit.
+
+        If they are so many that every reader would need a shuffle to leave out their old versions, the
+        same commit compacts the table.
+        """
         with scratch_scope(self.store.spark):
-            stored = self.store.read(DECIDING_ROWS, as_stored=True).where(F.isnotnull("rating"))
-            visits = stored.select("transaction_id", *VISIT_FIELDS, F.struct("*").alias("before"))
-            described = describe(visits, self._lookups, keys_like=stored)
-            looked_up = [name for name in stored.columns if name in described.columns and name not in visits.columns]
-            differing = (F.when(~F.col(quoted(name)).eqNullSafe(F.col("before")[name]), name) for name in looked_up)
-            now = (quoted(name) if name in looked_up else F.col("before")[name].alias(name) for name in stored.columns)
-            compared = described.select(*now, F.concat_ws(",", *differing).alias("changed_columns"))
-            changed = stage(compared.where("changed_columns <> ''"), "changed_visits")
-            notes = self.store.with_stored(LOOKUP_CHANGES, changed.select("transaction_id", "changed_columns"))
-            changes = {DECIDING_ROWS: changed.drop("changed_columns"), LOOKUP_CHANGES: notes}
-            self.store.commit(f"refresh-{uuid.uuid4().hex}", changes)
+            compared = stage(self._described_anew(), "compared_visits")
+            changed = compared.where("_differs")
+            are_few = can_broadcast(stage(changed.select("transaction_id", "stored._version"), "replaced"))
+            short, expand = abbreviate((changed if are_few else compared).drop("_differs"), REPEATING_COLUMNS)
+            if are_few:
+                self.store.commit(f"refresh-{uuid.uuid4().hex}", {MASTER_ROWS: expand(_in_ranges(short))})
+            else:
+                self.store.rewrite(MASTER_ROWS, expand(_in_ranges(short)))
 
     def read_with_changes(self) -> DataFrame:
         """The master with ``changed_columns``: what the last refresh that altered a visit altered, or null."""
-        master, notes = self.read(), stage(self.store.read(LOOKUP_CHANGES), "lookup_changes")
-        noted = master.join(broadcast_if_small(notes), "transaction_id", "left")
-        return noted.select(*map(quoted, master.columns), "changed_columns")
+        master = self.store.read(MASTER_ROWS).where(F.isnotnull("rating"))
+        return master.select(*map(quoted, master.drop(_CHANGED).columns), _last_change(master).alias("changed_columns"))
+
+    def _described_anew(self) -> DataFrame:
+        """Every stored row under the present lookups, and whether it is a valid visit that ``_differs``."""
+        stored = self.store.read(MASTER_ROWS, as_stored=True)
+        stored = stored.withColumn(_CHANGED, _last_change(stored))
+        old = {name: f"_before_{name}" for name in stored.columns if name not in _LOOKUP_KEYS}
+        repeating = [[old[name] for name in group if name in old] for group in REPEATING_COLUMNS]
+        short, expand = abbreviate(stored.withColumnsRenamed(old), repeating)
+        described = expand(describe(short, self._lookups, keys_like=stored))
+        looked_up = [name for name in old if name in described.columns]
+        before = {name: F.col(quoted(old.get(name, name))) for name in stored.columns}
+        differing = (F.when(~F.col(quoted(name)).eqNullSafe(before[name]), name) for name in looked_up)
+        change = F.nullif(F.concat_ws(",", *differing), F.lit(""))
+        now = {name: F.col(quoted(name)) for name in looked_up} | {
+            _CHANGED: F.coalesce(change, before[_CHANGED]),
+            "_differs": change.isNotNull() & before["rating"].isNotNull(),
+        }
+        return described.select(*(value.alias(name) for name, value in (before | now).items()))
 
 
 class StoredAttractionFeatures(MaintainedResult):
@@ -151,9 +173,17 @@ def _in_ranges(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(MASTER_ROWS.range_column)
 
 
-def _newly_deciding(store: BatchStore, batch: DataFrame) -> DataFrame:
-    """The batch's rows that now decide their transaction, each with the ``stored`` row that it displaces."""
-    compared = store.with_stored(DECIDING_ROWS, first_copies(batch))
+def _last_change(stored: DataFrame) -> Column:
+    return F.col(_CHANGED) if _CHANGED in stored.columns else F.lit(None).cast("string")
+
+
+def _newly_deciding(store: BatchStore, batch: DataFrame, inherited: Sequence[str] = ()) -> DataFrame:
+    """The batch's rows that now decide their transaction, each with the ``stored`` row that it displaces.
+
+    They take over that row's ``inherited`` text columns.
+    """
+    firsts = first_copies(batch).withColumns({name: F.lit(None).cast("string") for name in inherited})
+    compared = store.with_stored(DECIDING_ROWS, firsts).withColumns({name: F.col("stored")[name] for name in inherited})
     return require_year_and_month(compared.where("stored IS NULL OR source_row < stored.source_row"))
 
 

@@ -7,10 +7,12 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from sightline import cli
 from sightline.jobs import clean, load
 from sightline.jobs.refresh import refresh_lookups
+from sightline.limits import BROADCAST_BYTES
 from sightline.plans import incremental, inputs, workbooks
 from sightline.plans.sql.cleaning import CLEANED_MASTER
 from sightline.plans.sql.workbooks import LOOKUP_EDITION, WORKBOOK_MASTER
@@ -19,7 +21,7 @@ from sightline.sources.csv_files import markers_to_nulls, read_csv
 from sightline.sources.schemas import LOOKUPS
 from sightline.sources.tables import read_table, read_tables
 from sightline.streaming.visits import StoredMaster
-from tests.helpers import assert_same_table, rows_of, run_sql
+from tests.helpers import assert_same_table, physical_plan, rows_of, run_sql, session_settings
 from tests.made_up import START, arrow_table, odd_tables, workbook
 
 
@@ -105,3 +107,17 @@ def test_a_refresh_is_all_or_nothing_and_can_be_repeated(spark, odd_data, tmp_pa
     assert 0 < once["changed_columns"].null_count < once.num_rows
     stored.compact()
     assert_same_table(refresh(), once)
+
+
+def test_a_master_is_read_without_a_shuffle_however_many_visits_a_refresh_changed(spark, odd_data, tmp_path):
+    lookups = read_tables(spark, odd_data, ["travelers"])
+    revised = {"travelers": lookups["travelers"].withColumn("segment", F.expr("if(user_id % 2 = 0, 'new', segment)"))}
+    stored = StoredMaster(spark, str(tmp_path), lookups)
+    stored.merge(read_table(spark, odd_data, "visits"), "log")
+    known = [user for (user,) in rows_of(lookups["travelers"].select("user_id")) if user % 2 == 0]
+    is_revised = F.col("user_id").isin(known)
+    expected = stored.read().withColumn("segment", F.when(is_revised, "new").otherwise(F.col("segment")))
+    with session_settings(spark, {BROADCAST_BYTES.setting: 0}):
+        StoredMaster(spark, str(tmp_path), revised).refresh()
+        assert "Exchange" not in physical_plan(stored.read_with_changes())
+    assert_same_table(stored.read_with_changes(), expected.withColumn("changed_columns", F.when(is_revised, "segment")))
