@@ -1,19 +1,22 @@
 """Ranking against a brute-force version, on factors coarse enough to tie."""
 
 import math
+import re
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from sightline import limits
 from sightline.functions.numbers import TOLERANCE
 from sightline.operators import recommending
 from sightline.operators.recommending import Recommender, collaborative_lists
 from sightline.operators.requests import answer, as_display_lines, check_requests
 from sightline.operators.scoring import Factors, repaired_entries, score_pairs, sweep_alpha
 from sightline.plans.recommending import compare_lists
-from tests.helpers import rows_of
+from sightline.workspace import stage
+from tests.helpers import rows_of, session_settings
 from tests.made_up import START, arrow_table
 
 RANDOM = np.random.default_rng(11)
@@ -176,3 +179,16 @@ def test_hit_rates_match_a_count_by_hand(spark, factors):
     assert rows_of(compare_lists(training, pairs(spark, held_out), factors, even_content)) == expected
     without_targets = compare_lists(training, training, factors, even_content)
     assert rows_of(without_targets) == [(method, 0, 0, 0, None, None, None) for method in lists]
+
+
+def test_collaborative_lists_leave_vectors_too_many_to_broadcast_where_they_are(spark, factors, capsys):
+    stored = Factors(stage(factors.users, "users"), factors.attractions)
+    asking = spark.createDataFrame(zip([*range(35), 5, 5, STRANGER, STRANGER, None]), "user_id long")
+    expected = collaborative_lists(asking, stored, pairs(spark, HISTORY)).collect()
+    with session_settings(spark, {limits.BROADCAST_BYTES.setting: 2000}):
+        lists = collaborative_lists(asking, stored, pairs(spark, HISTORY))
+        assert not limits.can_broadcast(stored.users)
+    lists.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert not any("factors" in columns for columns in shuffled)
+    assert sorted(lists.collect(), key=str) == sorted(expected, key=str) and len(expected) == 5 * 40
